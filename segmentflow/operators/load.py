@@ -117,21 +117,21 @@ def diff_schema(files: DataFrame, target_columns: Sequence[str]) -> DataFrame:
 
 
 def long_cells(rows: DataFrame, ids: Sequence[str], columns: Sequence[str] = TEXT_COLUMNS) -> DataFrame:
-    """One row per (row, column): ``column`` (lower case) and its text ``value``."""
+    """One row per (row, column): ``col_name`` (lower case) and its text ``cell``."""
     present_cols = [c for c in columns if c in rows.columns]
     cells = rows.select(*ids, *[F.col(c).cast("string").alias(c.lower()) for c in present_cols])
-    return cells.unpivot(list(ids), [c.lower() for c in present_cols], "column", "value")
+    return cells.unpivot(list(ids), [c.lower() for c in present_cols], "col_name", "cell")
 
 
 def file_profile(rows: DataFrame, columns: Sequence[str] = TEXT_COLUMNS) -> DataFrame:
-    """Per (source_path, file_modified, column): row count, blank count and, over present
+    """Per (source_path, file_modified, col_name): row count, blank count and, over present
     values, how many fail each type, plus the longest value.  Partial aggregation keeps
     the shuffle to one small row per file, column and task."""
     cells = long_cells(rows, ["source_path", "file_modified"], columns)
-    return cells.groupBy("source_path", "file_modified", "column").agg(
+    return cells.groupBy("source_path", "file_modified", "col_name").agg(
         F.count(F.lit(1)).alias("n_rows"),
-        F.count_if(blank("value")).alias("n_blank"),
-        *failure_counters(F.col("value")),
+        F.count_if(blank("cell")).alias("n_blank"),
+        *failure_counters(F.col("cell")),
     )
 
 
@@ -144,7 +144,7 @@ def infer_column_types(files: DataFrame, records: DataFrame) -> DataFrame:
         profile,
         (headers["path"] == profile["source_path"])
         & (headers["modified"] == profile["file_modified"])
-        & (F.lower(headers["column"]) == profile["column"]),
+        & (F.lower(headers["column"]) == profile["col_name"]),
         "left",
     )
     return joined.select(headers["path"], headers["column"], type_from_counters().alias("type"))
@@ -323,7 +323,7 @@ def plan_loads(files: DataFrame, records: DataFrame, key: str = KEY) -> LoadPlan
     """
     csv = csv_files(files)
     profile_rows = file_profile(file_rows(csv, records)).collect()
-    profile = {(r["source_path"], r["file_modified"], r["column"]): r.asDict() for r in profile_rows}
+    profile = {(r["source_path"], r["file_modified"], r["col_name"]): r.asDict() for r in profile_rows}
     listing = csv.select("path", "modified", "header").orderBy("modified", "path").collect()
 
     plan = LoadPlan(profile=profile)

@@ -126,3 +126,58 @@ def landing_dedup_rows(spark: SparkSession, root: str, out: str | None = None) -
     records = _records(spark, root)
     pf.dedup_rows(records).write.mode("errorifexists").parquet(out)
     return pf.dedup_report(records)
+
+
+# --- reference SQL (DuckDB dialect) stating what the jobs above return ------------------
+
+CSV_FILE_HEADERS_SQL = """
+SELECT path, list_filter(header, lambda h: NOT list_contains(['id', 'user_id', 'email', 'order_id', 'product_category', 'price'], lower(h))) AS new_columns,
+       list_filter(['id', 'user_id', 'email', 'order_id', 'product_category', 'price'],
+                   lambda t: NOT list_contains(list_transform(header, lambda h: lower(h)), t)) AS missing_columns
+FROM landing_files WHERE is_latest AND starts_with(path, 'landing/csv/')
+"""
+
+HEADER_GROUPS_SQL = """
+SELECT list_transform(header, lambda h: lower(trim(h))) AS columns, COUNT(*) AS files, SUM(size_bytes) AS bytes,
+       MIN(modified) AS first_modified, MAX(modified) AS last_modified
+FROM landing_files WHERE is_latest AND starts_with(path, 'landing/csv/')
+GROUP BY list_transform(header, lambda h: lower(trim(h)))
+"""
+
+LANDING_INVENTORY_SQL = """
+SELECT 'store://' || bucket || '/' || path AS uri, bucket, split_part(path, '/', 2) AS folder,
+       regexp_extract(path, '([^/]*)$', 1) AS file_name, size_bytes, modified
+FROM landing_files WHERE is_latest
+"""
+
+RETENTION_LABELS_SQL = """
+WITH aged AS (
+  SELECT version_id, path,
+         CAST(DATE '2026-04-01' - CAST(timezone('UTC', COALESCE(noncurrent_since, modified)) AS DATE) AS INTEGER) AS age_days
+  FROM landing_files)
+SELECT version_id, path, age_days,
+       CASE WHEN age_days >= 730 THEN 'expire' WHEN age_days >= 30 THEN 'archive' ELSE 'standard' END AS action
+FROM aged
+"""
+
+FIRST_ROWS_SUMMARY_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY source_path, file_modified, line_no, ingested_at) AS INTEGER) AS rank,
+       (SELECT COUNT(*) FROM landing_records) AS total, source_path, file_modified, line_no
+FROM landing_records ORDER BY source_path, file_modified, line_no, ingested_at LIMIT 5
+"""
+
+REPEATED_DELIVERIES_SQL = """
+SELECT source_path, file_modified, COUNT(*) AS rows, COUNT(DISTINCT line_no) AS distinct_lines,
+       COUNT(*) - COUNT(DISTINCT line_no) AS dropped
+FROM landing_records GROUP BY source_path, file_modified
+"""
+
+PROFILES_REPLACED_BY_CRM_SQL = """
+SELECT u.user_id, u.age, u.gender, u.is_active, u.email, u.signup_date, u.updated_at,
+       CAST(NULL AS DOUBLE) AS total_spend, CAST(NULL AS VARCHAR) AS product_category
+FROM user_profiles u
+WHERE u.user_id IS NULL OR u.user_id NOT IN (SELECT user_id FROM crm_records WHERE user_id IS NOT NULL)
+UNION ALL
+SELECT user_id, NULL, NULL, NULL, NULL, NULL, NULL, total_spend, product_category
+FROM crm_records WHERE user_id IS NOT NULL
+"""

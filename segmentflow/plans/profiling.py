@@ -35,3 +35,29 @@ def approx_price_quantiles(spark: SparkSession, root: str) -> DataFrame:
 def price_stats_by_category(spark: SparkSession, root: str) -> DataFrame:
     """Exact price statistics per cleaned category."""
     return pf.price_stats(_records(spark, root))
+
+
+# --- reference SQL (DuckDB dialect) stating what the exact jobs above return ------------
+
+TOP_USERS_BY_ROWS_SQL = """
+WITH counts AS (SELECT user_id, COUNT(*) AS rows FROM landing_records WHERE user_id IS NOT NULL GROUP BY user_id),
+ranked AS (SELECT CAST(row_number() OVER (ORDER BY rows DESC, user_id ASC) AS INTEGER) AS rank, user_id, rows FROM counts)
+SELECT rank, user_id, rows, rows / (SELECT COUNT(*) FROM landing_records) AS share FROM ranked WHERE rank <= 20
+"""
+
+# Category: trimmed, matched case-insensitively to an allowed name, else 'Other'.
+_CATEGORY = """CASE lower(trim(product_category))
+    WHEN 'electronics' THEN 'Electronics' WHEN 'books' THEN 'Books'
+    WHEN 'clothing' THEN 'Clothing' WHEN 'home & kitchen' THEN 'Home & Kitchen' ELSE 'Other' END"""
+
+PRICE_STATS_PER_CATEGORY_SQL = rf"""
+WITH p AS (
+  SELECT {_CATEGORY} AS category,
+         CASE WHEN regexp_full_match(trim(price), '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?')
+               AND isfinite(TRY_CAST(trim(price) AS DOUBLE)) AND TRY_CAST(trim(price) AS DOUBLE) > 0
+              THEN TRY_CAST(trim(price) AS DOUBLE) END AS v
+  FROM landing_records)
+SELECT category, COUNT(*) AS rows, COUNT(v) AS valid, COUNT(*) - COUNT(v) AS invalid,
+       round(SUM(v), 2) AS revenue, AVG(v) AS avg_price
+FROM p GROUP BY category
+"""

@@ -178,3 +178,112 @@ def quarantine_violations(spark: SparkSession, root: str, out: str | None = None
     rows = [(folder, n) for _, folder, n in written]
     df = spark.createDataFrame(rows, "folder string, rows bigint")
     return df.groupBy("folder").agg(F.sum("rows").cast("bigint").alias("rows"))
+
+
+# --- reference SQL (DuckDB dialect) stating what the jobs above return ------------------
+
+NULL_USER_ID_ROWS_SQL = """
+SELECT source_path, file_modified, line_no FROM landing_records WHERE user_id IS NULL
+"""
+
+MALFORMED_EMAIL_ROWS_SQL = r"""
+SELECT source_path, file_modified, line_no, email FROM landing_records
+WHERE email IS NOT NULL
+  AND NOT regexp_full_match(email, '[A-Za-z0-9._%+-]+@[A-Za-z0-9.-]+\.[A-Za-z]{2,}')
+"""
+
+REPEATED_ORDER_IDS_SQL = """
+SELECT order_id, COUNT(*) AS n FROM landing_records GROUP BY order_id HAVING COUNT(*) > 1
+"""
+
+INVALID_CATEGORY_ROWS_SQL = """
+SELECT source_path, file_modified, line_no, product_category,
+       'Invalid product category: ' || COALESCE(product_category, 'None') AS description
+FROM landing_records
+WHERE product_category IS NULL
+   OR product_category NOT IN ('Electronics', 'Books', 'Clothing', 'Home & Kitchen')
+"""
+
+# A price passes when, trimmed, it is a plain decimal number whose value is finite and > 0.
+_VALID_PRICE = r"""COALESCE(
+    regexp_full_match(trim(price), '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?')
+    AND isfinite(TRY_CAST(trim(price) AS DOUBLE)) AND TRY_CAST(trim(price) AS DOUBLE) > 0, FALSE)"""
+
+INVALID_PRICE_ROWS_SQL = f"""
+SELECT source_path, file_modified, line_no, price FROM landing_records WHERE NOT {_VALID_PRICE}
+"""
+
+_ROW_RULE_FLAGS = rf"""
+    user_id IS NULL AS f_null,
+    COALESCE(email IS NOT NULL AND NOT regexp_full_match(email, '[A-Za-z0-9._%+-]+@[A-Za-z0-9.-]+\.[A-Za-z]{{2,}}'), FALSE) AS f_email,
+    COALESCE(product_category NOT IN ('Electronics', 'Books', 'Clothing', 'Home & Kitchen'), TRUE) AS f_category,
+    NOT {_VALID_PRICE} AS f_price
+"""
+
+VIOLATIONS_PER_FILE_SQL = f"""
+WITH flags AS (SELECT source_path, {_ROW_RULE_FLAGS} FROM landing_records),
+per_file AS (
+  SELECT source_path, COUNT(*) AS rows,
+         COUNT(*) FILTER (WHERE f_null) AS v_null, COUNT(*) FILTER (WHERE f_email) AS v_email,
+         COUNT(*) FILTER (WHERE f_category) AS v_category, COUNT(*) FILTER (WHERE f_price) AS v_price
+  FROM flags GROUP BY source_path),
+long AS (
+  SELECT source_path, 'NULL_USER_ID' AS error_type, v_null AS violations, rows FROM per_file
+  UNION ALL SELECT source_path, 'INVALID_EMAIL_FORMAT', v_email, rows FROM per_file
+  UNION ALL SELECT source_path, 'INVALID_PRODUCT_CATEGORY', v_category, rows FROM per_file
+  UNION ALL SELECT source_path, 'NON_POSITIVE_PRICE', v_price, rows FROM per_file)
+SELECT source_path, error_type, violations, rows, violations / rows AS share FROM long WHERE violations > 0
+"""
+
+DAILY_VIOLATIONS_SQL = f"""
+WITH flags AS (SELECT CAST(timezone('UTC', ingested_at) AS DATE) AS day, {_ROW_RULE_FLAGS} FROM landing_records),
+per_day AS (
+  SELECT day, COUNT(*) AS rows,
+         COUNT(*) FILTER (WHERE f_null) AS v_null, COUNT(*) FILTER (WHERE f_email) AS v_email,
+         COUNT(*) FILTER (WHERE f_category) AS v_category, COUNT(*) FILTER (WHERE f_price) AS v_price
+  FROM flags GROUP BY day)
+SELECT day, 'NULL_USER_ID' AS error_type, rows, v_null AS violations FROM per_day
+UNION ALL SELECT day, 'INVALID_EMAIL_FORMAT', rows, v_email FROM per_day
+UNION ALL SELECT day, 'INVALID_PRODUCT_CATEGORY', rows, v_category FROM per_day
+UNION ALL SELECT day, 'NON_POSITIVE_PRICE', rows, v_price FROM per_day
+"""
+
+CLEAN_AND_FLAGGED_ROWS_SQL = f"""
+WITH flags AS (SELECT source_path, file_modified, line_no, {_ROW_RULE_FLAGS} FROM landing_records)
+SELECT source_path, file_modified, line_no,
+       (f_null OR f_email OR f_category OR f_price) AS flagged,
+       list_sort(list_filter([
+         CASE WHEN f_category THEN 'INVALID_PRODUCT_CATEGORY' END,
+         CASE WHEN f_email THEN 'INVALID_EMAIL_FORMAT' END,
+         CASE WHEN f_price THEN 'NON_POSITIVE_PRICE' END,
+         CASE WHEN f_null THEN 'NULL_USER_ID' END], lambda x: x IS NOT NULL)) AS error_types
+FROM flags
+"""
+
+RECORD_IDENTIFIERS_SQL = """
+WITH files AS (
+  SELECT source_path, file_modified, bool_or(id IS NOT NULL) AS has_id
+  FROM landing_records GROUP BY source_path, file_modified)
+SELECT r.source_path, r.file_modified, r.line_no,
+       CASE WHEN f.has_id THEN r.id
+            ELSE 'row_' || CAST(dense_rank() OVER (PARTITION BY r.source_path, r.file_modified ORDER BY r.line_no) AS VARCHAR)
+       END AS record_identifier
+FROM landing_records r JOIN files f USING (source_path, file_modified)
+"""
+
+RECORD_RULE_FAILURES_SQL = f"""
+WITH ids AS (SELECT DISTINCT * FROM ({RECORD_IDENTIFIERS_SQL})),
+flags AS (
+  SELECT source_path, file_modified, line_no,
+         COALESCE(product_category NOT IN ('Electronics', 'Books', 'Clothing', 'Home & Kitchen'), TRUE) AS f_category,
+         NOT {_VALID_PRICE} AS f_price
+  FROM landing_records)
+SELECT f.source_path, f.file_modified, f.line_no, 'check_product_category_valid' AS rule_name,
+       'INVALID_PRODUCT_CATEGORY' AS error_type, i.record_identifier
+FROM flags f JOIN ids i USING (source_path, file_modified, line_no)
+WHERE f.f_category
+UNION ALL
+SELECT f.source_path, f.file_modified, f.line_no, 'check_price_positive', 'NON_POSITIVE_PRICE', i.record_identifier
+FROM flags f JOIN ids i USING (source_path, file_modified, line_no)
+WHERE f.f_price
+"""

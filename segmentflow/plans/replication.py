@@ -46,3 +46,48 @@ def replica_apply_summary(spark: SparkSession, root: str) -> DataFrame:
     """How the feed changed the table relative to its full load."""
     changes = _changes(spark, root)
     return rp.apply_summary(rp.snapshot_per_key(changes), rp.apply_changes(changes))
+
+
+# --- reference SQL (DuckDB dialect) stating what the jobs above return ------------------
+
+FULL_LOAD_ROWS_SQL = """
+SELECT DISTINCT account_id, account_name, email, balance, tier FROM account_changes WHERE op IS NULL
+"""
+
+CURRENT_ACCOUNTS_SQL = """
+SELECT account_id, account_name, email, balance, tier, seq FROM (
+  SELECT *, row_number() OVER (PARTITION BY account_id ORDER BY seq DESC) AS rn FROM account_changes)
+WHERE rn = 1 AND op IS DISTINCT FROM 'D'
+"""
+
+ACCOUNTS_AT_MID_MONTH_SQL = """
+SELECT account_id, account_name, email, balance, tier, seq FROM (
+  SELECT *, row_number() OVER (PARTITION BY account_id ORDER BY seq DESC) AS rn FROM account_changes
+  WHERE commit_ts <= TIMESTAMPTZ '2026-03-15 00:00:00+00')
+WHERE rn = 1 AND op IS DISTINCT FROM 'D'
+"""
+
+CHANGES_PER_DAY_SQL = """
+SELECT CAST(timezone('UTC', commit_ts) AS DATE) AS day, COALESCE(op, 'FULL') AS op,
+       COUNT(*) AS changes, COUNT(DISTINCT account_id) AS accounts
+FROM (SELECT DISTINCT * FROM account_changes) GROUP BY 1, 2
+"""
+
+FEED_EFFECT_SUMMARY_SQL = f"""
+WITH snap AS (
+  SELECT account_id, account_name, email, balance, tier FROM (
+    SELECT *, row_number() OVER (PARTITION BY account_id ORDER BY seq DESC) AS rn FROM account_changes WHERE op IS NULL)
+  WHERE rn = 1),
+cur AS ({CURRENT_ACCOUNTS_SQL}),
+j AS (
+  SELECT s.account_id AS s_id, c.account_id AS c_id,
+         (s.account_name IS NOT DISTINCT FROM c.account_name AND s.email IS NOT DISTINCT FROM c.email
+          AND s.balance IS NOT DISTINCT FROM c.balance AND s.tier IS NOT DISTINCT FROM c.tier) AS same
+  FROM snap s FULL OUTER JOIN cur c ON s.account_id = c.account_id)
+SELECT COUNT(s_id) AS snapshot_accounts, COUNT(c_id) AS current_accounts,
+       COUNT(*) FILTER (WHERE s_id IS NOT NULL AND c_id IS NULL) AS deleted,
+       COUNT(*) FILTER (WHERE c_id IS NOT NULL AND s_id IS NULL) AS added,
+       COUNT(*) FILTER (WHERE s_id IS NOT NULL AND c_id IS NOT NULL AND NOT same) AS changed,
+       COUNT(*) FILTER (WHERE s_id IS NOT NULL AND c_id IS NOT NULL AND same) AS unchanged
+FROM j
+"""

@@ -155,3 +155,22 @@ def feature_matrix_export(spark: SparkSession, root: str, out: str | None = None
 def category_spend_summary(spark: SparkSession, root: str) -> DataFrame:
     """Rows, users and spend per cleaned category of the active-user rows."""
     return pf.category_spend(base_rows(spark, root))
+
+
+# --- reference SQL (DuckDB dialect) stating what the exact jobs above return ------------
+
+ACTIVE_USER_EXTRACT_SQL = """
+SELECT u.user_id, u.age, u.gender, c.total_spend, c.last_purchase_date, c.product_category
+FROM user_profiles u JOIN crm_records c ON u.user_id = c.user_id
+WHERE u.is_active
+"""
+
+SPEND_PER_CATEGORY_SQL = f"""
+WITH base AS ({ACTIVE_USER_EXTRACT_SQL})
+SELECT CASE lower(trim(product_category))
+         WHEN 'electronics' THEN 'Electronics' WHEN 'books' THEN 'Books'
+         WHEN 'clothing' THEN 'Clothing' WHEN 'home & kitchen' THEN 'Home & Kitchen' ELSE 'Other' END AS category,
+       COUNT(*) AS rows, COUNT(DISTINCT user_id) AS users,
+       SUM(CASE WHEN NOT isnan(total_spend) THEN total_spend END) AS spend
+FROM base GROUP BY 1
+"""
