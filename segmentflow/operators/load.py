@@ -313,55 +313,72 @@ class LoadPlan:
         return spark.createDataFrame(out, "path string, column string, failures bigint")
 
 
-def plan_loads(files: DataFrame, records: DataFrame, key: str = KEY) -> LoadPlan:
-    """Fold the CSV files in (modified, path) order into a load plan.
-
-    A file is rejected when a row's key is null or blank, or when a present value of a
-    column the target already has fails that column's type.  An accepted file adds its
-    new columns, typed from its own values, at the end in header order.  Only the file
-    list and the per-file, per-column profile are collected.
-    """
-    csv = csv_files(files)
-    profile_rows = file_profile(file_rows(csv, records)).collect()
-    profile = {(r["source_path"], r["file_modified"], r["col_name"]): r.asDict() for r in profile_rows}
-    listing = csv.select("path", "modified", "header").orderBy("modified", "path").collect()
-
-    plan = LoadPlan(profile=profile)
-    target: dict[str, TargetColumn] = {}
-    for order, f in enumerate(listing, start=1):
-        header = list(f["header"] or [])
-        decision = FileDecision(f["path"], f["modified"], header, order)
-        key_stats = profile.get((f["path"], f["modified"], key.lower()))
-        any_stats = next((profile[(f["path"], f["modified"], c)] for c in TEXT_COLUMNS if (f["path"], f["modified"], c) in profile), None)
+def fold_files(
+    listing: Sequence,
+    profile: dict,
+    target: dict[str, TargetColumn] | None = None,
+    key: str = KEY,
+    first_order: int = 1,
+) -> tuple[list[FileDecision], dict[str, TargetColumn]]:
+    """Decide, file by file in the given order, whether each file loads, and grow the
+    target schema.  ``listing`` holds (path, modified, header) in load order; ``target``
+    is the schema left by earlier loads, if any."""
+    target = dict(target or {})
+    decisions = []
+    for order, f in enumerate(listing, start=first_order):
+        path, modified, header = f["path"], f["modified"], list(f["header"] or [])
+        decision = FileDecision(path, modified, header, order)
+        stats = {c: profile[(path, modified, c)] for c in TEXT_COLUMNS if (path, modified, c) in profile}
+        any_stats = next(iter(stats.values()), None)
         decision.rows = int(any_stats["n_rows"]) if any_stats else 0
+        key_stats = stats.get(key.lower())
         decision.bad_key_rows = int(key_stats["n_blank"]) if key_stats else decision.rows
         if decision.bad_key_rows > 0:
             decision.status, decision.reason = "error", "null or blank key"
         else:
             for column in header:
                 lc = column.lower()
-                if lc in target:
-                    stats = profile.get((f["path"], f["modified"], lc), {})
-                    if failures_for(stats, target[lc].type) > 0:
-                        decision.status = "error"
-                        decision.reason = f"values of {lc} do not fit {target[lc].type}"
-                        break
+                if lc in target and failures_for(stats.get(lc, {}), target[lc].type) > 0:
+                    decision.status = "error"
+                    decision.reason = f"values of {lc} do not fit {target[lc].type}"
+                    break
         if decision.status == "processed":
             for column in header:
                 lc = column.lower()
                 if lc not in target:
-                    stats = profile.get((f["path"], f["modified"], lc), {})
-                    type_name = type_from_profile(stats) if stats else VARCHAR_256
-                    target[lc] = TargetColumn(len(target) + 1, lc, type_name, f["path"])
-        plan.files.append(decision)
-    plan.columns = list(target.values())
-    return plan
+                    column_stats = stats.get(lc)
+                    type_name = type_from_profile(column_stats) if column_stats else VARCHAR_256
+                    target[lc] = TargetColumn(len(target) + 1, lc, type_name, path)
+        decisions.append(decision)
+    return decisions, target
+
+
+def collect_profile(rows: DataFrame) -> dict:
+    """The file profile of ``rows`` as a dict keyed by (path, modified, column)."""
+    return {
+        (r["source_path"], r["file_modified"], r["col_name"]): r.asDict() for r in file_profile(rows).collect()
+    }
+
+
+def plan_loads(files: DataFrame, records: DataFrame, key: str = KEY) -> LoadPlan:
+    """Fold the CSV files in (modified, path) order into a load plan.
+
+    A file is rejected when a row's key is null or blank, or when a present value of a
+    column the target already has fails that column's type.  An accepted file adds its
+    new columns, typed from its own values, at the end in header order.  Only the file
+    list and the per-file, per-column profile are collected.
+    """
+    csv = csv_files(files)
+    profile = collect_profile(file_rows(csv, records))
+    listing = csv.select("path", "modified", "header").orderBy("modified", "path").collect()
+    decisions, target = fold_files(listing, profile, key=key)
+    return LoadPlan(files=decisions, columns=list(target.values()), profile=profile)
 
 
 def apply_loads(
     spark: SparkSession,
     records: DataFrame,
-    plan: LoadPlan,
+    plan: LoadPlan | Sequence[FileDecision],
     key: str = KEY,
     columns: Sequence[str] = TEXT_COLUMNS,
 ) -> DataFrame:
@@ -372,8 +389,9 @@ def apply_loads(
     file holding its key: a grouped max per key (partially aggregated, so a hot key is
     combined before the shuffle) and a semi-join back.
     """
+    decisions = plan.files if isinstance(plan, LoadPlan) else plan
     accepted = spark.createDataFrame(
-        [(f.path, f.modified, f.order) for f in plan.files if f.status == "processed"],
+        [(f.path, f.modified, f.order) for f in decisions if f.status == "processed"],
         "source_path string, file_modified timestamp, load_order int",
     )
     rows = records.join(accepted, ["source_path", "file_modified"], "inner").withColumn(

@@ -6,14 +6,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from segmentflow.functions.time import utc_timestamp
 from segmentflow.operators import quality as q
+from segmentflow.operators.load import csv_files
 from segmentflow.session import new_run_dir
-from segmentflow.sources.tables import LANDING_RECORDS, QUALITY_RULES, read_table
+from segmentflow.sources.tables import LANDING_FILES, LANDING_RECORDS, QUALITY_RULES, read_table
+from segmentflow.streaming.ingest import incremental_scan
 
 JOB_NAME = "quality-check"
 INPUT_PATH = "landing/csv/"
 RUN_TS = "2026-04-01T00:00:00Z"
 RUN_ID = "20260401000000"
+# The first incremental run sees the landing area as it stood at this time.
+FIRST_SCAN_CUTOFF = "2026-03-16T00:00:00"
 
 
 def _temp_data(spark: SparkSession, root: str) -> DataFrame:
@@ -180,6 +185,18 @@ def quarantine_violations(spark: SparkSession, root: str, out: str | None = None
     return df.groupBy("folder").agg(F.sum("rows").cast("bigint").alias("rows"))
 
 
+def incremental_quality_scan(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Two bookmarked validation runs: the first sees the CSV files that existed at the
+    cutoff, the second all of them but reads only files the bookmark has not seen."""
+    out = out or new_run_dir(spark, "incremental_quality_scan")
+    files = csv_files(read_table(spark, root, LANDING_FILES))
+    records = _temp_data(spark, root)
+    bookmark = f"{out}/bookmark"
+    first = incremental_scan(spark, files.filter(F.col("modified") < utc_timestamp(FIRST_SCAN_CUTOFF)), records, bookmark, 1)
+    second = incremental_scan(spark, files, records, bookmark, 2)
+    return first.unionByName(second)
+
+
 # --- reference SQL (DuckDB dialect) stating what the jobs above return ------------------
 
 NULL_USER_ID_ROWS_SQL = """
