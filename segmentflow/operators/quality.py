@@ -374,7 +374,12 @@ def count_sql_rules(spark: SparkSession, temp_data: DataFrame, rules: Sequence[S
             planned[rule.rule_name] = df
     counts: dict[str, int] = {}
     if planned:
-        counters = [df.agg(F.count(F.lit(1)).alias("n")).select(F.lit(name).alias("rule_name"), "n") for name, df in planned.items()]
+        # Counting a value built from every column keeps each column evaluated, so a
+        # rule that fails while computing a column is not hidden by column pruning.
+        counters = [
+            df.agg(F.count(_json_of_row(df)).alias("n")).select(F.lit(name).alias("rule_name"), "n")
+            for name, df in planned.items()
+        ]
         union = counters[0]
         for c in counters[1:]:
             union = union.unionByName(c)
@@ -383,7 +388,7 @@ def count_sql_rules(spark: SparkSession, temp_data: DataFrame, rules: Sequence[S
         except Exception:  # a rule failed while running: isolate it
             for name, df in planned.items():
                 try:
-                    counts[name] = df.count()
+                    counts[name] = df.agg(F.count(_json_of_row(df))).first()[0]
                 except Exception as err:
                     rule = next(r for r in rules if r.rule_name == name)
                     outcomes[name] = RuleOutcome(name, "sql", rule.error_type, None, "error", str(err))
