@@ -70,9 +70,14 @@ def sliding_rollup(
 
 
 def spec_points(points: DataFrame, specs: DataFrame) -> DataFrame:
-    """Usable points of each alarm's series with the alarm's fields and window start."""
+    """Usable points of each alarm's series with the alarm's fields and window start.
+
+    The checked-size broadcast join runs first, inside the scan's tasks, so only points
+    of alarmed series reach the shuffle that drops identical rows.
+    """
     specs = broadcast_if_small(specs)
-    joined = usable_points(points).join(specs, list(SERIES), "inner")
+    valid = points.filter(F.col("value").isNotNull() & ~F.isnan("value"))
+    joined = valid.join(specs, list(SERIES), "inner").dropDuplicates([*points.columns, "alarm_name"])
     return joined.withColumn("window_start", window_start("ts", F.col("period_seconds")))
 
 

@@ -181,29 +181,37 @@ def identify_records(
     """Add ``record_identifier``: the row's id, or ``row_<n>`` when its file has no id column.
 
     ``n`` counts a file's distinct ``order_col`` values from 1, so repeated deliveries of a
-    line share it.  To keep a huge file out of a single task, lines are ranked inside
-    blocks of ``block_size`` values and each block is offset by the line count of the
-    blocks before it; only the per-block counts meet in one window per file.
+    line share it.  Everything is derived from one table of distinct lines (repeats are
+    combined inside each task before the shuffle).  To keep a huge file out of a single
+    task, lines are ranked inside blocks of ``block_size`` values and each block is
+    offset by the line count of the blocks before it; only per-block counts meet in one
+    window per file.
     """
     file_cols = list(file_cols)
-    files = df.groupBy(*file_cols).agg(F.bool_or(F.col(id_col).isNotNull()).alias("_has_id"))
     lines = (
-        df.join(files.filter(~F.col("_has_id")), file_cols, "left_semi")
-        .select(*file_cols, order_col)
-        .distinct()
+        df.groupBy(*file_cols, order_col)
+        .agg(F.bool_or(F.col(id_col).isNotNull()).alias("_line_has_id"))
         .withColumn("_block", F.floor(F.col(order_col) / F.lit(block_size)))
     )
-    per_block = lines.groupBy(*file_cols, "_block").agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.partitionBy(*file_cols).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = per_block.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0))).drop("_n")
+    per_block = lines.groupBy(*file_cols, "_block").agg(
+        F.count(F.lit(1)).alias("_n"), F.bool_or("_line_has_id").alias("_block_has_id")
+    )
+    per_file = Window.partitionBy(*file_cols)
+    before = per_file.orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = per_block.select(
+        *file_cols,
+        "_block",
+        F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"),
+        F.max(F.col("_block_has_id").cast("int")).over(per_file).alias("_has_id"),
+    )
     within = Window.partitionBy(*file_cols, "_block").orderBy(order_col)
     numbered = (
         lines.withColumn("_local", F.row_number().over(within))
         .join(offsets, [*file_cols, "_block"])
-        .select(*file_cols, order_col, (F.col("_offset") + F.col("_local")).alias("_row_n"))
+        .select(*file_cols, order_col, "_has_id", (F.col("_offset") + F.col("_local")).alias("_row_n"))
     )
-    out = df.join(files, file_cols, "left").join(numbered, [*file_cols, order_col], "left")
-    ident = F.when(F.col("_has_id"), F.col(id_col)).otherwise(
+    out = df.join(numbered, [*file_cols, order_col], "left")
+    ident = F.when(F.col("_has_id") == 1, F.col(id_col)).otherwise(
         F.concat(F.lit("row_"), F.col("_row_n").cast("string"))
     )
     return out.withColumn("record_identifier", ident).drop("_has_id", "_row_n")
