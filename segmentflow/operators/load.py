@@ -117,10 +117,16 @@ def diff_schema(files: DataFrame, target_columns: Sequence[str]) -> DataFrame:
 
 
 def long_cells(rows: DataFrame, ids: Sequence[str], columns: Sequence[str] = TEXT_COLUMNS) -> DataFrame:
-    """One row per (row, column): ``col_name`` (lower case) and its text ``cell``."""
+    """One row per (row, column): ``col_name`` (lower case) and its text ``cell``.
+
+    Written as a generator (``inline``) rather than ``unpivot``: Spark 4.1 cannot compile
+    the generated code for an unpivot followed by the profile's shared subexpressions.
+    """
     present_cols = [c for c in columns if c in rows.columns]
-    cells = rows.select(*ids, *[F.col(c).cast("string").alias(c.lower()) for c in present_cols])
-    return cells.unpivot(list(ids), [c.lower() for c in present_cols], "col_name", "cell")
+    cells = F.array(
+        *[F.struct(F.lit(c.lower()).alias("col_name"), F.col(c).cast("string").alias("cell")) for c in present_cols]
+    )
+    return rows.select(*ids, F.inline(cells))
 
 
 def file_profile(rows: DataFrame, columns: Sequence[str] = TEXT_COLUMNS) -> DataFrame:
