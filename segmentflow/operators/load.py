@@ -203,11 +203,12 @@ def value_fits(value: Column, type_name: str) -> Column:
     return F.lit(True)
 
 
-def conform(df: DataFrame, target: Sequence[tuple[str, str]]) -> DataFrame:
-    """Shape text rows like the target: columns by name (case-insensitive), cast with
-    ``try_cast`` to the target's types; absent columns become typed nulls."""
+def conform(df: DataFrame, target: Sequence[tuple[str, str]], keep: Sequence[str] = ()) -> DataFrame:
+    """Shape text rows like the target: ``keep`` columns, then the target's columns by
+    name (case-insensitive), cast with ``try_cast`` to the target's types; absent
+    columns become typed nulls."""
     by_lower = {c.lower(): c for c in df.columns}
-    out = []
+    out = [F.col(c) for c in keep]
     for name, type_name in target:
         src = by_lower.get(name.lower())
         stype = spark_type(type_name)

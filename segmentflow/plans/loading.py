@@ -85,6 +85,14 @@ def csv_upsert_load(spark: SparkSession, root: str, out: str | None = None) -> D
     return spark.read.parquet(path)
 
 
+def conformed_user_data(spark: SparkSession, root: str) -> DataFrame:
+    """The loaded keyed table with every column cast to its inferred warehouse type
+    (INTEGER, BIGINT, FLOAT, BOOLEAN, DATE; text stays text), ready for a typed sink."""
+    load_plan = plan(spark, root)
+    target = ld.apply_loads(spark, _records(spark, root), load_plan)
+    return ld.conform(target, [(c.name, c.type) for c in load_plan.columns], keep=("source_path", "line_no"))
+
+
 def upsert_replace(spark: SparkSession, root: str) -> DataFrame:
     """Replace user profile rows with CRM rows of the same user id (delete, then insert
     every batch row)."""

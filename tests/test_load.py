@@ -181,3 +181,19 @@ def test_cast_failures_count_values_outside_final_types(spark, data_dir):
                 want[(r["source_path"], h)] = want.get((r["source_path"], h), 0) + 1
     got = {(r["path"], r["column"]): r["failures"] for r in plan.cast_failures(spark).collect()}
     assert got == want
+
+
+def test_conformed_table_casts_each_column_to_its_type(spark, data_dir):
+    root = os.path.join(data_dir, "sf0.01")
+    plan = loading.plan(spark, root)
+    typed = loading.conformed_user_data(spark, root)
+    raw = loading.csv_upsert_load(spark, root)
+    assert typed.count() == raw.count()
+    spark_types = {"INTEGER": "int", "BIGINT": "bigint", "FLOAT": "double", "BOOLEAN": "boolean", "DATE": "date"}
+    fields = dict((f.name, f.dataType.simpleString()) for f in typed.schema.fields)
+    for c in plan.columns:
+        assert fields[c.name] == spark_types.get(c.type, "string")
+    numeric = [c.name for c in plan.columns if c.type in ("INTEGER", "BIGINT")]
+    for name in numeric:
+        lost = raw.filter(F.col(name).isNotNull() & (F.col(name) != "")).count() - typed.filter(F.col(name).isNotNull()).count()
+        assert lost == 0

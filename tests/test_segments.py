@@ -125,3 +125,16 @@ def test_matrix_round_trip_equals_standardized_rows(spark, root):
     got = sorted(tuple(r) for r in segmentation.feature_matrix_export(spark, root).collect())
     want = sorted(tuple(r)[1:] for r in segmentation.standardize_features(spark, root).collect())
     assert got == want
+
+
+def test_sync_status_is_one_row_per_prediction(spark, root):
+    from segmentflow.plans import crm
+
+    status = crm.crm_sync_status(spark, root)
+    preds = crm.attach_identity(spark, root)
+    assert status.count() == preds.count() == preds.select("user_id").distinct().count()
+    matched = status.filter(F.col("status") == "matched")
+    assert matched.filter(F.col("contact_id").isNull()).count() == 0
+    assert status.filter((F.col("status") != "matched") & F.col("contact_id").isNotNull()).count() == 0
+    updates = crm.crm_segment_sync(spark, root)
+    assert updates.join(matched.select("contact_id").distinct(), "contact_id", "left_anti").count() == 0
