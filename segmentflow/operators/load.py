@@ -382,6 +382,38 @@ def plan_loads(files: DataFrame, records: DataFrame, key: str = KEY) -> LoadPlan
     return LoadPlan(files=decisions, columns=list(target.values()), profile=profile)
 
 
+def _quote(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
+def schema_ddl(plan: LoadPlan, table: str, location: str, key: str = KEY) -> list[str]:
+    """DDL that builds the target as the plan does: CREATE TABLE with the first accepted
+    file's columns and a primary-key note on ``key`` (Parquet tables cannot enforce one),
+    then one ALTER TABLE ... ADD COLUMNS per later file that brought new columns.  New
+    columns get no default, so existing rows read them as null."""
+    by_file: dict[str, list[TargetColumn]] = {}
+    for c in plan.columns:
+        by_file.setdefault(c.added_by, []).append(c)
+    statements = []
+    for i, (path, cols) in enumerate(by_file.items()):
+        spec = ", ".join(f"{_quote(c.name)} {spark_type(c.type).upper()} COMMENT '{c.type}'" for c in cols)
+        if i == 0:
+            statements.append(
+                f"CREATE TABLE {table} ({spec}) USING parquet LOCATION '{location}' "
+                f"TBLPROPERTIES ('primary_key' = '{key}', 'created_from' = '{path}')"
+            )
+        else:
+            statements.append(f"ALTER TABLE {table} ADD COLUMNS ({spec})")
+    return statements
+
+
+def apply_schema(spark: SparkSession, plan: LoadPlan, table: str, location: str, key: str = KEY) -> DataFrame:
+    """Run :func:`schema_ddl` on the session catalog and return the table's columns."""
+    for statement in schema_ddl(plan, table, location, key):
+        spark.sql(statement)
+    return spark.table(table).limit(0)
+
+
 def apply_loads(
     spark: SparkSession,
     records: DataFrame,

@@ -49,10 +49,16 @@ def plan(spark: SparkSession, root: str) -> ld.LoadPlan:
     return ld.plan_loads(_files(spark, root), _records(spark, root))
 
 
-def evolved_schema(spark: SparkSession, root: str) -> DataFrame:
+def evolved_schema(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """The loaded table's columns after creating it from the first accepted file and
-    adding columns from later ones; user_id is noted as the primary key."""
-    return plan(spark, root).schema(spark)
+    adding columns from later ones.  The same steps run as DDL on a catalog table: the
+    table is created with a primary-key note on user_id and columns are added without
+    defaults."""
+    out = out or new_run_dir(spark, "evolved_schema")
+    load_plan = plan(spark, root)
+    table = "user_data_" + out.rstrip("/").rsplit("/", 1)[-1].replace("-", "_")
+    ld.apply_schema(spark, load_plan, table, f"{out}/user_data")
+    return load_plan.schema(spark)
 
 
 def conform_cast_failures(spark: SparkSession, root: str) -> DataFrame:

@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import fnmatch
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 
 def scan_replica(spark: SparkSession, root: str, schema: str, table: str) -> DataFrame:
@@ -52,3 +56,39 @@ def append_table(df: DataFrame, target: str, url: str | None = None, properties:
         df.write.mode("append").parquet(target)
     else:
         df.write.mode("append").saveAsTable(target)
+
+
+def replica_tables(spark: SparkSession, root: str, schema: str, pattern: str = "*") -> list[str]:
+    """Names of the table folders under ``root/schema`` matching a glob ``pattern``
+    (the listing reads file metadata only)."""
+    files = (
+        spark.read.format("binaryFile")
+        .option("recursiveFileLookup", True)
+        .option("pathGlobFilter", "*.parquet")
+        .load(f"{root.rstrip('/')}/{schema}")
+        .select(F.regexp_extract("path", rf"/{schema}/([^/]+)/", 1).alias("table"))
+        .distinct()
+    )
+    return sorted(t["table"] for t in files.collect() if t["table"] and fnmatch.fnmatch(t["table"], pattern))
+
+
+def replicate_tables(
+    spark: SparkSession,
+    root: str,
+    schema: str,
+    target_root: str,
+    tables: Sequence[str] | str = "*",
+) -> DataFrame:
+    """Full-load replica folders into target tables and return (table, rows) per table.
+
+    ``tables`` is a list of names or a glob over the folders of ``schema``.  Rows are
+    counted while they are appended, so each table is read once.
+    """
+    names = replica_tables(spark, root, schema, tables) if isinstance(tables, str) else list(tables)
+    counts = []
+    for name in names:
+        obs = Observation(f"replicate_{schema}_{name}")
+        rows = scan_replica(spark, root, schema, name).observe(obs, F.count(F.lit(1)).alias("rows"))
+        append_table(rows, f"{target_root.rstrip('/')}/{schema}/{name}")
+        counts.append((name, int(obs.get["rows"])))
+    return spark.createDataFrame(counts, "table string, rows bigint")

@@ -63,3 +63,15 @@ def test_summary_reports_count_schema_and_first_rows(spark):
     assert summary["rows"] == 3 and summary["first"] == [{"n": 1}, {"n": 2}]
     assert "n:int" in summary["schema"]
     assert df.agg(F.count("n")).first()[0] == 3
+
+
+def test_replicate_tables_by_glob(spark, tmp_path):
+    from segmentflow.sources.replica import replicate_tables
+
+    src = tmp_path / "replica"
+    spark.createDataFrame([(1, "a"), (2, "b")], "id int, name string").write.parquet(str(src / "sales" / "customers"))
+    spark.createDataFrame([(1, 9.5)], "id int, total double").write.parquet(str(src / "sales" / "orders"))
+    spark.createDataFrame([(1,)], "id int").write.parquet(str(src / "sales" / "audit_log"))
+    counts = replicate_tables(spark, str(src), "sales", str(tmp_path / "target"), "[co]*")
+    assert sorted(map(tuple, counts.collect())) == [("customers", 2), ("orders", 1)]
+    assert spark.read.parquet(str(tmp_path / "target" / "sales" / "customers")).count() == 2

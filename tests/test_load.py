@@ -197,3 +197,24 @@ def test_conformed_table_casts_each_column_to_its_type(spark, data_dir):
     for name in numeric:
         lost = raw.filter(F.col(name).isNotNull() & (F.col(name) != "")).count() - typed.filter(F.col(name).isNotNull()).count()
         assert lost == 0
+
+
+def test_schema_ddl_builds_the_evolved_table(spark, tmp_path):
+    plan = ld.LoadPlan(
+        columns=[
+            ld.TargetColumn(1, "user_id", "VARCHAR(256)", "a.csv"),
+            ld.TargetColumn(2, "id", "BIGINT", "a.csv"),
+            ld.TargetColumn(3, "quantity", "INTEGER", "b.csv"),
+            ld.TargetColumn(4, "signup", "DATE", "c.csv"),
+        ]
+    )
+    statements = ld.schema_ddl(plan, "ddl_check", str(tmp_path / "t"))
+    assert len(statements) == 3 and statements[0].startswith("CREATE TABLE ddl_check")
+    ld.apply_schema(spark, plan, "ddl_check", str(tmp_path / "t"))
+    table = spark.table("ddl_check")
+    assert [(f.name, f.dataType.simpleString()) for f in table.schema.fields] == [
+        ("user_id", "string"), ("id", "bigint"), ("quantity", "int"), ("signup", "date")
+    ]
+    props = {r["key"]: r["value"] for r in spark.sql("SHOW TBLPROPERTIES ddl_check").collect()}
+    assert props["primary_key"] == "user_id"
+    spark.sql("DROP TABLE ddl_check")
