@@ -56,6 +56,14 @@ def file_rows(files: DataFrame, records: DataFrame) -> DataFrame:
     return records.join(keys, ["source_path", "file_modified"], "left_semi")
 
 
+def landing_rows(rows: DataFrame, columns: Sequence[str] = TEXT_COLUMNS) -> DataFrame:
+    """Rows read from CSV files in landing-row form: id columns, then every text column
+    (null where the file had no such column)."""
+    present = set(rows.columns)
+    cells = [F.col(c).cast("string") if c in present else F.lit(None).cast("string").alias(c) for c in columns]
+    return rows.select("source_path", "file_modified", "line_no", *cells)
+
+
 def file_inventory(files: DataFrame) -> DataFrame:
     """Current objects with URI, bucket, folder, file name, size and time."""
     return files.filter(F.col("is_latest")).select(
@@ -367,7 +375,7 @@ def collect_profile(rows: DataFrame) -> dict:
     }
 
 
-def plan_loads(files: DataFrame, records: DataFrame, key: str = KEY) -> LoadPlan:
+def plan_loads(files: DataFrame, records: DataFrame, key: str = KEY, prefix: str = CSV_PREFIX) -> LoadPlan:
     """Fold the CSV files in (modified, path) order into a load plan.
 
     A file is rejected when a row's key is null or blank, or when a present value of a
@@ -375,7 +383,7 @@ def plan_loads(files: DataFrame, records: DataFrame, key: str = KEY) -> LoadPlan
     new columns, typed from its own values, at the end in header order.  Only the file
     list and the per-file, per-column profile are collected.
     """
-    csv = csv_files(files)
+    csv = csv_files(files, prefix)
     profile = collect_profile(file_rows(csv, records))
     listing = csv.select("path", "modified", "header").orderBy("modified", "path").collect()
     decisions, target = fold_files(listing, profile, key=key)

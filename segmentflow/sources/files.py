@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -13,8 +13,11 @@ from pyspark.sql import types as T
 def scan_csv(spark: SparkSession, paths: str | Sequence[str], recursive: bool = False) -> DataFrame:
     """Header CSV with ',' and '"' (doubled quotes escape), every cell as text.
 
-    Adds ``source_path`` from the file metadata.  Files whose headers differ must be read
-    per header group (see :func:`read_csv_by_header`): one read assigns cells by position.
+    Adds ``source_path`` and ``file_modified`` from the file metadata, plus the split
+    (``_split``) and a row id taken at the scan (``_row``), which together give the order
+    of rows within a file (see :func:`number_lines`).  Files whose headers differ must be
+    read per header group (see :func:`read_csv_by_header`): one read assigns cells by
+    position.
     """
     reader = (
         spark.read.option("header", True)
@@ -23,7 +26,13 @@ def scan_csv(spark: SparkSession, paths: str | Sequence[str], recursive: bool =
         .option("recursiveFileLookup", recursive)
     )
     df = reader.csv(list(paths) if not isinstance(paths, str) else paths)
-    return df.withColumn("source_path", F.col("_metadata.file_path"))
+    return df.select(
+        "*",
+        F.col("_metadata.file_path").alias("source_path"),
+        F.col("_metadata.file_modification_time").alias("file_modified"),
+        F.col("_metadata.file_block_start").alias("_split"),
+        F.monotonically_increasing_id().alias("_row"),
+    )
 
 
 def read_headers(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
@@ -64,7 +73,7 @@ def read_csv_by_header(spark: SparkSession, headers: DataFrame) -> DataFrame:
     parts = []
     for group in groups:
         df = scan_csv(spark, group["paths"])
-        parts.append(df.toDF(*[c.lower() for c in df.columns]))
+        parts.append(df.toDF(*[c if c.startswith("_") else c.lower() for c in df.columns]))
     if not parts:
         raise ValueError("no CSV files to read")
     out = parts[0]
@@ -73,6 +82,23 @@ def read_csv_by_header(spark: SparkSession, headers: DataFrame) -> DataFrame:
     return out
 
 
+def number_lines(df: DataFrame, header_lines: int = 1) -> DataFrame:
+    """Add ``line_no``: the row's line in its file, counting the header.
+
+    Rows are counted per split in scan order and each split is offset by the row counts
+    of the splits before it, so no file is ordered in a single task; only the per-split
+    counts meet in one window per file.  Records spanning several lines (``multiLine``)
+    count as one line.
+    """
+    per_split = df.groupBy("source_path", "_split").agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.partitionBy("source_path").orderBy("_split").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = per_split.select("source_path", "_split", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    local = F.row_number().over(Window.partitionBy("source_path", "_split").orderBy("_row"))
+    numbered = df.withColumn("_local", local).join(offsets, ["source_path", "_split"])
+    line = (F.col("_offset") + F.col("_local") + header_lines).cast("int")
+    return numbered.withColumn("line_no", line).drop("_offset", "_local", "_split", "_row")
+
+
 def write_parquet(df: DataFrame, path: str, partition_by: Sequence[str] = (), mode: str = "errorifexists") -> str:
     """Write an extract as Parquet, optionally partitioned so later reads prune folders."""
     writer = df.write.mode(mode)

@@ -7,6 +7,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
+# The fixed schema of Spark's binary file source.
+BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+
+
 def stream_parquet(
     spark: SparkSession, folder: str, schema: T.StructType | str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
@@ -17,18 +21,24 @@ def stream_parquet(
     return reader.parquet(folder)
 
 
-def watch_files(spark: SparkSession, folder: str, pattern: str = "*.csv", recursive: bool = True) -> DataFrame:
+def watch_files(
+    spark: SparkSession,
+    folder: str,
+    pattern: str = "*.csv",
+    recursive: bool = True,
+    max_files_per_trigger: int | None = None,
+) -> DataFrame:
     """Arrivals of files under ``folder`` as a stream of (path, modified, size_bytes).
 
     Only file metadata is read, never contents; a file overwritten at the same path is
     not seen again, so uploads need unique names.
     """
-    return (
-        spark.readStream.format("binaryFile")
-        .option("pathGlobFilter", pattern)
-        .option("recursiveFileLookup", recursive)
-        .load(folder)
-        .select("path", F.col("modificationTime").alias("modified"), F.col("length").alias("size_bytes"))
+    reader = spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA).option("pathGlobFilter", pattern)
+    reader = reader.option("recursiveFileLookup", recursive)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.load(folder).select(
+        "path", F.col("modificationTime").alias("modified"), F.col("length").alias("size_bytes")
     )
 
 

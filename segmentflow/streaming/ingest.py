@@ -22,8 +22,10 @@ from segmentflow.operators.load import (
     collect_profile,
     file_rows,
     fold_files,
+    landing_rows,
 )
-from segmentflow.streaming.common import read_batches, write_batch
+from segmentflow.sources.files import number_lines, read_csv_by_header, read_headers
+from segmentflow.streaming.common import read_batches, watch_files, write_batch
 
 LEDGER_SCHEMA = (
     "path string, modified timestamp, load_order int, rows bigint, bad_key_rows bigint, status string, "
@@ -94,6 +96,44 @@ def start_ingest_stream(
     return writer.start()
 
 
+def read_landing_files(spark: SparkSession, paths: list[str]) -> tuple[DataFrame, DataFrame]:
+    """Read CSV files grouped by header: their arrivals (path, modified, header) and
+    their rows in landing-row form with line numbers."""
+    headers = read_headers(spark, paths)
+    rows = landing_rows(number_lines(read_csv_by_header(spark, headers)))
+    modified = rows.select(F.col("source_path").alias("path"), F.col("file_modified").alias("modified")).distinct()
+    arrivals = headers.select(F.col("source_path").alias("path"), "header").join(modified, "path", "left")
+    return arrivals, rows
+
+
+def start_csv_ingest(
+    spark: SparkSession,
+    folder: str,
+    root: str,
+    checkpoint: str,
+    pattern: str = "*.csv",
+    key: str = KEY,
+    max_files_per_trigger: int | None = None,
+    available_now: bool = True,
+) -> StreamingQuery:
+    """Watch ``folder`` for CSV files and load each new file into the table under ``root``.
+
+    The stream carries file metadata only; each micro-batch reads its own files, grouped
+    by header, and continues the load from the state earlier batches committed.
+    """
+    files = watch_files(spark, folder, pattern, max_files_per_trigger=max_files_per_trigger).select("path")
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        paths = [r["path"] for r in batch.distinct().collect()]
+        if paths:
+            notes, rows = read_landing_files(batch.sparkSession, paths)
+            apply_arrivals(batch.sparkSession, notes, rows, root, batch_id, key)
+
+    writer = files.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
+    writer = writer.trigger(availableNow=True) if available_now else writer
+    return writer.start()
+
+
 def current_target(spark: SparkSession, root: str) -> DataFrame:
     """The newest committed version of the loaded table."""
     targets = read_batches(spark, f"{root}/target", TARGET_SCHEMA)
