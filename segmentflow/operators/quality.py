@@ -181,40 +181,41 @@ def identify_records(
     """Add ``record_identifier``: the row's id, or ``row_<n>`` when its file has no id column.
 
     ``n`` counts a file's distinct ``order_col`` values from 1, so repeated deliveries of a
-    line share it.  Everything is derived from one table of distinct lines (repeats are
-    combined inside each task before the shuffle).  To keep a huge file out of a single
-    task, lines are ranked inside blocks of ``block_size`` values and each block is
-    offset by the line count of the blocks before it; only per-block counts meet in one
-    window per file.
+    line share it.  Rows of files that have ids only meet a per-file flag (one row per
+    file), so they are not shuffled; only files without ids are numbered.  Numbering works
+    on distinct lines (repeats are combined inside each task before the shuffle) ranked
+    inside blocks of ``block_size`` values, each block offset by the line count of the
+    blocks before it, so one huge file is never ranked in a single task.  Rows without
+    a file or line keep their id.
     """
     file_cols = list(file_cols)
-    lines = (
-        df.groupBy(*file_cols, order_col)
-        .agg(F.bool_or(F.col(id_col).isNotNull()).alias("_line_has_id"))
-        .withColumn("_block", F.floor(F.col(order_col) / F.lit(block_size)))
+    lines = df.groupBy(*file_cols, order_col).agg(F.bool_or(F.col(id_col).isNotNull()).alias("_line_has_id"))
+    files = lines.groupBy(*file_cols).agg(F.bool_or("_line_has_id").alias("_has_id"))
+    with_ids = df.join(files.filter(F.col("_has_id")).select(*file_cols), file_cols, "left_semi").withColumn(
+        "record_identifier", F.col(id_col)
     )
-    per_block = lines.groupBy(*file_cols, "_block").agg(
-        F.count(F.lit(1)).alias("_n"), F.bool_or("_line_has_id").alias("_block_has_id")
-    )
-    per_file = Window.partitionBy(*file_cols)
-    before = per_file.orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = per_block.select(
-        *file_cols,
-        "_block",
-        F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"),
-        F.max(F.col("_block_has_id").cast("int")).over(per_file).alias("_has_id"),
+
+    plain = lines.join(files.filter(~F.col("_has_id")).select(*file_cols), file_cols, "left_semi").withColumn(
+        "_block", F.floor(F.col(order_col) / F.lit(block_size))
     )
+    per_block = plain.groupBy(*file_cols, "_block").agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.partitionBy(*file_cols).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = per_block.select(*file_cols, "_block", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
     within = Window.partitionBy(*file_cols, "_block").orderBy(order_col)
     numbered = (
-        lines.withColumn("_local", F.row_number().over(within))
+        plain.withColumn("_local", F.row_number().over(within))
         .join(offsets, [*file_cols, "_block"])
-        .select(*file_cols, order_col, "_has_id", (F.col("_offset") + F.col("_local")).alias("_row_n"))
-    )
-    out = df.join(numbered, [*file_cols, order_col], "left")
-    ident = F.when(F.col("_has_id") == 1, F.col(id_col)).otherwise(
-        F.concat(F.lit("row_"), F.col("_row_n").cast("string"))
+        .select(
+            *file_cols,
+            order_col,
+            F.concat(F.lit("row_"), (F.col("_offset") + F.col("_local")).cast("string")).alias("record_identifier"),
+        )
     )
-    return out.withColumn("record_identifier", ident).drop("_has_id", "_row_n")
+    without_ids = df.join(numbered, [*file_cols, order_col], "inner")
+    keyless = df.filter(
+        F.greatest(*[F.col(c).isNull() for c in (*file_cols, order_col)])
+    ).withColumn("record_identifier", F.col(id_col))
+    return with_ids.unionByName(without_ids.select(*with_ids.columns)).unionByName(keyless)
 
 
 # --- record rules --------------------------------------------------------------------
