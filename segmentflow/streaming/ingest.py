@@ -6,6 +6,11 @@ earlier batches committed, applies the accepted files' rows to the current targe
 and writes ledger, schema and target into folders named by the batch id.  A replayed
 batch overwrites its own folders and reads only earlier batches, so every file is
 applied exactly once; a file already in the ledger (same path and time) is skipped.
+
+The target is split into key buckets.  A batch rewrites only the buckets its keys fall
+in, under its own batch folder, and a small manifest records which batch holds the
+current version of each bucket; readers join the manifest to the partitioned folders,
+so untouched buckets are neither copied nor scanned.
 """
 
 from __future__ import annotations
@@ -25,13 +30,15 @@ from segmentflow.operators.load import (
     landing_rows,
 )
 from segmentflow.sources.files import number_lines, read_csv_by_header, read_headers
-from segmentflow.streaming.common import read_batches, watch_files, write_batch
+from segmentflow.streaming.common import batch_folder, read_batches, watch_files, write_batch
 
 LEDGER_SCHEMA = (
     "path string, modified timestamp, load_order int, rows bigint, bad_key_rows bigint, status string, "
     "reason string, batch_id bigint"
 )
 SCHEMA_SCHEMA = "position int, name string, type string, added_by string, batch_id bigint"
+MANIFEST_SCHEMA = "bucket int, version bigint, batch_id bigint"
+DEFAULT_BUCKETS = 64
 TARGET_SCHEMA_COLUMNS = ["source_path", "line_no", KEY, *[c for c in TEXT_COLUMNS if c != KEY]]
 TARGET_SCHEMA = ", ".join(
     ["source_path string", "line_no int"] + [f"{c} string" for c in TARGET_SCHEMA_COLUMNS[2:]] + ["batch_id bigint"]
@@ -46,17 +53,43 @@ def _state_before(spark: SparkSession, root: str, batch_id: int):
     if last_schema is not None:
         for r in schema.filter(F.col("batch_id") == last_schema).orderBy("position").collect():
             target[r["name"]] = TargetColumn(r["position"], r["name"], r["type"], r["added_by"])
-    targets = read_batches(spark, f"{root}/target", TARGET_SCHEMA).filter(F.col("batch_id") < batch_id)
-    last_target = targets.select("batch_id").distinct().agg(F.max("batch_id")).first()[0]
     next_order = (ledger.agg(F.max("load_order")).first()[0] or 0) + 1
-    return ledger, target, targets, last_target, next_order
+    return ledger, target, _manifest(spark, root, batch_id), next_order
+
+
+def _manifest(spark: SparkSession, root: str, before: int | None = None) -> DataFrame:
+    """(bucket, version): the batch holding each bucket's current rows, as committed by
+    the newest batch before ``before`` (or the newest of all)."""
+    manifests = read_batches(spark, f"{root}/manifest", MANIFEST_SCHEMA)
+    if before is not None:
+        manifests = manifests.filter(F.col("batch_id") < before)
+    newest = manifests.agg(F.max("batch_id")).first()[0]
+    return manifests.filter(F.col("batch_id") == newest).select("bucket", "version")
+
+
+def _bucketed_rows(spark: SparkSession, root: str, manifest: DataFrame) -> DataFrame:
+    """Rows of the buckets listed in ``manifest`` at their recorded versions; the join on
+    partition columns prunes every other folder."""
+    rows = read_batches(spark, f"{root}/target", TARGET_SCHEMA + ", bucket int")
+    versions = F.broadcast(manifest.withColumnRenamed("version", "batch_id"))
+    return rows.join(versions, ["bucket", "batch_id"], "left_semi")
+
+
+def key_bucket(key: str, buckets: int):
+    return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
 
 
 def apply_arrivals(
-    spark: SparkSession, arrivals: DataFrame, records: DataFrame, root: str, batch_id: int, key: str = KEY
+    spark: SparkSession,
+    arrivals: DataFrame,
+    records: DataFrame,
+    root: str,
+    batch_id: int,
+    key: str = KEY,
+    buckets: int = DEFAULT_BUCKETS,
 ) -> None:
     """Apply one batch of file arrivals to the table kept under ``root``."""
-    ledger, target, targets, last_target, next_order = _state_before(spark, root, batch_id)
+    ledger, target, manifest, next_order = _state_before(spark, root, batch_id)
     seen = ledger.select("path", "modified")
     new = arrivals.select("path", "modified", "header").dropDuplicates(["path", "modified"]).join(
         seen, ["path", "modified"], "left_anti"
@@ -73,24 +106,32 @@ def apply_arrivals(
     schema_rows = [(c.position, c.name, c.type, c.added_by, batch_id) for c in target.values()]
     write_batch(spark.createDataFrame(schema_rows, SCHEMA_SCHEMA).drop("batch_id"), f"{root}/schema", batch_id)
     if not any(d.status == "processed" for d in decisions):
+        write_batch(manifest, f"{root}/manifest", batch_id)
         return
-    incoming = apply_loads(spark, records, decisions, key)
-    columns = TARGET_SCHEMA_COLUMNS
-    if last_target is None:
-        table = incoming
-    else:
-        current = targets.filter(F.col("batch_id") == last_target).drop("batch_id")
-        replaced = incoming.select(key).distinct()
-        table = current.join(replaced, key, "left_anti").select(*columns).unionByName(incoming.select(*columns))
-    write_batch(table.select(*columns), f"{root}/target", batch_id)
+    incoming = apply_loads(spark, records, decisions, key).select(*TARGET_SCHEMA_COLUMNS)
+    incoming = incoming.withColumn("bucket", key_bucket(key, buckets))
+    touched = [r["bucket"] for r in incoming.select("bucket").distinct().collect()]
+    current = _bucketed_rows(spark, root, manifest.filter(F.col("bucket").isin(touched))).drop("batch_id")
+    replaced = incoming.select(key).distinct()
+    table = current.join(replaced, key, "left_anti").select(*TARGET_SCHEMA_COLUMNS, "bucket").unionByName(incoming)
+    table.write.mode("overwrite").partitionBy("bucket").parquet(batch_folder(f"{root}/target", batch_id))
+    kept = manifest.filter(~F.col("bucket").isin(touched))
+    fresh = spark.createDataFrame([(b, batch_id) for b in touched], "bucket int, version bigint")
+    write_batch(kept.unionByName(fresh), f"{root}/manifest", batch_id)
 
 
 def start_ingest_stream(
-    arrivals: DataFrame, records: DataFrame, root: str, checkpoint: str, key: str = KEY, available_now: bool = True
+    arrivals: DataFrame,
+    records: DataFrame,
+    root: str,
+    checkpoint: str,
+    key: str = KEY,
+    buckets: int = DEFAULT_BUCKETS,
+    available_now: bool = True,
 ) -> StreamingQuery:
     """Load each arriving landing file into the keyed table under ``root``."""
     writer = arrivals.writeStream.foreachBatch(
-        lambda batch, batch_id: apply_arrivals(batch.sparkSession, batch, records, root, batch_id, key)
+        lambda batch, batch_id: apply_arrivals(batch.sparkSession, batch, records, root, batch_id, key, buckets)
     ).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
@@ -136,9 +177,7 @@ def start_csv_ingest(
 
 def current_target(spark: SparkSession, root: str) -> DataFrame:
     """The newest committed version of the loaded table."""
-    targets = read_batches(spark, f"{root}/target", TARGET_SCHEMA)
-    newest = targets.select("batch_id").distinct().agg(F.max("batch_id")).first()[0]
-    return targets.filter(F.col("batch_id") == newest).drop("batch_id")
+    return _bucketed_rows(spark, root, _manifest(spark, root)).select(*TARGET_SCHEMA_COLUMNS)
 
 
 def current_ledger(spark: SparkSession, root: str) -> DataFrame:
