@@ -325,7 +325,7 @@ def register_temp_data(temp_data: DataFrame, view: str = "temp_data") -> None:
 def _json_of_row(df: DataFrame) -> Column:
     return F.to_json(
         F.struct(*[df[f"`{c}`"] for c in df.columns]),
-        {"ignoreNullFields": "false", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"},
+        {"ignoreNullFields": "false", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"},
     )
 
 
