@@ -94,23 +94,19 @@ def fit_feature_stats(
     categorical: Sequence[str] = CATEGORICAL_FEATURES,
     as_of: str = DEFAULT_AS_OF,
 ) -> FeatureStats:
-    """Fit every statistic in one aggregate pass.
-
-    Numbers: mean of the non-missing (not null, not NaN) values, and the population
-    deviation after imputation -- imputed values sit on the mean, so that deviation is
-    ``sqrt(var_pop * n_present / n_rows)``.  Text: most frequent non-null value with ties
-    to the smallest (``mode`` keeps one counter per distinct value), and the sorted
-    distinct non-null levels, to which a null level is appended.
+    """Fit every statistic with two small aggregates.
+
+    Numbers (one global row): mean of the non-missing (not null, not NaN) values, and
+    the population deviation after imputation -- imputed values sit on the mean, so
+    that deviation is ``sqrt(var_pop * n_present / n_rows)``.  Text: one grouped count
+    per (column, value), partially aggregated, whose rows -- the vocabulary, which the
+    encoder needs anyway -- give the sorted levels (a null level is appended) and the
+    most frequent value, ties to the smallest.
     """
     aggs = [F.count(F.lit(1)).alias("_rows")]
     for c in numeric:
         v = usable_double(F.col(c).cast("double"))
         aggs += [F.avg(v).alias(f"{c}__mean"), F.var_pop(v).alias(f"{c}__var"), F.count(v).alias(f"{c}__n")]
-    for c in categorical:
-        aggs += [
-            F.mode(F.col(c), deterministic=True).alias(f"{c}__mode"),
-            F.array_sort(F.collect_set(F.col(c))).alias(f"{c}__levels"),
-        ]
     row = df.agg(*aggs).first()
     stats = FeatureStats(as_of=as_of)
     total = row["_rows"] or 0
@@ -118,9 +114,19 @@ def fit_feature_stats(
         mean, var, n = row[f"{c}__mean"], row[f"{c}__var"], row[f"{c}__n"]
         stats.means[c] = mean
         stats.stds[c] = math.sqrt(var * n / total) if (var is not None and total) else None
-    for c in categorical:
-        stats.modes[c] = row[f"{c}__mode"]
-        stats.levels[c] = list(row[f"{c}__levels"] or []) + [None]
+    if categorical:
+        cells = F.array(*[F.struct(F.lit(c).alias("field"), F.col(c).cast("string").alias("level")) for c in categorical])
+        counts = (
+            df.select(F.inline(cells))
+            .filter(F.col("level").isNotNull())
+            .groupBy("field", "level")
+            .agg(F.count(F.lit(1)).alias("n"))
+            .collect()
+        )
+        for c in categorical:
+            seen = sorted((r["level"], r["n"]) for r in counts if r["field"] == c)
+            stats.levels[c] = [level for level, _ in seen] + [None]
+            stats.modes[c] = min(seen, key=lambda p: (-p[1], p[0]))[0] if seen else None
     return stats
 
 
