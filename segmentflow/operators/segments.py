@@ -14,6 +14,7 @@ from dataclasses import dataclass
 
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -98,22 +99,29 @@ def fit_kmeans(
     labels stop changing, so each centroid is the mean of its rows and no row is nearer
     to another centroid.  ``vectors[features]`` is an array of doubles.
     """
-    data = vectors.select(array_to_vector(F.col(features)).alias("_vec"), F.col(features))
-    estimator = KMeans(k=k, seed=seed, maxIter=max_iter, tol=0.0, featuresCol="_vec", predictionCol="_pred")
-    mllib_model = estimator.fit(data)
-    centroids = _renumber([list(c) for c in mllib_model.clusterCenters()])
-    width = len(centroids[0]) if centroids else 0
-    sizes: list[int] = []
-    steps = 0
-    for steps in range(1, polish_steps + 1):
-        labelled = assign(vectors, centroids, features, keep=(features,))
-        means = centroid_means(labelled, features, width)
-        new = [means[i][1] if i in means else centroids[i] for i in range(len(centroids))]
-        sizes = [means[i][0] if i in means else 0 for i in range(len(centroids))]
-        if all(abs(a - b) <= 1e-12 for c0, c1 in zip(centroids, new) for a, b in zip(c0, c1)):
+    # The fit passes over the vectors many times: keep them in memory, spilling to disk,
+    # for the length of the fit, as MLlib would do itself for uncached input.
+    data = vectors.select(array_to_vector(F.col(features)).alias("_vec"), F.col(features)).persist(
+        StorageLevel.MEMORY_AND_DISK
+    )
+    try:
+        estimator = KMeans(k=k, seed=seed, maxIter=max_iter, tol=0.0, featuresCol="_vec", predictionCol="_pred")
+        mllib_model = estimator.fit(data)
+        centroids = _renumber([list(c) for c in mllib_model.clusterCenters()])
+        width = len(centroids[0]) if centroids else 0
+        sizes: list[int] = []
+        steps = 0
+        for steps in range(1, polish_steps + 1):
+            labelled = assign(data, centroids, features, keep=(features,))
+            means = centroid_means(labelled, features, width)
+            new = [means[i][1] if i in means else centroids[i] for i in range(len(centroids))]
+            sizes = [means[i][0] if i in means else 0 for i in range(len(centroids))]
+            if all(abs(a - b) <= 1e-12 for c0, c1 in zip(centroids, new) for a, b in zip(c0, c1)):
+                centroids = new
+                break
             centroids = new
-            break
-        centroids = new
+    finally:
+        data.unpersist()
     order = sorted(range(len(centroids)), key=lambda i: centroids[i])
     return SegmentModel([centroids[i] for i in order], [sizes[i] for i in order], steps), mllib_model
 
