@@ -154,6 +154,26 @@ def alarm_data_gaps(points: DataFrame, specs: DataFrame, start: str, end: str) -
     )
 
 
+def alarm_summary(evaluated: DataFrame, transitions: DataFrame) -> DataFrame:
+    """Per alarm: periods evaluated, periods in alarm, their share, transitions into alarm,
+    and the state and time of its latest evaluated period."""
+    periods = evaluated.groupBy("alarm_name").agg(
+        F.count(F.lit(1)).alias("periods"),
+        F.count_if(F.col("state") == "ALARM").alias("alarm_periods"),
+        F.max(F.struct("window_start", "state")).alias("_last"),
+    )
+    raised = transitions.groupBy("alarm_name").agg(F.count_if(F.col("to_state") == "ALARM").alias("alarms_raised"))
+    return periods.join(raised, "alarm_name", "left").select(
+        "alarm_name",
+        "periods",
+        "alarm_periods",
+        (F.col("alarm_periods") / F.col("periods")).alias("alarm_share"),
+        F.coalesce("alarms_raised", F.lit(0)).cast("bigint").alias("alarms_raised"),
+        F.col("_last.state").alias("current_state"),
+        F.col("_last.window_start").alias("last_period"),
+    )
+
+
 # --- job events ------------------------------------------------------------------------
 
 

@@ -54,6 +54,13 @@ def alarm_transitions(spark: SparkSession, root: str, out: str | None = None) ->
     return transitions
 
 
+def alarm_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Per alarm: how often it was evaluated and in alarm, how often it was raised, and
+    its current state -- the dashboard line for each alarm."""
+    evaluated = mn.evaluate_alarms(_points(spark, root), _specs(spark, root))
+    return mn.alarm_summary(evaluated, mn.alarm_transitions(evaluated))
+
+
 def alarm_data_gaps(spark: SparkSession, root: str) -> DataFrame:
     """Periods of March 2026 in which each alarm's series had no usable data."""
     return mn.alarm_data_gaps(_points(spark, root), _specs(spark, root), GAP_START, GAP_END)
@@ -226,6 +233,18 @@ r AS (SELECT *, CAST(row_number() OVER (PARTITION BY job_name ORDER BY events DE
 SELECT job_name, rank, message, events FROM r WHERE rank <= 5
 """
 
+ALARM_SUMMARY_SQL = f"""
+WITH e AS ({ALARM_EVALUATIONS_SQL}),
+t AS ({ALARM_STATE_CHANGES_SQL})
+SELECT e.alarm_name, COUNT(*) AS periods, COUNT(*) FILTER (WHERE e.state = 'ALARM') AS alarm_periods,
+       COUNT(*) FILTER (WHERE e.state = 'ALARM') / COUNT(*) AS alarm_share,
+       COALESCE(any_value(r.raised), 0) AS alarms_raised,
+       arg_max(e.state, e.window_start) AS current_state, MAX(e.window_start) AS last_period
+FROM e LEFT JOIN (SELECT alarm_name, COUNT(*) FILTER (WHERE to_state = 'ALARM') AS raised FROM t GROUP BY 1) r
+  USING (alarm_name)
+GROUP BY e.alarm_name
+"""
+
 LATE_ARRIVALS_SQL = """
 WITH a AS (
   SELECT 'job_events' AS source_table, time AS t, received_at FROM job_events

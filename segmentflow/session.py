@@ -55,13 +55,12 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``; jobs keep their outputs under it."""
-    folder = spark.sparkContext.getCheckpointDir() or spark.sparkContext.getConf().get(
-        "spark.checkpoint.dir", None
-    )
-    if not folder:
-        raise RuntimeError("spark.checkpoint.dir is not set; jobs need a shared folder to write to")
-    return folder.rstrip("/")
+    """The shared folder named by ``spark.checkpoint.dir``; jobs keep their outputs under it.
+
+    A session with no setting at all (a local run) gets a local folder, as in
+    :func:`ensure_checkpoint_dir`; a configured cluster folder is always used as is.
+    """
+    return ensure_checkpoint_dir(spark).rstrip("/")
 
 
 def new_run_dir(spark: SparkSession, job: str) -> str:

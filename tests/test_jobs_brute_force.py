@@ -18,9 +18,9 @@ PRICE_RE = re.compile(r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$")
 EMAIL_SQL_RE = re.compile(r"^[A-Za-z0-9._%+-]+@[A-Za-z0-9.-]+[.][A-Za-z]{2,}$")
 
 
-@pytest.fixture(scope="module")
-def root(data_dir):
-    return os.path.join(data_dir, "sf0.01")
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def root(data_dir, request):
+    return os.path.join(data_dir, request.param)
 
 
 @pytest.fixture(scope="module")

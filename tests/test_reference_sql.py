@@ -44,6 +44,7 @@ CASES = [
     (monitoring.evaluate_alarms, monitoring.ALARM_EVALUATIONS_SQL),
     (monitoring.alarm_transitions, monitoring.ALARM_STATE_CHANGES_SQL),
     (monitoring.alarm_data_gaps, monitoring.ALARM_DATA_GAPS_SQL),
+    (monitoring.alarm_summary, monitoring.ALARM_SUMMARY_SQL),
     (monitoring.job_event_routing, monitoring.LOAD_JOB_ROUTES_SQL),
     (monitoring.job_failure_alerts, monitoring.LOAD_JOB_ALERTS_SQL),
     (monitoring.job_state_hourly, monitoring.HOURLY_JOB_STATES_SQL),
