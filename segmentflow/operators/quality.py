@@ -438,18 +438,23 @@ def quarantine_folder(error_type: str, run_id: str) -> str:
 def quarantine(
     violations: Mapping[str, tuple[str, DataFrame]], root: str, run_id: str
 ) -> list[tuple[str, str, int]]:
-    """Append each rule's violating rows as headed CSV under ``<error type>/<run_id>/``.
+    """Write each rule's violating rows as headed CSV under ``<error type>/<run_id>/``.
 
     ``violations`` maps rule name to (error type, rows).  Rows are counted while they are
     written (an observation), so each rule's rows are computed once.  Returns
     (rule name, folder, rows written); rules with no rows write nothing.
     """
     written = []
+    started: set[str] = set()
     for name, (error_type, rows) in violations.items():
         folder = quarantine_folder(error_type, run_id)
         obs = Observation(f"quarantine_{len(written)}_{run_id}")
         observed = rows.observe(obs, F.count(F.lit(1)).alias("rows"))
-        observed.write.mode("append").option("header", True).option("escape", '"').csv(f"{root.rstrip('/')}/{folder}")
+        # The first rule of a folder replaces it, so rerunning a run id does not
+        # duplicate rows; later rules sharing the error type add to it.
+        mode = "append" if folder in started else "overwrite"
+        started.add(folder)
+        observed.write.mode(mode).option("header", True).option("escape", '"').csv(f"{root.rstrip('/')}/{folder}")
         n = int(obs.get["rows"])
         written.append((name, folder, n))
     return written

@@ -159,3 +159,12 @@ def test_quarantine_writes_headed_csv(spark, tmp_path):
     back = spark.read.option("header", True).csv(str(tmp_path / "null_user_id" / "20260401000000"))
     assert back.columns == df.columns and back.count() == 1
     pd.testing.assert_index_equal(pd.Index(back.columns), pd.Index(df.columns))
+
+
+def test_rerunning_a_quarantine_run_does_not_duplicate(spark, tmp_path):
+    df = landing(spark, [("f", 1, None, None, None, "1", "Books", "1"), ("f", 2, None, None, None, "2", "Books", "1")])
+    bad = df.filter(F.col("user_id").isNull())
+    for _ in range(2):
+        q.quarantine({"a": ("NULL_USER_ID", bad), "b": ("NULL_USER_ID", bad.limit(1))}, str(tmp_path), "r1")
+    back = spark.read.option("header", True).csv(str(tmp_path / "null_user_id" / "r1"))
+    assert back.count() == 3
