@@ -3,7 +3,7 @@
 The expensive part, reading every value, is one grouped aggregate: the *file profile*,
 with one row per (file, column) counting the values that fail each warehouse type.
 Whether a file is accepted depends on the columns and types that earlier accepted
-files fixed, so the files are folded in arrival order on the driver -- over the
+files fixed, so the files are folded in arrival order on the Spark driver -- over the
 profile, which has one row per file and column, never over data rows.  Applying the
 accepted files is then again a distributed job: per key, the rows of the last
 accepted file that holds the key.

@@ -14,6 +14,7 @@ T0 = dt.datetime(2026, 3, 1, 0, 0, 0)
 
 
 def test_transitions_into_alarm_and_back(spark):
+    # made-up error counts of one function, one point per five-minute period
     sums = [0.0, 2.0, 1.0, 0.0]
     points = spark.createDataFrame(
         [(T0 + dt.timedelta(minutes=5 * i, seconds=10), "functions", "Errors", "fn", "a", s, "Count", T0) for i, s in enumerate(sums)],
@@ -36,6 +37,7 @@ def test_retention_bounds_are_inclusive(spark):
 
 
 def test_sessions_split_only_on_gaps_over_thirty_minutes(spark):
+    # made-up job events at these minutes; the fifth is a failure
     minutes = [0, 30, 60, 91, 92, 200]
     events = spark.createDataFrame(
         [(f"e{i}", T0 + dt.timedelta(minutes=m), "etl.jobs", "Job State Change", ("csv-load", "r", "FAILED" if i == 4 else "RUNNING", None), T0)
@@ -56,6 +58,7 @@ def test_feed_order_does_not_matter(spark, data_dir):
 
 
 def test_unknown_keys_and_late_lower_seq(spark):
+    """A made-up feed: a delete wins over a later-arriving lower seq; unknown keys."""
     schema = "seq bigint, op string, commit_ts timestamp, account_id bigint, account_name string, email string, balance decimal(12,2), tier string"
     feed = spark.createDataFrame(
         [
