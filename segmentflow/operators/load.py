@@ -3,10 +3,11 @@
 The expensive part, reading every value, is one grouped aggregate: the *file profile*,
 with one row per (file, column) counting the values that fail each warehouse type.
 Whether a file is accepted depends on the columns and types that earlier accepted
-files fixed, so the files are folded in arrival order on the Spark driver -- over the
-profile, which has one row per file and column, never over data rows.  Applying the
-accepted files is then again a distributed job: per key, the rows of the last
-accepted file that holds the key.
+files fixed.  Since columns are only added, never retyped, the batch planner decides
+that column by column with a few distributed queries over the profile; only the target
+schema reaches the Spark driver.  Small micro-batches of a stream fold their few files
+in order on the driver instead (:func:`fold_files`).  Applying the accepted files is a
+distributed job: per key, the rows of the last accepted file that holds the key.
 """
 
 from __future__ import annotations
@@ -19,7 +20,9 @@ from pyspark.sql import functions as F
 
 from segmentflow.functions.text import blank
 from segmentflow.functions.time import utc_date
+from segmentflow.session import new_run_dir
 from segmentflow.functions.values import (
+    FAILURE_COUNTERS,
     FLOAT_PATTERN,
     INT_PATTERN,
     VARCHAR_256,
@@ -285,26 +288,30 @@ class TargetColumn:
     added_by: str
 
 
+LEDGER_SCHEMA = "path string, modified timestamp, rows bigint, bad_key_rows bigint, status string, reason string"
+
+
 @dataclass
 class LoadPlan:
-    """Which files load, in which order, and the target schema they leave behind."""
+    """The target schema the loads leave behind, and per file whether it loads.
+
+    ``columns`` is small (one entry per target column).  ``decisions`` (one row per file)
+    and ``file_columns`` (one row per file and header column, with its value profile) stay
+    distributed.
+    """
 
-    files: list[FileDecision] = field(default_factory=list)
     columns: list[TargetColumn] = field(default_factory=list)
-    profile: dict = field(default_factory=dict)
+    decisions: DataFrame | None = None
+    file_columns: DataFrame | None = None
 
     def column_types(self) -> dict[str, str]:
         return {c.name: c.type for c in self.columns}
 
     def ledger(self, spark: SparkSession) -> DataFrame:
-        rows = [
-            (f.path, f.modified, f.order, f.rows, f.bad_key_rows, f.status, f.reason)
-            for f in self.files
-        ]
-        return spark.createDataFrame(
-            rows,
-            "path string, modified timestamp, load_order int, rows bigint, bad_key_rows bigint, status string, reason string",
-        )
+        return self.decisions
+
+    def accepted(self) -> DataFrame:
+        return self.decisions.filter(F.col("status") == "processed").select("path", "modified")
 
     def schema(self, spark: SparkSession) -> DataFrame:
         rows = [(c.position, c.name, c.type, c.added_by) for c in self.columns]
@@ -312,20 +319,28 @@ class LoadPlan:
 
     def cast_failures(self, spark: SparkSession) -> DataFrame:
         """Per file and header column present in the final target: values failing its type."""
-        types = self.column_types()
-        out = []
-        for f in self.files:
-            seen = set()
-            for column in f.header:
-                lc = column.lower()
-                if lc in seen or lc not in types:
-                    continue
-                seen.add(lc)
-                stats = self.profile.get((f.path, f.modified, lc), {})
-                n = failures_for(stats, types[lc])
-                if n > 0:
-                    out.append((f.path, column, n))
-        return spark.createDataFrame(out, "path string, column string, failures bigint")
+        types = spark.createDataFrame([(c.name, c.type) for c in self.columns], "lc string, _t string")
+        joined = self.file_columns.join(F.broadcast(types), "lc")
+        return joined.select("path", "column", failure_count(F.col("_t")).alias("failures")).filter(
+            F.col("failures") > 0
+        )
+
+
+def _counter(name: str) -> Column:
+    return F.coalesce(F.col(name), F.lit(0))
+
+
+def failure_count(type_col: Column) -> Column:
+    """How many profiled values of a (file, column) do not fit the type in ``type_col``."""
+    expr = None
+    for type_name, counter in FAILURE_COUNTERS.items():
+        cond = type_col == type_name
+        expr = F.when(cond, _counter(counter)) if expr is None else expr.when(cond, _counter(counter))
+    return expr.otherwise(F.lit(0)).cast("bigint")
+
+
+def _order_key(modified: Column, path: Column) -> Column:
+    return F.struct(F.unix_micros(modified).alias("m"), path.alias("p"))
 
 
 def fold_files(
@@ -375,19 +390,120 @@ def collect_profile(rows: DataFrame) -> dict:
     }
 
 
+def file_columns(files: DataFrame, profile: DataFrame, key: str = KEY) -> DataFrame:
+    """One row per (file, header column): the column as written, its lower-case name and
+    header position, its value profile and inferred type, and the file's row and bad-key
+    counts.  Header-only files keep their columns (with no values)."""
+    cols = files.select("path", "modified", F.posexplode("header").alias("pos", "column"))
+    first = cols.groupBy("path", "modified", F.lower("column").alias("lc")).agg(
+        F.min(F.struct("pos", "column")).alias("_h")
+    )
+    stats = profile.select(
+        F.col("source_path").alias("path"),
+        F.col("file_modified").alias("modified"),
+        F.col("col_name").alias("lc"),
+        *[c for c in profile.columns if c not in ("source_path", "file_modified", "col_name")],
+    )
+    per_file = profile.groupBy(F.col("source_path").alias("path"), F.col("file_modified").alias("modified")).agg(
+        F.max("n_rows").alias("rows"),
+        F.max(F.when(F.col("col_name") == key.lower(), F.col("n_blank"))).alias("bad_key_rows"),
+    )
+    return (
+        first.join(stats, ["path", "modified", "lc"], "left")
+        .join(per_file, ["path", "modified"], "left")
+        .select(
+            "path",
+            "modified",
+            "lc",
+            F.col("_h.pos").alias("pos"),
+            F.col("_h.column").alias("column"),
+            *[F.col(c) for c in stats.columns if c not in ("path", "modified", "lc")],
+            type_from_counters().alias("inferred"),
+            F.coalesce("rows", F.lit(0)).alias("rows"),
+            F.coalesce("bad_key_rows", F.col("rows"), F.lit(0)).alias("bad_key_rows"),
+        )
+    )
+
+
 def plan_loads(files: DataFrame, records: DataFrame, key: str = KEY, prefix: str = CSV_PREFIX) -> LoadPlan:
-    """Fold the CSV files in (modified, path) order into a load plan.
+    """Decide, as if files were loaded one by one in (modified, path) order, which files
+    load and which columns and types the target ends with.
 
     A file is rejected when a row's key is null or blank, or when a present value of a
-    column the target already has fails that column's type.  An accepted file adds its
-    new columns, typed from its own values, at the end in header order.  Only the file
-    list and the per-file, per-column profile are collected.
+    column the target already has fails that column's type; an accepted file adds its new
+    columns, typed from its own values.  Because columns are only ever added, never
+    retyped, the fold is decided column by column rather than file by file: each round is
+    one distributed query for the earliest acceptable file that brings a new column, so
+    rounds are bounded by the number of columns.  A last query then decides every file
+    against the columns introduced before it.  Only the target schema reaches the Spark
+    driver; the per-file profile stays distributed, written once to the shared folder
+    because every round reads it.
     """
+    spark = files.sparkSession
     csv = csv_files(files, prefix)
-    profile = collect_profile(file_rows(csv, records))
-    listing = csv.select("path", "modified", "header").orderBy("modified", "path").collect()
-    decisions, target = fold_files(listing, profile, key=key)
-    return LoadPlan(files=decisions, columns=list(target.values()), profile=profile)
+    profile_path = f"{new_run_dir(spark, 'load_plan')}/file_columns"
+    file_columns(csv, file_profile(file_rows(csv, records)), key).write.parquet(profile_path)
+    fc = spark.read.parquet(profile_path)
+    order = _order_key(F.col("modified"), F.col("path"))
+
+    columns: list[TargetColumn] = []
+    introduced: list[tuple[str, str, int, str]] = []
+    last = None
+    while True:
+        known = spark.createDataFrame([(c.name, c.type) for c in columns], "lc string, _t string")
+        per_file = (
+            fc.join(F.broadcast(known), "lc", "left")
+            .groupBy("path", "modified")
+            .agg(
+                F.bool_and(F.col("_t").isNull() | (failure_count(F.col("_t")) == 0)).alias("_fits"),
+                F.bool_or(F.col("_t").isNull()).alias("_new"),
+                F.max("bad_key_rows").alias("_bad"),
+            )
+            .filter(F.col("_fits") & F.col("_new") & (F.col("_bad") == 0))
+        )
+        if last is not None:
+            per_file = per_file.filter(order > F.struct(F.lit(last[0]).alias("m"), F.lit(last[1]).alias("p")))
+        first = per_file.agg(F.min(order).alias("k")).first()["k"]
+        if first is None:
+            break
+        fresh = (
+            fc.filter((F.unix_micros("modified") == first["m"]) & (F.col("path") == first["p"]))
+            .join(known, "lc", "left_anti")
+            .orderBy("pos")
+            .collect()
+        )
+        for r in fresh:
+            columns.append(TargetColumn(len(columns) + 1, r["lc"], r["inferred"], r["path"]))
+            introduced.append((r["lc"], r["inferred"], first["m"], first["p"]))
+        last = (first["m"], first["p"])
+
+    intro = spark.createDataFrame(introduced, "lc string, _t string, _m bigint, _p string")
+    checked = fc.join(F.broadcast(intro), "lc", "left").withColumn(
+        "_checked", F.col("_t").isNotNull() & (F.struct(F.col("_m").alias("m"), F.col("_p").alias("p")) < order)
+    )
+    failing = F.col("_checked") & (failure_count(F.col("_t")) > 0)
+    verdicts = checked.groupBy("path", "modified").agg(
+        F.max("rows").alias("rows"),
+        F.max("bad_key_rows").alias("bad_key_rows"),
+        F.min(F.when(failing, F.struct("pos", "lc", "_t"))).alias("_fail"),
+    )
+    decisions = csv.select("path", "modified").join(verdicts, ["path", "modified"], "left").select(
+        "path",
+        "modified",
+        F.coalesce("rows", F.lit(0)).cast("bigint").alias("rows"),
+        F.coalesce("bad_key_rows", F.lit(0)).cast("bigint").alias("bad_key_rows"),
+        F.when(F.coalesce("bad_key_rows", F.lit(0)) > 0, "error")
+        .when(F.col("_fail").isNotNull(), "error")
+        .otherwise("processed")
+        .alias("status"),
+        F.when(F.coalesce("bad_key_rows", F.lit(0)) > 0, F.lit("null or blank key"))
+        .when(
+            F.col("_fail").isNotNull(),
+            F.format_string("values of %s do not fit %s", F.col("_fail.lc"), F.col("_fail._t")),
+        )
+        .alias("reason"),
+    )
+    return LoadPlan(columns=columns, decisions=decisions, file_columns=fc)
 
 
 def _quote(name: str) -> str:
@@ -433,19 +549,22 @@ def apply_loads(
 
     A file replaces every earlier row of each (trimmed) key it holds and adds all its
     rows, repeats included.  So a row survives exactly when its file is the last accepted
-    file holding its key: a grouped max per key (partially aggregated, so a hot key is
-    combined before the shuffle) and a semi-join back.
+    file, in (modified, path) order, holding its key: a grouped max per key (partially
+    aggregated, so a hot key is combined before the shuffle) joined back.
     """
-    decisions = plan.files if isinstance(plan, LoadPlan) else plan
-    accepted = spark.createDataFrame(
-        [(f.path, f.modified, f.order) for f in decisions if f.status == "processed"],
-        "source_path string, file_modified timestamp, load_order int",
-    )
-    rows = records.join(accepted, ["source_path", "file_modified"], "inner").withColumn(
+    if isinstance(plan, LoadPlan):
+        accepted = plan.accepted()
+    else:
+        accepted = spark.createDataFrame(
+            [(f.path, f.modified) for f in plan if f.status == "processed"], "path string, modified timestamp"
+        )
+    accepted = accepted.select(F.col("path").alias("source_path"), F.col("modified").alias("file_modified"))
+    rows = records.join(accepted, ["source_path", "file_modified"], "left_semi").withColumn(
         "_key", F.trim(F.col(key))
     )
-    last = rows.groupBy("_key").agg(F.max("load_order").alias("load_order"))
-    kept = rows.join(last, ["_key", "load_order"], "left_semi")
+    order = _order_key(F.col("file_modified"), F.col("source_path"))
+    last = rows.groupBy("_key").agg(F.max(order).alias("_last"))
+    kept = rows.join(last, "_key").filter(order == F.col("_last"))
     other = [c for c in columns if c != key]
     return kept.select("source_path", "line_no", F.col("_key").alias(key), *other)
 
