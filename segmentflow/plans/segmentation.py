@@ -97,8 +97,12 @@ def segment_profile(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def _fit(spark: SparkSession, root: str, out: str):
-    base, stats = _prepared(spark, root)
+def _fit(spark: SparkSession, root: str, out: str, extract: DataFrame | None = None):
+    if extract is None:
+        base, stats = _prepared(spark, root)
+    else:
+        base = fe.with_recency(extract, AS_OF)
+        stats = fe.fit_feature_stats(base, as_of=AS_OF)
     vectors = fe.feature_vector(base, stats)
     write_parquet(vectors, f"{out}/features")
     vectors = spark.read.parquet(f"{out}/features")
@@ -130,12 +134,12 @@ def persist_model(spark: SparkSession, root: str, out: str | None = None) -> Dat
 
 
 def segment_users_daily(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """The daily job: write the feature extract, train five segments, save and reload the
-    model, score every base row and write the predictions as JSON lines.  A failed stage
-    raises and stops the job."""
+    """The daily job: write the feature extract, train five segments on it, save and reload
+    the model, score every base row and write the predictions as JSON lines.  Each stage
+    reads what the previous one wrote; a failed stage raises and stops the job."""
     out = out or new_run_dir(spark, "segment_users_daily")
-    ml_data_prep(spark, root, f"{out}/prep")
-    vectors, _ = _fit(spark, root, out)
+    extract = ml_data_prep(spark, root, f"{out}/prep")
+    vectors, _ = _fit(spark, root, out, extract)
     model, _ = sg.load_model(spark, f"{out}/model")
     scored = sg.assign(vectors, model.centroids, keep=("user_id",))
     write_parquet(scored, f"{out}/scores")
