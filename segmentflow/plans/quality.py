@@ -139,13 +139,17 @@ def run_quality_check(
             outcomes.append(q.RuleOutcome(name, kind, error_type, None, "error", error))
             continue
         try:
+            # isEmpty stops at the first violating row, so a clean rule writes no folder
+            # and a violated one is read once more only as far as its first row.
+            if rows.isEmpty():
+                outcomes.append(q.RuleOutcome(name, kind, error_type, 0, "ok"))
+                continue
             result = q.quarantine({name: (error_type, q.csv_ready(rows))}, f"{out}/quarantine", run_id)
         except Exception as err:  # the rule failed while running; the others still run
             outcomes.append(q.RuleOutcome(name, kind, error_type, None, "error", str(err)))
             continue
         n = result[0][2]
-        if n:
-            written.extend(result)
+        written.extend(result)
         outcomes.append(q.RuleOutcome(name, kind, error_type, n, "violated" if n else "ok"))
     return outcomes, written
 

@@ -168,3 +168,24 @@ def test_rerunning_a_quarantine_run_does_not_duplicate(spark, tmp_path):
         q.quarantine({"a": ("NULL_USER_ID", bad), "b": ("NULL_USER_ID", bad.limit(1))}, str(tmp_path), "r1")
     back = spark.read.option("header", True).csv(str(tmp_path / "null_user_id" / "r1"))
     assert back.count() == 3
+
+
+def test_clean_rules_write_no_quarantine_folder(spark, tmp_path):
+    import os
+
+    from segmentflow.plans.quality import run_quality_check
+
+    df = landing(spark, [("f", 1, None, "1", "a@example.com", "1", "Books", "2")])
+    rules = spark.createDataFrame(
+        [
+            ("nulls", "sql", "SELECT * FROM temp_data WHERE user_id IS NULL", "NULL_USER_ID", "d", True, 1),
+            ("check_price_positive", "record", None, "NON_POSITIVE_PRICE", "d", True, 2),
+            ("broken", "sql", "SELECT raise_error('boom') AS x FROM temp_data", "BOOM", "d", True, 3),
+        ],
+        "rule_name string, kind string, query string, error_type string, description string, enabled boolean, position int",
+    )
+    outcomes, written = run_quality_check(spark, df, rules, str(tmp_path))
+    assert [(o.rule_name, o.violations, o.status) for o in outcomes] == [
+        ("nulls", 0, "ok"), ("check_price_positive", 0, "ok"), ("broken", None, "error")
+    ]
+    assert written == [] and not os.path.exists(tmp_path / "quarantine" / "null_user_id")
