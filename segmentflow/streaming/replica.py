@@ -4,21 +4,24 @@ A streaming aggregate keeps, per key, the change with the highest ``seq`` in the
 state store, so delete markers and last sequence numbers survive between batches and a
 late, lower ``seq`` can never revive or override a row.  Each batch writes the keys it
 changed to its own folder (replays overwrite); the current table is the newest change
-per key over those folders, deletes removed.
+per key over those folders, deletes removed.  Every ``compact_every`` batches the
+change sets so far are merged into a snapshot, so a reader merges the newest snapshot
+with the few change sets written after it instead of the whole history.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from segmentflow.operators.replica import DELETE, KEY, VALUE_COLUMNS, latest_changes
-from segmentflow.streaming.common import write_batch
+from segmentflow.streaming.common import read_batches, write_batch
 
 CHANGE_SCHEMA = "account_id bigint, account_name string, email string, balance decimal(12,2), tier string, op string, seq bigint"
+CHANGE_SCHEMA_COLUMNS = [f.split(" ")[0] for f in CHANGE_SCHEMA.split(", ")]
 
 
 def start_apply_changes_stream(
@@ -28,17 +31,60 @@ def start_apply_changes_stream(
     key: str = KEY,
     columns: Sequence[str] = VALUE_COLUMNS,
     available_now: bool = True,
+    snapshots_root: str | None = None,
+    compact_every: int = 10,
 ) -> StreamingQuery:
     latest = latest_changes(changes, key, columns)
-    writer = (
-        latest.writeStream.outputMode("update")
-        .foreachBatch(lambda batch, batch_id: write_batch(batch, updates_root, batch_id))
-        .option("checkpointLocation", checkpoint)
-    )
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        write_batch(batch, updates_root, batch_id)
+        if snapshots_root and (batch_id + 1) % compact_every == 0:
+            compact(batch.sparkSession, updates_root, snapshots_root, batch_id, key, columns)
+
+    writer = latest.writeStream.outputMode("update").foreachBatch(handle).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
 
 
+def _changes_since_snapshot(
+    spark: SparkSession, updates_root: str, snapshots_root: str | None, upto: int | None = None
+) -> DataFrame:
+    """The newest snapshot (taken at or before ``upto``) with the change sets after it."""
+    updates = read_batches(spark, updates_root, CHANGE_SCHEMA + ", batch_id bigint")
+    if upto is not None:
+        updates = updates.filter(F.col("batch_id") <= upto)
+    if not snapshots_root:
+        return updates.drop("batch_id")
+    snapshots = read_batches(spark, snapshots_root, CHANGE_SCHEMA + ", batch_id bigint")
+    if upto is not None:
+        snapshots = snapshots.filter(F.col("batch_id") <= upto)
+    newest = snapshots.agg(F.max("batch_id")).first()[0]
+    if newest is None:
+        return updates.drop("batch_id")
+    base = snapshots.filter(F.col("batch_id") == newest).drop("batch_id")
+    return base.unionByName(updates.filter(F.col("batch_id") > newest).drop("batch_id"))
+
+
+def compact(
+    spark: SparkSession,
+    updates_root: str,
+    snapshots_root: str,
+    batch_id: int,
+    key: str = KEY,
+    columns: Sequence[str] = VALUE_COLUMNS,
+) -> None:
+    """Merge everything up to ``batch_id`` into one snapshot (delete markers kept)."""
+    merged = latest_changes(_changes_since_snapshot(spark, updates_root, snapshots_root, batch_id), key, columns)
+    write_batch(merged.select(*CHANGE_SCHEMA_COLUMNS), snapshots_root, batch_id)
+
+
+def current_replica(
+    spark: SparkSession, updates_root: str, snapshots_root: str | None = None, key: str = KEY, columns: Sequence[str] = VALUE_COLUMNS
+) -> DataFrame:
+    """The replica from the newest snapshot and the change sets written after it."""
+    return current_table(_changes_since_snapshot(spark, updates_root, snapshots_root), key, columns)
+
+
 def current_table(updates: DataFrame, key: str = KEY, columns: Sequence[str] = VALUE_COLUMNS) -> DataFrame:
     """The replica from the written per-batch updates: highest ``seq`` per key, no deletes."""
     last = latest_changes(updates, key, columns)

@@ -73,3 +73,29 @@ def test_unknown_keys_and_late_lower_seq(spark):
     got = {r["account_id"]: (r["account_name"], r["seq"]) for r in rp.apply_changes(feed).collect()}
     assert got == {2: ("new", 2)}
     assert rp.point_in_time(feed, utc_timestamp("2026-02-01T00:00:00")).count() == 0
+
+
+def test_compacted_change_stream_equals_batch(spark, tmp_path):
+    from segmentflow.streaming import replica as stream_replica
+    from segmentflow.streaming.common import stream_parquet
+
+    schema = "seq bigint, op string, commit_ts timestamp, account_id bigint, account_name string, email string, balance decimal(12,2), tier string"
+    # made-up change batches: inserts, an update, a delete, a late lower seq, a redelivery
+    batches = [
+        [(1, None, T0, 1, "a", None, None, "gold"), (2, None, T0, 2, "b", None, None, None)],
+        [(5, "U", T0, 1, "a2", None, None, "gold"), (4, "D", T0, 2, None, None, None, None)],
+        [(3, "U", T0, 2, "late", None, None, None), (5, "U", T0, 1, "a2", None, None, "gold")],
+        [(6, "I", T0, 3, "c", None, None, None)],
+    ]
+    src = str(tmp_path / "src")
+    all_rows = []
+    for rows in batches:
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(src)
+        all_rows += rows
+    stream = stream_parquet(spark, src, schema, max_files_per_trigger=1)
+    stream_replica.start_apply_changes_stream(
+        stream, str(tmp_path / "updates"), str(tmp_path / "chk"), snapshots_root=str(tmp_path / "snap"), compact_every=1
+    ).awaitTermination()
+    got = sorted(map(tuple, stream_replica.current_replica(spark, str(tmp_path / "updates"), str(tmp_path / "snap")).collect()))
+    want = sorted(map(tuple, rp.apply_changes(spark.createDataFrame(all_rows, schema)).collect()))
+    assert got == want and [r[0] for r in got] == [1, 3]
