@@ -75,3 +75,25 @@ def test_replicate_tables_by_glob(spark, tmp_path):
     counts = replicate_tables(spark, str(src), "sales", str(tmp_path / "target"), "[co]*")
     assert sorted(map(tuple, counts.collect())) == [("customers", 2), ("orders", 1)]
     assert spark.read.parquet(str(tmp_path / "target" / "sales" / "customers")).count() == 2
+
+
+def test_replica_folder_merges_evolved_schemas(spark, tmp_path):
+    from segmentflow.sources.replica import scan_replica
+
+    folder = tmp_path / "replica" / "crm" / "accounts"
+    spark.createDataFrame([(1, "a")], "id int, name string").write.parquet(str(folder))
+    spark.createDataFrame([(2, "b", "gold")], "id int, name string, tier string").write.mode("append").parquet(str(folder))
+    got = sorted(tuple(r) for r in scan_replica(spark, str(tmp_path / "replica"), "crm", "accounts").select("id", "name", "tier").collect())
+    assert got == [(1, "a", None), (2, "b", "gold")]
+
+
+def test_catalog_query_and_partitioned_extract(spark, tmp_path):
+    from segmentflow.sources.replica import scan_query
+
+    spark.createDataFrame([(1, "x"), (2, "y")], "n int, k string").createOrReplaceTempView("query_source")
+    result = scan_query(spark, "SELECT k, n * 10 AS m FROM query_source WHERE n > 1")
+    assert [tuple(r) for r in result.collect()] == [("y", 20)]
+    path = fs.write_parquet(spark.table("query_source"), str(tmp_path / "extract"), partition_by=["k"])
+    assert sorted(p.name for p in (tmp_path / "extract").iterdir() if p.name.startswith("k=")) == ["k=x", "k=y"]
+    pruned = spark.read.parquet(path).filter("k = 'y'")
+    assert "PartitionFilters: [isnotnull(k" in pruned._jdf.queryExecution().executedPlan().toString()
