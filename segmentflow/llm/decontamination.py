@@ -18,7 +18,7 @@ SPAN = 10
 GRAM = 5
 WINDOW = SPAN - GRAM + 1
 SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
-WORD_ANY_CASE = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+SEPARATORS_ANY_CASE = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 
 
 def words(text: Column) -> Column:
@@ -117,8 +117,9 @@ def find_benchmark_passages(documents: DataFrame, benchmark: DataFrame, spark: S
         .select("document", covered(F.col("spans")).alias("n_hit"), F.array_sort("items").alias("items"))
     )
     listed = F.coalesce("items", F.expr("array()").cast("array<string>"))
+    count = F.size(F.array_remove(F.split(F.coalesce("text", F.lit("")), SEPARATORS_ANY_CASE), ""))
     return (
-        documents.select(document, F.coalesce(F.regexp_count("text", F.lit(WORD_ANY_CASE)), F.lit(0)).cast("long").alias("n_words"))
+        documents.select(document, count.cast("long").alias("n_words"))
         .join(spans, "document", "left")
         .select(
             "document.doc_id",
