@@ -17,7 +17,7 @@ ALLOWED_CATEGORIES = ("Electronics", "Books", "Clothing", "Home & Kitchen")
 OTHER_CATEGORY = "Other"
 
 # A plain decimal number: optional sign, digits with at most one '.', optional exponent.
-DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 
 def col_of(c: str | Column) -> Column:

@@ -15,9 +15,9 @@ VARCHAR_256, VARCHAR_500, TEXT = "VARCHAR(256)", "VARCHAR(500)", "TEXT"
 TYPE_LADDER = (INTEGER, BIGINT, FLOAT, BOOLEAN, DATE)
 
 INT32_MIN, INT32_MAX = -(2**31), 2**31 - 1
-INT_PATTERN = r"^-?[0-9]+$"
-FLOAT_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
-DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+INT_PATTERN = r"^-?[0-9]+\z"
+FLOAT_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
+DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 # Per-value failure counters kept by the file profile, and the type each one rules out.
 FAILURE_COUNTERS = {

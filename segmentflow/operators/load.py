@@ -515,16 +515,17 @@ def schema_ddl(plan: LoadPlan, table: str, location: str, key: str = KEY) -> lis
     file's columns and a primary-key note on ``key`` (Parquet tables cannot enforce one),
     then one ALTER TABLE ... ADD COLUMNS per later file that brought new columns.  New
     columns get no default, so existing rows read them as null."""
+    text = lambda value: "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
     by_file: dict[str, list[TargetColumn]] = {}
     for c in plan.columns:
         by_file.setdefault(c.added_by, []).append(c)
     statements = []
     for i, (path, cols) in enumerate(by_file.items()):
-        spec = ", ".join(f"{_quote(c.name)} {spark_type(c.type).upper()} COMMENT '{c.type}'" for c in cols)
+        spec = ", ".join(f"{_quote(c.name)} {spark_type(c.type).upper()} COMMENT {text(c.type)}" for c in cols)
         if i == 0:
             statements.append(
-                f"CREATE TABLE {table} ({spec}) USING parquet LOCATION '{location}' "
-                f"TBLPROPERTIES ('primary_key' = '{key}', 'created_from' = '{path}')"
+                f"CREATE TABLE {table} ({spec}) USING parquet LOCATION {text(location)} "
+                f"TBLPROPERTIES ('primary_key' = {text(key)}, 'created_from' = {text(path)})"
             )
         else:
             statements.append(f"ALTER TABLE {table} ADD COLUMNS ({spec})")

@@ -21,17 +21,11 @@ FAILURE_STATES = ("FAILED", "TIMEOUT", "STOPPED")
 LOAD_JOBS = ("csv-load", "replica-load")
 JOB_SOURCE = "etl.jobs"
 STATE_CHANGE = "Job State Change"
-MAX_BROADCAST_ROWS = 10_000
 
 # Alert text for a failed load job; the job name, end state and error message are filled in.
 ALERT_TEMPLATE = "A data job has failed.\n\nJob Name: %s\nEnd State: %s\nError Message: %s\n"
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Hint a broadcast only after counting the table; larger tables join by shuffle."""
-    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
-
-
 # --- metrics ---------------------------------------------------------------------------
 
 
@@ -75,7 +69,6 @@ def spec_points(points: DataFrame, specs: DataFrame) -> DataFrame:
     The checked-size broadcast join runs first, inside the scan's tasks, so only points
     of alarmed series reach the shuffle that drops identical rows.
     """
-    specs = broadcast_if_small(specs)
     valid = points.filter(F.col("value").isNotNull() & ~F.isnan("value"))
     joined = valid.join(specs, list(SERIES), "inner").dropDuplicates([*points.columns, "alarm_name"])
     return joined.withColumn("window_start", window_start("ts", F.col("period_seconds")))
@@ -227,7 +220,7 @@ def failure_alerts(routed: DataFrame) -> DataFrame:
 
 def job_state_hourly(events: DataFrame, source: str = JOB_SOURCE) -> DataFrame:
     """Running, succeeded and failed state events per job and UTC hour."""
-    flat = flat_events(unique_events(events)).filter(F.col("source") == source)
+    flat = flat_events(unique_events(events.filter(F.col("source") == source)))
     return flat.groupBy("job_name", window_start("time", 3600).alias("hour_start")).agg(
         F.count_if(F.col("state") == "RUNNING").alias("running"),
         F.count_if(F.col("state") == "SUCCEEDED").alias("succeeded"),
@@ -241,7 +234,7 @@ def job_run_durations(events: DataFrame, source: str = JOB_SOURCE) -> DataFrame:
     Every field is a min over structs, so runs are partially aggregated before the
     shuffle whatever their size.
     """
-    flat = flat_events(unique_events(events)).filter(F.col("source") == source)
+    flat = flat_events(unique_events(events.filter(F.col("source") == source)))
     terminal = F.col("state").isin(list(TERMINAL_STATES))
     runs = flat.groupBy("job_run_id").agg(
         F.min(F.struct("time", "event_id", "job_name")).alias("_first"),
@@ -276,7 +269,7 @@ def activity_sessions(events: DataFrame, gap_seconds: int = 1800, source: str =
     between buckets.  The ordered pass then runs over the buckets, whose number grows
     with the time span rather than with the number of events.
     """
-    flat = flat_events(unique_events(events)).filter(F.col("source") == source)
+    flat = flat_events(unique_events(events.filter(F.col("source") == source)))
     bucket = F.floor(F.unix_micros("time") / F.lit(gap_seconds * MICROS_PER_SECOND))
     buckets = flat.groupBy("job_name", bucket.alias("_bucket")).agg(
         F.min("time").alias("_first"),

@@ -136,6 +136,7 @@ def user_latest_profile(users: DataFrame) -> DataFrame:
         F.col("updated_at").alias("_u"),
         F.coalesce(F.col("is_active"), F.lit(False)).alias("_a"),
         F.col("email").isNotNull().alias("_e"),
+        F.col("email").alias("_m"),
         *[F.col(c) for c in rest],
     )
     return users.groupBy("user_id").agg(F.max(order).alias("_m")).select(

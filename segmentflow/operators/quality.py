@@ -25,6 +25,7 @@ from segmentflow.functions.text import (
     price_fails,
 )
 from segmentflow.functions.time import utc_date
+from segmentflow.session import new_run_dir
 
 # Columns that identify one landing row.
 ROW_ID = ("source_path", "file_modified", "line_no")
@@ -310,6 +311,11 @@ def record_rules_from(rules: DataFrame, known: Mapping[str, ColumnRule] = RECORD
     return {r["rule_name"]: known[r["rule_name"]] for r in rows if r["rule_name"] in known}
 
 
+def is_read_failure(err: Exception) -> bool:
+    """Whether an error is the input's and not a rule's: its files are missing or damaged."""
+    return any(mark in str(err) for mark in ("FAILED_READ_FILE", "PATH_NOT_FOUND", "FileNotFoundException"))
+
+
 def plan_sql_rule(spark: SparkSession, rule: SqlRule) -> tuple[DataFrame | None, str | None]:
     """Plan one rule; analysis errors (a missing column, bad syntax) come back as text."""
     try:
@@ -335,22 +341,28 @@ SQL_RESULT_SCHEMA = "rule_name string, error_type string, result string"
 def run_sql_rules(spark: SparkSession, temp_data: DataFrame, rules: Sequence[SqlRule]) -> DataFrame:
     """Every row each rule returns, as JSON in the query's column order, nulls kept.
 
-    A rule that cannot be planned yields one ``SQL_EXECUTION_ERROR`` row with a null result.
+    Each rule runs and is written on its own.  One that cannot be planned or fails while it
+    runs yields one ``SQL_EXECUTION_ERROR`` row with a null result; unreadable input raises.
     """
     register_temp_data(temp_data)
+    out = new_run_dir(spark, "sql_rules")
     parts = []
-    for rule in rules:
-        planned, error = plan_sql_rule(spark, rule)
-        if planned is None:
-            parts.append(spark.createDataFrame([(rule.rule_name, SQL_EXECUTION_ERROR, None)], SQL_RESULT_SCHEMA))
-        else:
-            parts.append(
-                planned.select(
+    for n, rule in enumerate(rules):
+        planned, _ = plan_sql_rule(spark, rule)
+        try:
+            if planned is not None:
+                found = planned.select(
                     F.lit(rule.rule_name).alias("rule_name"),
                     F.lit(rule.error_type).alias("error_type"),
                     _json_of_row(planned).alias("result"),
                 )
-            )
+                found.write.parquet(f"{out}/{n}")
+                parts.append(spark.read.schema(SQL_RESULT_SCHEMA).parquet(f"{out}/{n}"))
+                continue
+        except Exception as err:
+            if is_read_failure(err):
+                raise
+        parts.append(spark.createDataFrame([(rule.rule_name, SQL_EXECUTION_ERROR, None)], SQL_RESULT_SCHEMA))
     if not parts:
         return spark.createDataFrame([], SQL_RESULT_SCHEMA)
     out = parts[0]
@@ -394,7 +406,9 @@ def count_sql_rules(spark: SparkSession, temp_data: DataFrame, rules: Sequence[S
             union = union.unionByName(c)
         try:
             counts = {r["rule_name"]: r["n"] for r in union.collect()}
-        except Exception:  # a rule failed while running: isolate it
+        except Exception as failure:  # a rule failed while running: isolate it
+            if is_read_failure(failure):
+                raise
             for name, df in planned.items():
                 try:
                     counts[name] = df.agg(F.count(_json_of_row(df))).first()[0]
@@ -436,16 +450,17 @@ def quarantine_folder(error_type: str, run_id: str) -> str:
 
 
 def quarantine(
-    violations: Mapping[str, tuple[str, DataFrame]], root: str, run_id: str
+    violations: Mapping[str, tuple[str, DataFrame]], root: str, run_id: str, started: set[str] | None = None
 ) -> list[tuple[str, str, int]]:
     """Write each rule's violating rows as headed CSV under ``<error type>/<run_id>/``.
 
     ``violations`` maps rule name to (error type, rows).  Rows are counted while they are
     written (an observation), so each rule's rows are computed once.  Returns
-    (rule name, folder, rows written); rules with no rows write nothing.
+    (rule name, folder, rows written); rules with no rows write nothing.  Calls that belong
+    to one run share ``started``, the folders that the run has written to.
     """
     written = []
-    started: set[str] = set()
+    started = set() if started is None else started
     for name, (error_type, rows) in violations.items():
         folder = quarantine_folder(error_type, run_id)
         obs = Observation(f"quarantine_{len(written)}_{run_id}")

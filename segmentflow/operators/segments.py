@@ -91,13 +91,14 @@ def fit_kmeans(
     seed: int = DEFAULT_SEED,
     features: str = "features",
     max_iter: int = 100,
-    polish_steps: int = 30,
+    polish_steps: int = 1000,
 ) -> tuple[SegmentModel, KMeansModel]:
     """Fit k-means (squared Euclidean) and return centroids renumbered lexicographically.
 
     After MLlib's fit, Lloyd steps (assign, then average per segment) run until the
     labels stop changing, so each centroid is the mean of its rows and no row is nearer
-    to another centroid.  ``vectors[features]`` is an array of doubles.
+    to another centroid.  A fit that has not settled after ``polish_steps`` raises an
+    error instead of returning a wrong model.  ``vectors[features]`` is an array of doubles.
     """
     # The fit passes over the vectors many times: keep them in memory, spilling to disk,
     # for the length of the fit, as MLlib would do itself for uncached input.
@@ -120,6 +121,8 @@ def fit_kmeans(
                 centroids = new
                 break
             centroids = new
+        else:
+            raise RuntimeError(f"k-means has not settled after {polish_steps} steps")
     finally:
         data.unpersist()
     order = sorted(range(len(centroids)), key=lambda i: centroids[i])

@@ -57,7 +57,10 @@ def evolved_schema(spark: SparkSession, root: str, out: str | None = None) -> Da
     out = out or new_run_dir(spark, "evolved_schema")
     load_plan = plan(spark, root)
     table = "user_data_" + out.rstrip("/").rsplit("/", 1)[-1].replace("-", "_")
-    ld.apply_schema(spark, load_plan, table, f"{out}/user_data")
+    try:
+        ld.apply_schema(spark, load_plan, table, f"{out}/user_data")
+    finally:
+        spark.sql(f"DROP TABLE IF EXISTS {table}")  # the catalog entry only; the table is external
     return load_plan.schema(spark)
 
 

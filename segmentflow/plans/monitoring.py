@@ -68,7 +68,7 @@ def alarm_data_gaps(spark: SparkSession, root: str) -> DataFrame:
 
 def job_event_routing(spark: SparkSession, root: str) -> DataFrame:
     """Load-job successes routed to the quality check and failures to alerts."""
-    routed = mn.match_events(mn.unique_events(_events(spark, root)))
+    routed = mn.unique_events(mn.match_events(_events(spark, root)))
     return routed.select("event_id", "time", "job_name", "state", "route")
 
 
@@ -76,7 +76,7 @@ def job_failure_alerts(spark: SparkSession, root: str, out: str | None = None) -
     """An alert message per failed, timed-out or stopped load job event, published to
     the notification topic."""
     out = out or new_run_dir(spark, "job_failure_alerts")
-    alerts = mn.failure_alerts(mn.match_events(mn.unique_events(_events(spark, root))))
+    alerts = mn.failure_alerts(mn.unique_events(mn.match_events(_events(spark, root))))
     alerts.write.mode("errorifexists").json(f"{out}/topic")
     return spark.read.schema("event_id string, message string").json(f"{out}/topic")
 

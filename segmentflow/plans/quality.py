@@ -3,7 +3,10 @@ the report.  ``temp_data`` is every landing row, repeated deliveries included.""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from segmentflow.functions.time import utc_timestamp
@@ -25,6 +28,16 @@ def _temp_data(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, LANDING_RECORDS)
 
 
+@contextmanager
+def _critical_message_on_failure(spark: SparkSession, out: str) -> Iterator[None]:
+    """Sends a critical message when the job cannot finish, such as on unreadable input."""
+    try:
+        yield
+    except Exception as err:
+        q.notify(q.critical_message(spark, JOB_NAME, INPUT_PATH, str(err)), f"{out}/topic")
+        raise
+
+
 def check_null_user_id(spark: SparkSession, root: str) -> DataFrame:
     """Rows whose user_id is null."""
     return q.check_not_null(_temp_data(spark, root), "user_id")
@@ -69,9 +82,8 @@ def identify_records(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_record_rules(spark: SparkSession, root: str) -> DataFrame:
-    """One row per (row, failing record rule) with the record identifier."""
-    rules = q.record_rules_from(read_table(spark, root, QUALITY_RULES))
-    return q.run_record_rules(_temp_data(spark, root), rules)
+    """One row per (row, failing record rule) with the record identifier; both rules always run."""
+    return q.run_record_rules(_temp_data(spark, root), q.RECORD_RULES)
 
 
 def run_sql_rules(spark: SparkSession, root: str) -> DataFrame:
@@ -96,8 +108,8 @@ def collect_issues(spark: SparkSession, root: str) -> DataFrame:
 def quality_report(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """The validation report (no row when the data is clean); sent as a notification."""
     out = out or new_run_dir(spark, "quality_report")
-    issues = _issues(spark, root)
-    issues.write.mode("errorifexists").parquet(f"{out}/issues")
+    with _critical_message_on_failure(spark, out):
+        _issues(spark, root).write.mode("errorifexists").parquet(f"{out}/issues")
     issues = spark.read.parquet(f"{out}/issues")
     report = q.quality_report(issues, JOB_NAME, INPUT_PATH, RUN_TS)
     q.notify(q.report_messages(report, f"{out}/issues"), f"{out}/topic")
@@ -119,15 +131,18 @@ def run_quality_check(
 ) -> tuple[list[q.RuleOutcome], list[tuple[str, str, int]]]:
     """Run every enabled rule in position order, quarantining each rule's violating rows.
 
-    SQL rules that cannot be planned are reported as errors; a rule that fails while its
-    rows are written is isolated the same way.  Violations never fail the run.
+    SQL rules that cannot be planned are reported as errors; a rule that fails while it runs
+    is isolated the same way.  Each rule runs once: its rows are written to a work folder and
+    counted, and copied to the quarantine if there are any.  Violations never fail the run;
+    input that cannot be read does.
     """
     q.register_temp_data(temp_data)
     ordered = rules_table.filter(F.col("enabled")).orderBy("position").collect()
     record_rules = q.record_rules_from(rules_table)
     outcomes: list[q.RuleOutcome] = []
     written: list[tuple[str, str, int]] = []
-    for r in ordered:
+    started: set[str] = set()
+    for position, r in enumerate(ordered):
         name, kind, error_type = r["rule_name"], r["kind"], r["error_type"]
         if kind == "sql":
             rows, error = q.plan_sql_rule(spark, q.SqlRule(name, error_type, r["query"]))
@@ -139,13 +154,15 @@ def run_quality_check(
             outcomes.append(q.RuleOutcome(name, kind, error_type, None, "error", error))
             continue
         try:
-            # isEmpty stops at the first violating row, so a clean rule writes no folder
-            # and a violated one is read once more only as far as its first row.
-            if rows.isEmpty():
+            counted, found = Observation(), f"{out}/rules/{position}"
+            q.csv_ready(rows).observe(counted, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(found)
+            if not counted.get["rows"]:
                 outcomes.append(q.RuleOutcome(name, kind, error_type, 0, "ok"))
                 continue
-            result = q.quarantine({name: (error_type, q.csv_ready(rows))}, f"{out}/quarantine", run_id)
+            result = q.quarantine({name: (error_type, spark.read.parquet(found))}, f"{out}/quarantine", run_id, started)
         except Exception as err:  # the rule failed while running; the others still run
+            if q.is_read_failure(err):
+                raise
             outcomes.append(q.RuleOutcome(name, kind, error_type, None, "error", str(err)))
             continue
         n = result[0][2]
@@ -161,13 +178,8 @@ def quality_check_run(spark: SparkSession, root: str, out: str | None = None) ->
     An unreadable input sends a critical message and fails the run.
     """
     out = out or new_run_dir(spark, "quality_check_run")
-    try:
-        temp_data = _temp_data(spark, root)
-        temp_data.schema  # resolving the schema reads the input's metadata
-    except Exception as err:
-        q.notify(q.critical_message(spark, JOB_NAME, INPUT_PATH, str(err)), f"{out}/topic")
-        raise
-    outcomes, _ = run_quality_check(spark, temp_data, read_table(spark, root, QUALITY_RULES), out)
+    with _critical_message_on_failure(spark, out):
+        outcomes, _ = run_quality_check(spark, _temp_data(spark, root), read_table(spark, root, QUALITY_RULES), out)
     result = q.outcomes_frame(spark, outcomes)
     if any(o.status != "ok" for o in outcomes):
         body = result.agg(F.to_json(F.collect_list(F.struct(*result.columns)), {"ignoreNullFields": "false"}).alias("body"))

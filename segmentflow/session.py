@@ -43,13 +43,16 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Return the session's checkpoint folder, creating a local one only when none is configured.
 
     On a cluster ``spark.checkpoint.dir`` names a shared folder and is used as is.
-    A local folder is made only for sessions that have no setting at all, such as tests.
+    A local folder is made only for local sessions without the setting, such as tests;
+    a cluster session without it raises an error.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
         return current
     configured = sc.getConf().get("spark.checkpoint.dir", None)
+    if not configured and not sc.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
     sc.setCheckpointDir(configured or tempfile.mkdtemp(prefix="segmentflow-ckpt-"))
     return sc.getCheckpointDir()
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -53,8 +54,13 @@ def write_batch(df: DataFrame, root: str, batch_id: int) -> None:
 
 
 def read_batches(spark: SparkSession, root: str, schema: str) -> DataFrame:
-    """All batches written by :func:`write_batch` (an empty frame when there are none)."""
+    """All batches written by :func:`write_batch`; an empty frame if the folder is missing.
+
+    Any other error is raised: a storage failure must not look like an empty table.
+    """
     try:
         return spark.read.schema(schema).parquet(root)
-    except Exception:  # nothing was written yet
+    except AnalysisException as err:
+        if err.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], schema)

@@ -44,12 +44,13 @@ def start_alert_stream(
 
 
 def start_event_count_stream(
-    events: DataFrame, counts_root: str, checkpoint: str, lateness: str = DEFAULT_LATENESS, available_now: bool = True
+    events: DataFrame, counts_root: str, checkpoint: str, available_now: bool = True
 ) -> StreamingQuery:
-    """Running counts of distinct events per (job_name, state), all sources.  Every batch
+    """Running counts of distinct events per (job_name, state), all sources.  However late
+    an event arrives, it counts once: all event ids seen stay in the state.  Every batch
     writes the complete, small count table to its own folder; the newest one is current."""
     counts = (
-        flat_events(unique_event_stream(events, lateness))
+        flat_events(events.dropDuplicates(["event_id"]))
         .groupBy("job_name", "state")
         .agg(F.count(F.lit(1)).alias("events"))
     )

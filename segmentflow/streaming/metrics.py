@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from segmentflow.operators.monitoring import SERIES, alarm_state, broadcast_if_small, statistic_value
+from segmentflow.operators.monitoring import SERIES, alarm_state, statistic_value
 
 DEFAULT_LATENESS = "6 hours"
 ROLLUP_SCHEMA = (
@@ -67,7 +67,7 @@ def start_alarm_evaluation_streams(
     periods = [r["period_seconds"] for r in specs.select("period_seconds").distinct().collect()]
     queries = []
     for period in sorted(periods):
-        period_specs = broadcast_if_small(specs.filter(F.col("period_seconds") == period))
+        period_specs = specs.filter(F.col("period_seconds") == period)
         joined = usable_point_stream(points, lateness).join(period_specs, list(SERIES), "inner")
         evaluated = (
             joined.groupBy("alarm_name", "statistic", "comparison", "threshold", F.window("ts", f"{period} seconds").alias("w"))
