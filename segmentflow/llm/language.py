@@ -15,21 +15,23 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from segmentflow.llm.common import stored
+
 UNKNOWN = "und"
 LONGEST_GRAM = 5
 LETTERS = re.compile(r"[^\W\d_]+")
-CACHED_WORDS = 300_000
+CACHED_WORDS = 500_000
 
 
 class LanguageModel:
-    """Log frequencies of words and grams; one row of ``scores`` for each, one column per language."""
+    """Log frequencies of words and grams; one row of ``scores`` for each word, one column per language."""
 
     def __init__(self, languages: list[str], words: pd.DataFrame, grams: pd.DataFrame):
         self.languages = languages
-        self.words, word_scores = self.table(words, 0.1)
-        self.grams, self.gram_scores = self.table(grams, 0.5)
+        self.words, self.scores = self.table(words, 0.1)
+        rows, scores = self.table(grams, 0.5)
+        self.grams = dict(zip(rows, map(tuple, scores.tolist())))
         self.known = dict(self.words)
-        self.scores = np.concatenate([word_scores, np.zeros((1024, len(languages)), np.float32)])
 
     def table(self, counts: pd.DataFrame, smoothing: float) -> tuple[dict[str, int], np.ndarray]:
         """Rows of a ``(lang, term, n)`` table as ``term -> row`` and its log frequencies."""
@@ -39,39 +41,35 @@ class LanguageModel:
         np.add.at(seen, (row, column), counts["n"].to_numpy(dtype=float))
         return {str(t): i for i, t in enumerate(terms)}, np.log(seen / seen.sum(axis=0)).astype(np.float32)
 
-    def unseen(self, word: str) -> np.ndarray:
+    def unseen(self, word: str) -> list[float]:
+        """The mean of the word's longest known grams."""
         padded = f"<{word}>"
         for size in range(min(LONGEST_GRAM, len(padded)), 0, -1):
-            found = [g for i in range(len(padded) - size + 1) if (g := self.grams.get(padded[i : i + size])) is not None]
-            if found:
-                return self.gram_scores[found].mean(axis=0)
-        return np.zeros(len(self.languages), np.float32)
-
-    def row(self, word: str) -> int:
-        """Row of a word in ``scores``, adding one for a word not met before."""
-        if len(self.known) >= len(self.words) + CACHED_WORDS:
-            self.known = dict(self.words)
+            parts = [padded[i : i + size] for i in range(len(padded) - size + 1)]
+            if found := [self.grams[g] for g in parts if g in self.grams]:
+                return [sum(scores) / len(found) for scores in zip(*found)]
+        return [0.0] * len(self.languages)
+
+    def add(self, word: str) -> int:
+        """Row in ``scores`` of a word not met before."""
         at = len(self.known)
-        if at == len(self.scores):
-            self.scores = np.concatenate([self.scores, np.zeros_like(self.scores)])
+        if at >= len(self.scores):
+            self.scores = np.concatenate([self.scores, np.zeros((at + 1024, len(self.languages)), np.float32)])
         self.scores[at] = self.unseen(word)
         self.known[word] = at
         return at
 
     def predict(self, text: str | None) -> tuple[str, float]:
-        total, known = np.zeros(len(self.languages)), self.known
         words = LETTERS.findall((text or "").lower())
         if not words or not self.languages:
             return UNKNOWN, 0.0
+        total = np.zeros(len(self.languages))
         for at in range(0, len(words), 100_000):
-            part = words[at : at + 100_000]
-            rows = [known[w] if w in known else -1 for w in part]
-            for n in [n for n, r in enumerate(rows) if r < 0]:
-                if (r := self.known.get(part[n])) is None:
-                    r = self.row(part[n])
-                total += self.scores[r]
-            total += self.scores[[r for r in rows if r >= 0]].sum(axis=0, dtype=np.float64)
+            if len(self.known) > len(self.words) + CACHED_WORDS:
+                self.known = dict(self.words)
             known = self.known
+            rows = [known[w] if w in known else self.add(w) for w in words[at : at + 100_000]]
+            total += self.scores[rows].sum(axis=0, dtype=np.float64)
         odds = np.exp(total - total.max())
         best = int(np.argmax(odds))
         return self.languages[best], float(odds[best] / odds.sum())
@@ -82,7 +80,7 @@ def held_out(doc_id: Column) -> Column:
     return F.crc32(doc_id.cast("string")) % 4 == 2
 
 
-def fit_languages(labelled: DataFrame, max_documents: int = 20_000, max_words: int = 200_000, max_grams: int = 200_000) -> LanguageModel:
+def fit_languages(labelled: DataFrame, max_documents: int = 20_000, max_words: int = 150_000, max_grams: int = 100_000) -> LanguageModel:
     """Fit on the ``text`` and ``lang`` of about ``max_documents`` rows, chosen by a hash of the doc_id.
 
     The most frequent ``max_words`` words and ``max_grams`` grams are kept.  Rows without a
@@ -93,7 +91,8 @@ def fit_languages(labelled: DataFrame, max_documents: int = 20_000, max_words: i
     if rows > max_documents:
         usable = usable.where(F.pmod(F.xxhash64("doc_id"), F.lit(rows)) < max_documents)
     found = F.regexp_extract_all(F.lower("text"), F.lit(r"\p{L}+"), F.lit(0))
-    words = usable.select("lang", F.explode(found).alias("term")).groupBy("lang", "term").agg(F.count(F.lit(1)).alias("n"))
+    counted = usable.select("lang", F.explode(found).alias("term")).groupBy("lang", "term").agg(F.count(F.lit(1)).alias("n"))
+    words = stored(counted, labelled.sparkSession, "language")
     padded = F.concat(F.lit("<"), "term", F.lit(">"))
     sizes = F.array(*[F.lit(n) for n in range(1, LONGEST_GRAM + 1)])
     of_size = lambda n: F.when(F.length(padded) >= n, F.transform(

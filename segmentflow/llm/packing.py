@@ -9,7 +9,10 @@ number of documents, and each set is used for as many windows as the counts allo
 
 from __future__ import annotations
 
+import functools
 import os
+import re
+import struct
 import zlib
 from collections.abc import Iterator
 
@@ -21,14 +24,29 @@ from pyspark.sql import functions as F
 from segmentflow.llm.common import stored
 
 WINDOW = 4096
-CACHED_WORDS = 500_000
+CACHED_WORDS = 1_000_000
 SPREAD = 32
 
+#: Latin letters, then marks: a word of this form is two tokens' worth of input to the merges.
+PLAIN = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]*)([.,;:!?|*#%&$]*)")
+
+
+def byte_letters() -> dict[int, str]:
+    """The letter that stands for each byte in a byte-level vocabulary.
+
+    Printable Latin-1 characters stand for themselves, the others for those from 256 on.
+    """
+    own = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    others = [b for b in range(256) if b not in own]
+    return {b: chr(b) for b in own} | {b: chr(256 + n) for n, b in enumerate(others)}
+
 
 class WordEncoder:
-    """Token ids of texts as 32-bit little-endian bytes; remembers the ids of frequent words.
+    """Token ids of texts as 32-bit little-endian bytes; remembers the ids of the words it met.
 
     Tokens never span white space, so a text's ids are those of the strings between blanks.
+    Words of Latin letters and marks go straight to the vocabulary's merges, which saves
+    most of the time of a full encoding; all others are encoded in full.
     """
 
     def __init__(self, tokenizer_file: str):
@@ -36,22 +54,35 @@ class WordEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
+        self.merge = self.tokenizer.model.tokenize
+        self.letters = {bytes([b]).decode("latin-1"): c for b, c in byte_letters().items()}
         self.known: dict[str, bytes] = {"": b""}
 
+    def word(self, word: str) -> bytes:
+        """The ids of a string without blanks."""
+        if plain := PLAIN.fullmatch(word):
+            parts = [p.lower() for p in plain.groups() if p]
+            if not word.isascii():
+                parts = ["".join(map(self.letters.__getitem__, p.encode().decode("latin-1"))) for p in parts]
+            ids = [t.id for p in parts for t in self.merge(p)]
+        else:
+            ids = self.tokenizer.encode(word, add_special_tokens=False).ids
+        encoded = struct.pack(f"<{len(ids)}I", *ids)
+        if len(word) <= 64:
+            self.known[word] = encoded
+        return encoded
+
     def encode(self, text: str) -> bytes:
-        words = text.replace("\n", " ").split(" ")
+        if len(self.known) > CACHED_WORDS:
+            self.known = {"": b""}
         known = self.known
-        try:
-            return b"".join([known[w] for w in words])
-        except KeyError:
-            new = list({w for w in words if w not in known})
-        if len(known) + len(new) > CACHED_WORDS:
-            known = self.known = {"": b""}
-            new = [w for w in set(words) if w]
-        encoded = self.tokenizer.encode_batch(new, add_special_tokens=False)
-        fresh = {w: np.array(e.ids, dtype="<u4").tobytes() for w, e in zip(new, encoded)}
-        known.update((w, ids) for w, ids in fresh.items() if len(w) <= 64)
-        return b"".join([known[w] if w in known else fresh[w] for w in words])
+        return b"".join([known[w] if w in known else self.word(w) for w in text.replace("\n", " ").split(" ")])
+
+
+@functools.cache
+def word_encoder(tokenizer_file: str) -> WordEncoder:
+    """One encoder for all tasks of a worker process."""
+    return WordEncoder(tokenizer_file)
 
 
 def tokenized_pieces(documents: DataFrame, tokenizer_file: str, end_id: int, window: int = WINDOW, with_ids: bool = False) -> DataFrame:
@@ -60,7 +91,7 @@ def tokenized_pieces(documents: DataFrame, tokenizer_file: str, end_id: int, win
     end = np.array([end_id], dtype="<u4").tobytes()
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder = WordEncoder(tokenizer_file)
+        encoder = word_encoder(tokenizer_file)
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch["doc_id"], batch["text"]):
