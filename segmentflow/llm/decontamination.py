@@ -67,15 +67,13 @@ def covered(spans: Column) -> Column:
     ), lambda a: a["total"])
 
 
-def find_benchmark_passages(documents: DataFrame, benchmark: DataFrame, spark: SparkSession) -> DataFrame:
-    """Per document: ``doc_id``, ``n_words``, ``n_hit``, ``n_items``, ``items_sha256``, ``contaminated``.
+def document_key() -> Column:
+    """Tells documents apart that share a doc_id but not a text."""
+    return F.struct(F.col("doc_id"), F.xxhash64("text").alias("text_key"))
 
-    A window is ``SPAN`` consecutive words of an item, or the whole of a shorter item.
-    ``n_hit`` counts the document's words inside any window's occurrence, ``n_items`` the
-    items with one; ``items_sha256`` is the SHA-256 of their ids, sorted as strings and
-    joined by commas.  Null and wordless texts, items as well as documents, match nothing.
-    Repeated rows each get a row; without items or documents the results are zero or none.
-    """
+
+def benchmark_hits(documents: DataFrame, benchmark: DataFrame, spark: SparkSession) -> DataFrame:
+    """``document``, ``n_hit`` and the sorted ``items`` of each document with a benchmark passage."""
     items = benchmark.select(F.col("item_id").cast("string").alias("item"), words(F.col("text")).alias("w")).where(F.size("w") > 0)
     items = stored(items, spark, "decontamination")
     short = [r[0] for r in items.where(F.size("w") < SPAN).select(F.size("w")).distinct().orderBy(F.size("w")).collect()]  # below SPAN values
@@ -91,7 +89,7 @@ def find_benchmark_passages(documents: DataFrame, benchmark: DataFrame, spark: S
         spark, "decontamination",
     )
 
-    document = F.struct(F.col("doc_id"), F.xxhash64("text").alias("text_key")).alias("document")
+    document = document_key().alias("document")
     own_keys = let(words(F.col("text")), lambda w: F.concat(fingerprints(w), *[F.array_distinct(grams(w, size)) for size in short]))
     hits = (
         documents.select(document, F.explode(own_keys).alias("key"))
@@ -107,7 +105,7 @@ def find_benchmark_passages(documents: DataFrame, benchmark: DataFrame, spark: S
         ]
         return F.concat(passages(w, seeds_extended(w, F.col("found")), SPAN), *exact)
 
-    spans = (
+    return (
         documents.select(document, "text").join(hits, "document")
         .select("document", F.explode(let(words(F.col("text")), matched)).alias("at"))
         .select("document", "at.*")
@@ -116,10 +114,22 @@ def find_benchmark_passages(documents: DataFrame, benchmark: DataFrame, spark: S
         .agg(F.collect_set(F.struct("start", "end")).alias("spans"), F.array_distinct(F.flatten(F.collect_set("items"))).alias("items"))
         .select("document", covered(F.col("spans")).alias("n_hit"), F.array_sort("items").alias("items"))
     )
+
+
+def find_benchmark_passages(documents: DataFrame, benchmark: DataFrame, spark: SparkSession) -> DataFrame:
+    """Per document: ``doc_id``, ``n_words``, ``n_hit``, ``n_items``, ``items_sha256``, ``contaminated``.
+
+    A window is ``SPAN`` consecutive words of an item, or the whole of a shorter item.
+    ``n_hit`` counts the document's words inside any window's occurrence, ``n_items`` the
+    items with one; ``items_sha256`` is the SHA-256 of their ids, sorted as strings and
+    joined by commas.  Null and wordless texts, items as well as documents, match nothing.
+    Repeated rows each get a row; without items or documents the results are zero or none.
+    """
+    spans = benchmark_hits(documents, benchmark, spark)
     listed = F.coalesce("items", F.expr("array()").cast("array<string>"))
     count = F.size(F.array_remove(F.split(F.coalesce("text", F.lit("")), SEPARATORS_ANY_CASE), ""))
     return (
-        documents.select(document, count.cast("long").alias("n_words"))
+        documents.select(document_key().alias("document"), count.cast("long").alias("n_words"))
         .join(spans, "document", "left")
         .select(
             "document.doc_id",
@@ -134,5 +144,5 @@ def find_benchmark_passages(documents: DataFrame, benchmark: DataFrame, spark: S
 
 def drop_contaminated(documents: DataFrame, benchmark: DataFrame, spark: SparkSession) -> DataFrame:
     """``documents`` without those that hold a benchmark passage."""
-    found = find_benchmark_passages(documents, benchmark, spark).where("contaminated").select(F.struct("doc_id").alias("_document")).distinct()
-    return documents.withColumn("_document", F.struct("doc_id")).join(found, "_document", "left_anti").select(*documents.columns)
+    found = benchmark_hits(documents, benchmark, spark).select(F.col("document").alias("_document"))
+    return documents.withColumn("_document", document_key()).join(found, "_document", "left_anti").select(*documents.columns)

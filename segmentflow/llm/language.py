@@ -61,7 +61,7 @@ class LanguageModel:
 
     def predict(self, text: str | None) -> tuple[str, float]:
         words = LETTERS.findall((text or "").lower())
-        if not words or not self.languages:
+        if not self.languages or not any(c.isalpha() for word in words for c in word):  # \w also has numbers such as ½
             return UNKNOWN, 0.0
         total = np.zeros(len(self.languages))
         for at in range(0, len(words), 100_000):

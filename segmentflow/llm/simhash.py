@@ -152,6 +152,26 @@ def components(links: DataFrame, spark: SparkSession, job: str = "components") -
     return edges.select(F.col("b").alias("id"), F.col("a").alias("component"))
 
 
+def near_groups(documents: DataFrame, spark: SparkSession, shingle_words: int, max_bits: int) -> DataFrame:
+    """``document``, ``fingerprint`` and ``first``, the group's first document, per row.
+
+    ``document`` is ordered by doc_id, null ones last, then by a hash of the text.  ``first``
+    is null for a row that no other row links to.  The nodes of the search are the distinct
+    fingerprints, so documents that share a doc_id but not a text stay apart.
+    """
+    prints = stored(documents.select(document_key().alias("document"), fingerprint(F.col("text"), shingle_words).alias("fingerprint")), spark, "simhash")
+    nodes = stored(prints.groupBy("fingerprint").agg(F.min("document").alias("first"), F.count(F.lit(1)).alias("rows")), spark, "simhash")
+    found = components(near_links(nodes.select(F.col("fingerprint").alias("id"), "fingerprint"), max_bits), spark, "simhash")
+    own = nodes.join(found.withColumnRenamed("id", "fingerprint"), "fingerprint", "left").withColumn("component", F.coalesce("component", "fingerprint"))
+    groups = own.groupBy("component").agg(F.min("first").alias("first"), F.sum("rows").alias("rows")).where("rows > 1").drop("rows")
+    firsts = look_up(own.select("fingerprint", "component"), groups, "component", F.col("fingerprint")).where("first is not null")
+    return look_up(prints, firsts.drop("component"), "fingerprint", F.col("document"))
+
+
+def document_key() -> Column:
+    return F.struct(F.col("doc_id").isNull().alias("missing"), F.col("doc_id"), F.xxhash64("text").alias("text_key"))
+
+
 def near_duplicates(documents: DataFrame, spark: SparkSession, shingle_words: int = 3, max_bits: int = 3) -> DataFrame:
     """``doc_id``, ``fingerprint`` (16 hexadecimal digits) and ``component_id`` per document.
 
@@ -161,19 +181,26 @@ def near_duplicates(documents: DataFrame, spark: SparkSession, shingle_words: in
     like any other.  A row whose doc_id is null gets the component of its fingerprint.
     Repeated rows each get a row.  Other columns are ignored; an empty table gives none.
     """
-    prints = stored(documents.select("doc_id", fingerprint(F.col("text"), shingle_words).alias("fingerprint")), spark, "simhash")
-    nodes = stored(
-        prints.groupBy("fingerprint").agg(F.min("doc_id").alias("id"), F.count(F.lit(1)).alias("copies")).where("id is not null"),
-        spark, "simhash",
-    )
-    found = components(near_links(nodes.select("id", "fingerprint"), max_bits), spark, "simhash")
-    shared = (
-        nodes.join(found, "id", "left")
-        .where("copies > 1 or component is not null")
-        .select("fingerprint", F.coalesce("component", "id").alias("component_id"))
-    )
-    return look_up(prints, shared, "fingerprint", F.col("doc_id")).select(
-        "doc_id",
+    return near_groups(documents, spark, shingle_words, max_bits).select(
+        "document.doc_id",
         F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"),
-        F.coalesce("component_id", "doc_id").alias("component_id"),
+        F.coalesce("first.doc_id", "document.doc_id").alias("component_id"),
     )
+
+
+def drop_near_duplicates(documents: DataFrame, spark: SparkSession, shingle_words: int = 3, max_bits: int = 3) -> DataFrame:
+    """``documents`` with one row of each near-duplicate group, that of the smallest doc_id.
+
+    Of rows repeated with their doc_id and text one stays.  Documents that share a doc_id
+    but not a text are judged apart.
+    """
+    grouped = near_groups(documents, spark, shingle_words, max_bits).where("first is not null")
+    marks = stored(
+        grouped.groupBy("document").agg(F.first(F.col("document") == F.col("first")).alias("stays"), F.count(F.lit(1)).alias("rows"))
+        .where("rows > 1 or not stays"),
+        spark, "simhash",
+    ).select(F.col("document").alias("_document"), "stays")
+    keyed = documents.withColumn("_document", document_key())
+    repeated = keyed.join(marks.where("stays").select("_document"), "_document", "left_semi").dropDuplicates(["_document"])
+    single = keyed.join(marks.select("_document"), "_document", "left_anti")
+    return single.unionByName(repeated).select(*documents.columns)

@@ -89,7 +89,11 @@ def top_k(vectors: DataFrame, queries: DataFrame, spark: SparkSession, k: int =
             ])
         return pd.Series(out)
 
-    pairs = ours.join(asked, "length").where("length > 0").repartition("block", "part", "length")
+    def for_each(blocks: DataFrame, other: DataFrame, own: str) -> DataFrame:
+        """``blocks`` once for every number ``own`` of ``other``, so that each pair has a key of its own."""
+        return blocks.where("length > 0").join(F.broadcast(other.select("length", own)), "length")  # numbers, not vectors
+
+    pairs = for_each(ours, asked, "part").repartition("length", "block", "part").join(for_each(asked, ours, "block"), ["length", "block", "part"])
     hits = pairs.select("length", "part", F.explode(search("length", "rows", "row_values", "ids", "values")).alias("hit")).select("length", "part", "hit.*")
     best = Window.partitionBy("length", "part", "place").orderBy(F.desc("score"), "vec_id")
     return hits.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
