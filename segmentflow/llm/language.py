@@ -120,4 +120,5 @@ def identify_language(documents: DataFrame, model: LanguageModel, spark: SparkSe
         for texts in batches:
             yield pd.DataFrame([own.predict(t) for t in texts], columns=["lang_pred", "score"])
 
-    return documents.withColumn("_language", predict("text")).select(*documents.columns, "_language.*")
+    # A deterministic function would run twice where a caller filters on its result.
+    return documents.withColumn("_language", predict.asNondeterministic()("text")).select(*documents.columns, "_language.*")
