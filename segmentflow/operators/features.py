@@ -26,16 +26,43 @@ CATEGORICAL_FEATURES = ("gender", "product_category")
 DEFAULT_AS_OF = "2026-04-01"
 
 
-def active_user_features(users: DataFrame, crm: DataFrame) -> DataFrame:
+def active_user_features(users: DataFrame, crm: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Active users joined to their CRM records on ``user_id`` (inner; repeated keys multiply).
 
     Users whose ``is_active`` is null are left out.  Values are passed through unchanged.
     The profile side is filtered and pruned before the join; adaptive execution turns the
     join into a broadcast when the filtered side is small and splits hot keys otherwise.
+    ``keep`` names further columns, each of one of the tables.
     """
-    active = users.filter(F.col("is_active")).select("user_id", "age", "gender")
-    purchases = crm.select("user_id", "total_spend", "last_purchase_date", "product_category")
-    return active.join(purchases, "user_id", "inner").select(*EXTRACT_COLUMNS)
+    own = lambda table: [c for c in keep if c in table.columns]
+    active = users.filter(F.col("is_active")).select("user_id", "age", "gender", *own(users))
+    purchases = crm.select("user_id", "total_spend", "last_purchase_date", "product_category", *own(crm))
+    return active.join(purchases, "user_id", "inner").select(*EXTRACT_COLUMNS, *keep)
+
+
+def purchase_summary(customers: DataFrame, orders: DataFrame, items: DataFrame, products: DataFrame) -> DataFrame:
+    """Per customer with an order: ``user_id``, ``total_spend``, ``last_purchase_date`` and
+    ``product_category``, the product type that most was spent on.
+
+    Amounts that are null or NaN count as absent; what has no amount left is null.  Types
+    are compared by their sums in cents, ties going to the smaller name.
+    """
+    own = orders.join(customers.select(F.col("c_custkey").alias("o_custkey")), "o_custkey", "left_semi")
+    spend = own.groupBy("o_custkey").agg(
+        F.sum(usable_double("o_totalprice")).alias("total_spend"), F.max("o_orderdate").cast("date").alias("last_purchase_date")
+    )
+    types = products.where("p_type is not null").select(F.col("p_partkey").alias("l_partkey"), "p_type")
+    amount = usable_double("l_extendedprice")
+    per_type = (
+        items.where(amount.isNotNull()).select("l_orderkey", "l_partkey", amount.alias("amount"))
+        .join(types, "l_partkey")
+        .join(own.select(F.col("o_orderkey").alias("l_orderkey"), "o_custkey"), "l_orderkey")
+        .groupBy("o_custkey", "p_type").agg(F.round(F.sum("amount"), 2).alias("amount"))
+    )
+    favourite = per_type.groupBy("o_custkey").agg(F.min(F.struct((-F.col("amount")).alias("less"), "p_type")).alias("best"))
+    return spend.join(favourite, "o_custkey", "left").select(
+        F.col("o_custkey").alias("user_id"), "total_spend", "last_purchase_date", F.col("best.p_type").alias("product_category")
+    )
 
 
 def with_recency(df: DataFrame, as_of: str = DEFAULT_AS_OF) -> DataFrame:
@@ -58,8 +85,8 @@ class FeatureStats:
 
     def to_frame(self, spark: SparkSession) -> DataFrame:
         rows = []
-        for name, mean in self.means.items():
-            rows.append(("numeric", name, None, mean, self.stds.get(name), None))
+        for i, (name, mean) in enumerate(self.means.items()):
+            rows.append(("numeric", name, None, mean, self.stds.get(name), i))
         for name, mode in self.modes.items():
             rows.append(("mode", name, mode, None, None, None))
         for name, levels in self.levels.items():
@@ -74,7 +101,7 @@ class FeatureStats:
     def from_frame(cls, df: DataFrame) -> "FeatureStats":
         stats = cls()
         levels: dict[str, list] = {}
-        for r in df.orderBy("kind", "name", "position").collect():
+        for r in df.orderBy("kind", "position", "name").collect():
             if r["kind"] == "numeric":
                 stats.means[r["name"]] = r["mean"]
                 stats.stds[r["name"]] = r["std"]

@@ -597,3 +597,32 @@ def publish_table(df: DataFrame, root: str, version: str) -> str:
     df.write.mode("errorifexists").parquet(path)
     return path
 
+
+
+def compare_reads(read: DataFrame, files: DataFrame, landing: DataFrame) -> DataFrame:
+    """Records read from the files against the landing rows known of them.
+
+    ``read`` has ``version_id``, ``line_no``, the text columns and ``rejected``; ``files``
+    gives each ``version_id`` its ``path`` and ``modified``.  ``status`` is 'ragged' for
+    rejected records, 'same', 'different' or 'extra' for the others, and 'missing' for
+    landing rows that the file lacks.  Empty cells equal null.
+    """
+    cells = F.struct(*[F.nullif(F.col(c), F.lit("")).alias(c) for c in TEXT_COLUMNS])
+    named = files.select("version_id", F.col("path").alias("source_path"), F.col("modified").alias("file_modified"))
+    known = (
+        landing.join(named, ["source_path", "file_modified"])
+        .select("version_id", "line_no", cells.alias("known")).dropDuplicates(["version_id", "line_no"])
+    )
+    own = read.select("version_id", "line_no", cells.alias("own"), F.col("rejected").isNotNull().alias("ragged"))
+    status = (
+        F.when(F.col("ragged"), "ragged")
+        .when(F.col("own").isNull(), "missing")
+        .when(F.col("known").isNull(), "extra")
+        .when(F.col("own").eqNullSafe(F.col("known")), "same")
+        .otherwise("different")
+    )
+    return (
+        own.join(known, ["version_id", "line_no"], "full")
+        .join(named.select("version_id", "source_path"), "version_id")
+        .select("version_id", "source_path", "line_no", *[F.col(f"own.{c}").alias(c) for c in TEXT_COLUMNS], status.alias("status"))
+    )

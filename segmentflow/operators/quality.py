@@ -257,7 +257,8 @@ def run_python_record_rules(df: DataFrame, functions: Mapping[str, Callable[[dic
 
     A returned dict is a failure (its ``error_type`` and ``description`` keys are used);
     an exception becomes a ``PYTHON_DQ_ERROR`` failure for that record and rule only.
-    Records are plain dicts of column name to value, as a CSV reader would give them.
+    Records are plain dicts of column name to value, as a CSV reader would give them; each
+    function gets its own, so that none sees what another changes.
     """
     ided = identify_records(df)
     names = list(functions)
@@ -268,9 +269,9 @@ def run_python_record_rules(df: DataFrame, functions: Mapping[str, Callable[[dic
             for rec in pdf.to_dict("records"):
                 for name in names:
                     try:
-                        result = functions[name](rec)
+                        result = functions[name](dict(rec))
                     except Exception as err:  # a broken rule must not stop the others
-                        result = {"error_type": PYTHON_RULE_ERROR, "description": str(err)}
+                        result = {"error_type": PYTHON_RULE_ERROR, "description": str(err) or type(err).__name__}
                     if result:
                         out.append(
                             {
@@ -280,7 +281,7 @@ def run_python_record_rules(df: DataFrame, functions: Mapping[str, Callable[[dic
                                 "record_identifier": rec.get("record_identifier"),
                                 "rule_name": name,
                                 "error_type": str(result.get("error_type", "Python_Rule")),
-                                "description": None if result.get("description") is None else str(result["description"]),
+                                "description": str(result.get("description") or result.get("error_type", name)),
                             }
                         )
             yield pd.DataFrame(out, columns=PYTHON_FAILURE_SCHEMA.fieldNames())

@@ -87,3 +87,22 @@ def apply_summary(snapshot: DataFrame, current: DataFrame, key: str = KEY, colum
 def snapshot_per_key(changes: DataFrame, key: str = KEY, columns: Sequence[str] = VALUE_COLUMNS) -> DataFrame:
     """The full-load image of each key (its highest-``seq`` full-load row)."""
     return apply_changes(changes.filter(F.col("op").isNull()), key, columns).drop("seq")
+
+
+def content_digest(table: DataFrame) -> tuple:
+    """Column names, row count and sums of two row hashes: equal for tables that hold the same
+    rows equally often, in any order."""
+    nulls = F.concat(*[F.when(F.col(f"`{c}`").isNull(), "1").otherwise("0") for c in table.columns])
+    cells = [F.col(f"`{c}`") for c in table.columns]
+    total = lambda seed: F.sum(F.xxhash64(F.lit(seed), nulls, *cells).cast("decimal(20,0)"))
+    return tuple(table.columns), *table.agg(F.count(F.lit(1)), total(1), total(2)).first()
+
+
+def column_nulls(table: DataFrame) -> DataFrame:
+    """``column_name``, ``position`` (from 1), ``rows`` of the table and ``nulls`` of each column."""
+    counts = table.agg(F.count(F.lit(1)).alias("rows"), *[F.count_if(F.col(f"`{c}`").isNull()).alias(f"n{i}") for i, c in enumerate(table.columns)])
+    columns = [
+        F.struct(F.lit(c).alias("column_name"), F.lit(i + 1).alias("position"), F.col("rows"), F.col(f"n{i}").alias("nulls"))
+        for i, c in enumerate(table.columns)
+    ]
+    return counts.select(F.inline(F.array(*columns)))

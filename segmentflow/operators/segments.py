@@ -15,10 +15,10 @@ from dataclasses import dataclass
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from segmentflow.operators.features import FeatureStats
+from segmentflow.operators.features import FeatureStats, feature_vector, with_recency
 
 DEFAULT_K = 5
 DEFAULT_SEED = 42
@@ -151,3 +151,43 @@ def load_model(spark: SparkSession, path: str) -> tuple[SegmentModel, FeatureSta
     if not model.centroids:
         raise ValueError(f"model at {root} has no centroids")
     return model, stats
+
+
+def score_rows(rows: DataFrame, path: str, keep: Sequence[str] = ("user_id",)) -> DataFrame:
+    """Segments of raw feature rows by the model saved at ``path``.
+
+    The features are made with the statistics saved beside the centroids, so a row's result
+    depends on nothing but the row and the model.  Returns ``keep``, ``features``,
+    ``segment``, its ``centroid`` and the ``distance`` to it.
+    """
+    model, stats = load_model(rows.sparkSession, path)
+    vectors = feature_vector(with_recency(rows, stats.as_of), stats, keep=keep)
+    centroids = F.array(*[_array_literal(c) for c in model.centroids])
+    labelled = assign(vectors, model.centroids, keep=(*keep, "features"))
+    return labelled.select(*keep, "features", "segment", centroids[F.col("segment")].alias("centroid"), "distance")
+
+
+def daily_segments(assigned: DataFrame, first_day: str, last_day: str) -> DataFrame:
+    """``day``, ``user_id`` and ``segment`` of every daily run from ``first_day`` to ``last_day``.
+
+    ``assigned`` has ``user_id``, ``segment`` and ``available``, the first day whose run sees
+    the row.  A user has the lowest segment of the rows seen so far.
+    """
+    seen = assigned.groupBy("user_id", F.greatest("available", F.lit(first_day).cast("date")).alias("day")).agg(F.min("segment").alias("segment"))
+    so_far = Window.partitionBy("user_id").orderBy("day")
+    upto = F.date_sub(F.lead("day").over(so_far), 1)
+    last = F.lit(last_day).cast("date")
+    runs = seen.where(F.col("day") <= last).select("user_id", "day", F.min("segment").over(so_far).alias("segment"), F.coalesce(upto, last).alias("upto"))
+    return runs.select(F.explode(F.sequence("day", "upto")).alias("day"), "user_id", "segment")
+
+
+def segment_drift(daily: DataFrame, days: DataFrame) -> DataFrame:
+    """Per day of ``days``: users with a segment on that day and the day before, how many changed, and their share."""
+    before = daily.select(F.date_add("day", 1).alias("day"), "user_id", F.col("segment").alias("before"))
+    counts = daily.join(before, ["day", "user_id"]).groupBy("day").agg(
+        F.count(F.lit(1)).alias("users"), F.count_if(F.col("segment") != F.col("before")).alias("changed")
+    )
+    count = lambda c: F.coalesce(c, F.lit(0)).alias(c)
+    return days.join(counts, "day", "left").select(
+        "day", count("users"), count("changed"), F.try_divide("changed", "users").alias("share")
+    )

@@ -9,10 +9,12 @@ from pyspark.sql import functions as F
 from segmentflow.operators import load as ld
 from segmentflow.operators import profiling as pf
 from segmentflow.session import new_run_dir
+from segmentflow.sources.files import read_csv_records, read_headers, write_texts
 from segmentflow.sources.tables import (
     CRM_RECORDS,
     LANDING_FILES,
     LANDING_RECORDS,
+    LANDING_TEXTS,
     USER_PROFILES,
     read_table,
 )
@@ -30,6 +32,21 @@ def _records(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, LANDING_RECORDS)
 
 
+def landing_file_reads(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Write the landing texts as CSV files, read their records back whatever the header,
+    and compare each with the parsed landing rows.  Ragged records are also written apart,
+    with the reason."""
+    out = out or new_run_dir(spark, "landing_file_reads")
+    texts = read_table(spark, root, LANDING_TEXTS)
+    folder = write_texts(texts, f"{out}/files", "version_id", "content")
+    records = read_csv_records(spark, read_headers(spark, folder), ld.TEXT_COLUMNS)
+    named = records.withColumn("version_id", F.regexp_extract("source_path", "/version_id=([^/]+)/", 1))
+    named.write.parquet(f"{out}/records")
+    read = spark.read.parquet(f"{out}/records")
+    read.where("rejected is not null").select("version_id", "line_no", "rejected").write.parquet(f"{out}/rejected")
+    return ld.compare_reads(read, texts, _records(spark, root))
+
+
 def detect_schema(spark: SparkSession, root: str) -> DataFrame:
     """Each landing text column with the dataframe type a full read would detect."""
     return ld.detect_schema(_records(spark, root))

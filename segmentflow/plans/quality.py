@@ -3,7 +3,8 @@ the report.  ``temp_data`` is every landing row, repeated deliveries included.""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import re
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -86,6 +87,33 @@ def run_record_rules(spark: SparkSession, root: str) -> DataFrame:
     return q.run_record_rules(_temp_data(spark, root), q.RECORD_RULES)
 
 
+def check_quantity_positive(record: dict) -> dict | None:
+    """A whole quantity above zero; raises if the text is no whole number."""
+    if record["quantity"] is None:
+        return None
+    number = re.fullmatch("([+-]?)([0-9]+)", record["quantity"].strip(" "))
+    if not number:
+        raise ValueError(f"quantity is not a whole number: {record['quantity']!r}")
+    if number[1] == "-" or not number[2].strip("0"):
+        return {"error_type": "NON_POSITIVE_QUANTITY", "description": f"quantity is {number[0]}"}
+    return None
+
+
+def check_coupon_has_order(record: dict) -> dict | None:
+    """A coupon is used with an order."""
+    if (record["coupon_code"] or "").strip(" ") and not (record["order_id"] or "").strip(" "):
+        return {"error_type": "COUPON_WITHOUT_ORDER", "description": f"coupon {record['coupon_code']} has no order"}
+    return None
+
+
+def python_record_rules(
+    spark: SparkSession, root: str, rules: Sequence[Callable[[dict], dict | None]] = (check_quantity_positive, check_coupon_has_order)
+) -> DataFrame:
+    """One row per row and user-written rule that fails or raises on it."""
+    found = q.run_python_record_rules(_temp_data(spark, root), {rule.__name__: rule for rule in rules})
+    return found.select(*q.ROW_ID, "rule_name", "error_type", "description", "record_identifier")
+
+
 def run_sql_rules(spark: SparkSession, root: str) -> DataFrame:
     """Each enabled SQL rule's rows as JSON; a rule that cannot run gives one error row."""
     rules = q.sql_rules_from(read_table(spark, root, QUALITY_RULES))

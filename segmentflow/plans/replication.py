@@ -2,15 +2,22 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from segmentflow.functions.time import utc_timestamp
 from segmentflow.operators import replica as rp
 from segmentflow.session import new_run_dir
-from segmentflow.sources.replica import append_table
+from segmentflow.sources.files import write_parquet
+from segmentflow.sources.replica import append_table, replicate_tables as load_tables
 from segmentflow.sources.tables import ACCOUNT_CHANGES, read_table
 
 POINT_IN_TIME = "2026-03-15T00:00:00"
+CRM_SCHEMA = "CRM_PROD"
+# Tables of the CRM schema and the stored tables with their rows.
+CRM_TABLES = {"CUSTOMERS": "customer", "ORDERS": "orders", "PRODUCTS": "part", "ORDER_ITEMS": "lineitem"}
 
 
 def _changes(spark: SparkSession, root: str) -> DataFrame:
@@ -27,6 +34,26 @@ def replica_full_load(spark: SparkSession, root: str, out: str | None = None) ->
     return loaded
 
 
+def replicate_tables(spark: SparkSession, root: str, pattern: str = "%", out: str | None = None) -> DataFrame:
+    """Copy the CRM tables whose name matches ``pattern`` (% for any text) to the warehouse.
+
+    Tables are staged under schema/table and appended to their targets.  A target that does
+    not hold the rows of its source, equally often, raises an error.  Returns each column of
+    the targets with its position, the table's rows and the column's nulls."""
+    out = out or new_run_dir(spark, "replicate_tables")
+    names = [n for n in CRM_TABLES if re.fullmatch(".*".join(map(re.escape, pattern.split("%"))), n)]
+    for name in names:
+        write_parquet(read_table(spark, root, CRM_TABLES[name]), f"{out}/staged/{CRM_SCHEMA}/{name}")
+    load_tables(spark, f"{out}/staged", CRM_SCHEMA, f"{out}/warehouse", names)
+    result = spark.createDataFrame([], "table_name string, column_name string, position int, rows bigint, nulls bigint")
+    for name in names:
+        target = spark.read.parquet(f"{out}/warehouse/{CRM_SCHEMA}/{name}")
+        if rp.content_digest(target) != rp.content_digest(read_table(spark, root, CRM_TABLES[name])):
+            raise RuntimeError(f"the copy of {name} differs from its source")
+        result = result.unionByName(rp.column_nulls(target).select(F.lit(name).alias("table_name"), "*"))
+    return result
+
+
 def replica_apply_changes(spark: SparkSession, root: str) -> DataFrame:
     """The current account table after applying the whole feed."""
     return rp.apply_changes(_changes(spark, root))

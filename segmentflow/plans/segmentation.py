@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from segmentflow.functions.text import ALLOWED_CATEGORIES, usable_double
+from segmentflow.functions.time import utc_date, utc_timestamp
 from segmentflow.operators import features as fe
 from segmentflow.operators import profiling as pf
 from segmentflow.operators import segments as sg
@@ -15,6 +16,9 @@ from segmentflow.sources.files import scan_matrix, write_matrix, write_parquet,
 from segmentflow.sources.tables import CRM_RECORDS, USER_PROFILES, read_table
 
 AS_OF = fe.DEFAULT_AS_OF
+# Records updated from this time on are new to the saved model.
+TRAINED_UPTO = "2026-03-24T00:00:00"
+DRIFT_DAYS = ("2026-03-01", "2026-03-30")
 # Stand-in model: one centroid per category, numbered in this order.
 STAND_IN_CATEGORIES = tuple(sorted(ALLOWED_CATEGORIES))
 
@@ -24,8 +28,15 @@ def base_rows(spark: SparkSession, root: str) -> DataFrame:
     return fe.active_user_features(read_table(spark, root, USER_PROFILES), read_table(spark, root, CRM_RECORDS))
 
 
-def _prepared(spark: SparkSession, root: str) -> tuple[DataFrame, fe.FeatureStats]:
-    base = fe.with_recency(base_rows(spark, root), AS_OF)
+def dated_rows(spark: SparkSession, root: str) -> DataFrame:
+    """The base rows with their ``record_id`` and when their profile and record were last updated."""
+    users = read_table(spark, root, USER_PROFILES).withColumnRenamed("updated_at", "profile_updated_at")
+    crm = read_table(spark, root, CRM_RECORDS).withColumnRenamed("updated_at", "record_updated_at")
+    return fe.active_user_features(users, crm, keep=("record_id", "profile_updated_at", "record_updated_at"))
+
+
+def _prepared(spark: SparkSession, root: str, rows: DataFrame | None = None) -> tuple[DataFrame, fe.FeatureStats]:
+    base = fe.with_recency(base_rows(spark, root) if rows is None else rows, AS_OF)
     return base, fe.fit_feature_stats(base, as_of=AS_OF)
 
 
@@ -72,9 +83,9 @@ def _stand_in_centroids(z: DataFrame) -> tuple[list[list[float]], list[int]]:
     return [by_cat[STAND_IN_CATEGORIES[i]] for i in segments], segments
 
 
-def assigned_rows(spark: SparkSession, root: str, keep: tuple[str, ...] = ("user_id",)) -> DataFrame:
+def assigned_rows(spark: SparkSession, root: str, keep: tuple[str, ...] = ("user_id",), rows: DataFrame | None = None) -> DataFrame:
     """Base rows labelled by the stand-in model (category centroids of the z-scores)."""
-    base, stats = _prepared(spark, root)
+    base, stats = _prepared(spark, root, rows)
     z = fe.standardize(base, stats, keep=tuple(dict.fromkeys(("user_id", "product_category", *keep))))
     centroids, segments = _stand_in_centroids(z)
     vectors = z.withColumn("features", F.array("age_z", "spend_z", "recency_z"))
@@ -148,6 +159,37 @@ def segment_users_daily(spark: SparkSession, root: str, out: str | None = None)
     return scored
 
 
+def score_new_data(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Train and save a model on the older records, then score the newer ones with the saved
+    model and its saved feature statistics; the predictions are written and read back."""
+    out = out or new_run_dir(spark, "score_new_data")
+    write_parquet(dated_rows(spark, root), f"{out}/rows")
+    rows = spark.read.parquet(f"{out}/rows")
+    new = F.col("record_updated_at") >= utc_timestamp(TRAINED_UPTO)
+    known = fe.with_recency(rows.where(~new), AS_OF)
+    stats = fe.fit_feature_stats(known, as_of=AS_OF)
+    write_parquet(fe.feature_vector(known, stats), f"{out}/features")
+    model, _ = sg.fit_kmeans(spark.read.parquet(f"{out}/features"))
+    sg.save_model(model, stats, spark, f"{out}/model")
+    write_parquet(sg.score_rows(rows.where(new), f"{out}/model", keep=("record_id", "user_id")), f"{out}/predictions")
+    return spark.read.parquet(f"{out}/predictions")
+
+
+def segment_drift(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Share of users whose segment changed since the day before, for each daily run of a month.
+
+    A run sees the rows updated by the end of its day; every run's predictions are kept in
+    a folder of its day, and each day is compared with the one before."""
+    out = out or new_run_dir(spark, "segment_drift")
+    updated = F.greatest("profile_updated_at", "record_updated_at")
+    rows = dated_rows(spark, root).withColumn("available", utc_date(updated))
+    assigned = assigned_rows(spark, root, keep=("user_id", "available"), rows=rows)
+    write_parquet(sg.daily_segments(assigned, *DRIFT_DAYS), out, partition_by=["day"])
+    daily = spark.read.schema("user_id bigint, segment int, day date").parquet(out)
+    first, last = (F.lit(day).cast("date") for day in DRIFT_DAYS)
+    return sg.segment_drift(daily, spark.range(1).select(F.explode(F.sequence(F.date_add(first, 1), last)).alias("day")))
+
+
 def feature_matrix_export(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Write the z-scores as a headerless CSV matrix and read it back by position."""
     out = out or new_run_dir(spark, "feature_matrix_export")

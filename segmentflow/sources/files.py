@@ -36,7 +36,7 @@ def scan_csv(spark: SparkSession, paths: str | Sequence[str], recursive: bool =
 
 
 def read_headers(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
-    """First line of every CSV file, split into column names: ``(source_path, header)``.
+    """First line of every CSV file that is not empty, split into column names: ``(source_path, header)``.
 
     Only the first split of each file holds its header; the smallest row id taken at the
     scan marks the first line within that split.
@@ -49,7 +49,7 @@ def read_headers(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
             F.monotonically_increasing_id().alias("row_id"),
             "value",
         )
-        .filter(F.col("block_start") == 0)
+        .filter((F.col("block_start") == 0) & (F.col("value") != ""))
     )
     first = lines.groupBy("source_path").agg(F.min(F.struct("row_id", "value")).alias("first"))
     return first.select(
@@ -82,6 +82,47 @@ def read_csv_by_header(spark: SparkSession, headers: DataFrame) -> DataFrame:
     return out
 
 
+def read_csv_records(spark: SparkSession, headers: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Every record below the headers of CSV files, read by the full quoting rules.
+
+    Quoted cells may hold commas, line breaks and doubled quotes.  Returns ``source_path``,
+    ``line_no`` (the record's number in its file, the header being 1; empty lines do not
+    count), ``columns`` matched to the header in any case, and ``rejected``.  A record with
+    more or fewer cells than its header keeps its number but no cells, and ``rejected``
+    names the reason.  ``headers`` is :func:`read_headers`' output.  A file is read by one
+    task, because a line break may be part of a cell.
+    """
+    groups = (
+        headers.groupBy(F.transform("header", F.lower).alias("names"))
+        .agg(F.collect_list("source_path").alias("paths"))
+        .collect()
+    )
+    out = spark.createDataFrame([], ", ".join(["source_path string", "line_no int", *[f"`{c}` string" for c in columns], "rejected string"]))
+    for group in groups:
+        cells = [f"cell_{n}" for n in range(len(group["names"]))]
+        rows = (
+            spark.read.schema(", ".join(f"{c} string" for c in [*cells, "malformed"]))
+            .option("multiLine", True)
+            .option("escape", '"')
+            .option("lineSep", "\n")  # detecting it would also rewrite line breaks inside cells
+            .option("columnNameOfCorruptRecord", "malformed")
+            .csv(group["paths"])
+        )
+        empty = F.col(cells[0]).eqNullSafe("\r") & F.col("malformed").eqNullSafe("" if len(cells) > 1 else None)
+        rows = rows.where(~empty).withColumn(cells[-1], F.regexp_replace(cells[-1], r"\r\z", ""))
+        whole = F.col("malformed").isNull()
+        cell = lambda c: F.when(whole, F.col(cells[group["names"].index(c)])) if c in group["names"] else F.lit(None).cast("string")
+        read = rows.select(
+            F.col("_metadata.file_path").alias("source_path"),
+            F.lit(0).alias("_split"),
+            F.monotonically_increasing_id().alias("_row"),
+            *[cell(c).alias(c) for c in columns],
+            F.when(~whole, F.lit(f"does not have {len(cells)} cells")).alias("rejected"),
+        )
+        out = out.unionByName(number_lines(read, header_lines=0).where("line_no > 1"))
+    return out
+
+
 def number_lines(df: DataFrame, header_lines: int = 1) -> DataFrame:
     """Add ``line_no``: the row's line in its file, counting the header.
 
@@ -108,6 +149,17 @@ def write_parquet(df: DataFrame, path: str, partition_by: Sequence[str] = (), mo
     return path
 
 
+def write_texts(df: DataFrame, path: str, key: str, text: str) -> str:
+    """Write the ``text`` of each row to a file in a folder of its own, ``path/<key>=<value>/``.
+
+    The writer ends every file with a line break, so a text that has one already gives up
+    its own.
+    """
+    body = F.when(F.endswith(text, F.lit("\n")), F.substring(text, F.lit(1), F.length(text) - 1)).otherwise(F.col(text))
+    df.select(key, body.alias("value")).repartition(key).write.partitionBy(key).text(path)
+    return path
+
+
 def write_matrix(df: DataFrame, columns: Sequence[str] | str, path: str) -> str:
     """Write numeric features as CSV with no header, no key and no index.
 

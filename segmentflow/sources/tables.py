@@ -14,6 +14,8 @@ JOB_EVENTS = "job_events"
 METRIC_POINTS = "metric_points"
 ALARM_SPECS = "alarm_specs"
 QUALITY_RULES = "quality_rules"
+LANDING_TEXTS = "landing_texts"
+CONTACT_CHANGES = "contact_changes"
 
 
 def table_path(root: str, name: str) -> str:

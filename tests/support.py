@@ -22,6 +22,11 @@ TABLES = (
     "metric_points",
     "alarm_specs",
     "quality_rules",
+    "contact_changes",
+    "customer",
+    "orders",
+    "lineitem",
+    "part",
 )
 
 

@@ -31,6 +31,7 @@ CASES = [
     (segmentation.category_spend_summary, segmentation.SPEND_PER_CATEGORY_SQL),
     (crm.user_latest_profile, crm.LATEST_PROFILE_PER_USER_SQL),
     (crm.crm_spend_per_user, crm.CRM_SPEND_PER_USER_SQL),
+    (crm.crm_data_build, crm.PURCHASE_SUMMARY_SQL),
     (crm.match_contacts, crm.CONTACT_MATCHES_SQL),
     (crm.contact_email_duplicates, crm.SHARED_CONTACT_EMAILS_SQL),
     (crm.customer_360, crm.CUSTOMER_WIDE_ROW_SQL),
