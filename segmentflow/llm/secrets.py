@@ -3,12 +3,14 @@
 The random-looking strings are found by the Shannon entropy of a window that slides over
 each candidate string.  The counts of the characters in the window are kept and updated
 as one character enters and one leaves; the threshold depends on the class of characters
-that the string is written in.
+that the string is written in, and is what nearly all random strings of that class reach.
 """
 
 from __future__ import annotations
 
 import math
+from collections import Counter
+from collections.abc import Iterator
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,18 +24,55 @@ HEX = r"(?<![0-9a-f])[0-9a-f]{32,}"
 KINDS = ("assign", "access", "hex", "entropy")
 
 WINDOW = 20
-CANDIDATE = r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*[0-9])[A-Za-z0-9+/_=-]{20,}"
-#: Class of characters, and the bits per character from which a window of it is a secret.
-CLASSES = ((r"^[0-9]+$", 9.0), (r"^[0-9a-fA-F]+$", 3.0), (r"^[a-z0-9]+$", 3.7), (r"^[A-Z0-9]+$", 3.7), (r"", 3.9))
-#: Harmless strings: UUIDs, dates, paths and words joined by dashes or underscores, placeholders.
+CANDIDATE = r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{20,}"
+#: Classes of characters, the narrowest first, and how many different characters each has.
+CLASSES = (
+    (r"^[0-9]+$", 10), (r"^([0-9a-f]+|[0-9A-F]+)$", 16), (r"^([a-z]+|[A-Z]+)$", 26), (r"^([a-z0-9]+|[A-Z0-9]+)$", 36), (r"^[A-Za-z]+$", 52), (r"", 62),
+)
+#: Share of the random windows of a class that may stay below its threshold.
+MISSED = 0.01
+#: Part of a path or name.  Without a capital it is shorter than the window, so a key of letters alone is none.
+WORD = r"([A-Z][a-z]+([A-Z][a-z]{2,})*+|[a-z]{1,19}([A-Z][a-z]{2,})*+|[A-Z]{1,19}|[0-9]{1,4})"
+#: Harmless strings: UUIDs, dates, paths and words joined by dashes, underscores or capitals, long
+#: words (at most one of the rare letters j, k, q, v, w, x, y and z), placeholders.  Groups repeat without backtracking (*+),
+#: which would need stack for every repeat.
 ALLOWED = (
     r"^[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}$",
     r"^[0-9]{4}-[0-9]{2}-[0-9]{2}",
-    r"^[/_=-]?([A-Za-z]+|[0-9]{1,4})([/_=-]+([A-Za-z]+|[0-9]{1,4}))*[/_=-]?$",
+    rf"^[/_=-]?{WORD}([/_=-]+{WORD})*+[/_=-]?$",
+    r"^(?=([a-z]+|[A-Z]+)$)(?i:[a-ilm-pr-u]*+[a-z]?+[a-ilm-pr-u]*+)$",
     r"(?i)example|placeholder|changeme|x{6}|0{8}|12345678",
 )
 
 
+def partitions(total: int, largest: int) -> Iterator[list[int]]:
+    """Every way to write ``total`` as a sum of falling numbers up to ``largest``."""
+    if total == 0:
+        yield []
+    for first in range(min(total, largest), 0, -1):
+        for rest in partitions(total - first, first):
+            yield [first, *rest]
+
+
+def random_entropy(letters: int, missed: float = MISSED, window: int = WINDOW) -> float:
+    """Bits per character that all but a share ``missed`` of random windows over ``letters`` characters reach.
+
+    Exact: the windows are counted by how often each of their characters occurs.
+    """
+    shares = []
+    for counts in partitions(window, window):
+        if len(counts) <= letters:
+            orders = math.factorial(window) // math.prod(map(math.factorial, counts))
+            choices = math.perm(letters, len(counts)) // math.prod(map(math.factorial, Counter(counts).values()))
+            shares.append((math.log2(window) - sum(c * math.log2(c) for c in counts) / window, orders * choices / letters**window))
+    below = 0.0
+    for bits, share in sorted(shares):
+        below += share
+        if below > missed:
+            return bits - 1e-9  # sums in another order differ in the last digits
+    return 0.0
+
+
 def matches(text: Column, pattern: str) -> Column:
     """``start``, ``end`` (in characters) and ``text`` of the pattern's matches, leftmost first.
 
@@ -90,9 +129,9 @@ def highest_entropy(value: Column, window: int = WINDOW) -> Column:
 
 def looks_random(value: Column) -> Column:
     """Whether a string's entropy reaches the threshold of its characters' class and no allow-list rule fits."""
-    threshold = F.lit(CLASSES[-1][1])
-    for pattern, bits in reversed(CLASSES[:-1]):
-        threshold = F.when(value.rlike(pattern), bits).otherwise(threshold)
+    threshold = F.lit(random_entropy(CLASSES[-1][1]))
+    for pattern, letters in reversed(CLASSES[:-1]):
+        threshold = F.when(value.rlike(pattern), random_entropy(letters)).otherwise(threshold)
     allowed = F.lit(False)
     for pattern in ALLOWED:
         allowed = allowed | value.rlike(pattern)
