@@ -2,17 +2,18 @@
 
 A known word scores the logarithm of its frequency in each language.  An unseen one scores
 the mean of its longest character grams that any language knows.  The model is fitted on a
-bounded number of labelled documents and has a bounded number of words and grams.
+bounded number of labelled documents and has a bounded number of words and grams.  Each
+language has an equal share of them, so that a rare one is learned beside common ones.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from segmentflow.llm.common import stored
@@ -34,12 +35,19 @@ class LanguageModel:
         self.known = dict(self.words)
 
     def table(self, counts: pd.DataFrame, smoothing: float) -> tuple[dict[str, int], np.ndarray]:
-        """Rows of a ``(lang, term, n)`` table as ``term -> row`` and its log frequencies."""
+        """Rows of a ``(lang, term, n)`` table as ``term -> row`` and its log frequencies.
+
+        Counts are scaled to the same sum in every language; otherwise the smoothing would
+        make unseen terms likelier the fewer texts a language has.
+        """
         terms, row = np.unique(counts["term"].to_numpy(dtype=str), return_inverse=True)
         column = [self.languages.index(x) for x in counts["lang"]]
-        seen = np.full((len(terms), len(self.languages)), smoothing)
+        seen = np.zeros((len(terms), len(self.languages)))
         np.add.at(seen, (row, column), counts["n"].to_numpy(dtype=float))
-        return {str(t): i for i, t in enumerate(terms)}, np.log(seen / seen.sum(axis=0)).astype(np.float32)
+        total = seen.sum(axis=0)
+        largest = total.max(initial=1)
+        seen = seen * (largest / np.maximum(total, 1)) + smoothing
+        return {str(t): i for i, t in enumerate(terms)}, np.log(seen / (largest + smoothing * len(terms))).astype(np.float32)
 
     def unseen(self, word: str) -> list[float]:
         """The mean of the word's longest known grams."""
@@ -80,19 +88,45 @@ def held_out(doc_id: Column) -> Column:
     return F.crc32(doc_id.cast("string")) % 4 == 2
 
 
+def even_quota(sizes: Sequence[int], total: int) -> int:
+    """The most that each language can have of ``total``; what small ones leave goes to the others."""
+    left = sorted(sizes, reverse=True)
+    while left and left[-1] * len(left) <= total:
+        total -= left.pop()
+    return max(total // len(left), 1) if left else max(sizes, default=1)
+
+
+def most_frequent(counts: DataFrame, total: int) -> pd.DataFrame:
+    """Rows of ``(lang, term, n)`` whose term is among the most frequent of any language, about ``total`` terms.
+
+    Where only some terms with the same count fit, a hash chooses them.
+    """
+    levels = counts.groupBy("lang", "n").agg(F.count(F.lit(1)).alias("terms"))
+    quota = even_quota([r["size"] for r in levels.groupBy("lang").agg(F.sum("terms").alias("size")).collect()], total)
+    above = Window.partitionBy("lang").orderBy(F.desc("n")).rowsBetween(Window.unboundedPreceding, -1)
+    room = levels.withColumn("room", F.lit(quota) - F.coalesce(F.sum("terms").over(above), F.lit(0)))
+    fits = F.pmod(F.xxhash64("term"), F.col("terms")) < F.col("room")
+    chosen = counts.join(F.broadcast(room), ["lang", "n"]).where(fits).select("term").distinct()
+    return counts.join(chosen, "term", "left_semi").toPandas()
+
+
 def fit_languages(labelled: DataFrame, max_documents: int = 20_000, max_words: int = 150_000, max_grams: int = 100_000) -> LanguageModel:
     """Fit on the ``text`` and ``lang`` of about ``max_documents`` rows, chosen by a hash of the doc_id.
 
-    The most frequent ``max_words`` words and ``max_grams`` grams are kept.  Rows without a
+    About ``max_words`` words and ``max_grams`` grams are kept, the most frequent of each
+    language.  All three numbers are shared out evenly among the languages.  Rows without a
     text or lang teach nothing.
     """
+    spark = labelled.sparkSession
     usable = labelled.where("text is not null and lang is not null")
-    rows = usable.count()
-    if rows > max_documents:
-        usable = usable.where(F.pmod(F.xxhash64("doc_id"), F.lit(rows)) < max_documents)
+    rows = [tuple(r) for r in usable.groupBy("lang").count().collect()]
+    if sum(n for _, n in rows) > max_documents:
+        quota = even_quota([n for _, n in rows], max_documents)
+        sizes = F.broadcast(spark.createDataFrame(rows, "lang string, documents long"))
+        usable = usable.join(sizes, "lang").where(F.pmod(F.xxhash64("doc_id"), F.col("documents")) < quota)
     found = F.regexp_extract_all(F.lower("text"), F.lit(r"\p{L}+"), F.lit(0))
     counted = usable.select("lang", F.explode(found).alias("term")).groupBy("lang", "term").agg(F.count(F.lit(1)).alias("n"))
-    words = stored(counted, labelled.sparkSession, "language")
+    words = stored(counted, spark, "language")
     padded = F.concat(F.lit("<"), "term", F.lit(">"))
     sizes = F.array(*[F.lit(n) for n in range(1, LONGEST_GRAM + 1)])
     of_size = lambda n: F.when(F.length(padded) >= n, F.transform(
@@ -101,9 +135,8 @@ def fit_languages(labelled: DataFrame, max_documents: int = 20_000, max_words: i
         words.select("lang", "n", F.explode(F.flatten(F.array_compact(F.transform(sizes, of_size)))).alias("term"))
         .groupBy("lang", "term").agg(F.sum("n").alias("n"))
     )
-    most = lambda table, count: table.orderBy(F.desc("n"), "term", "lang").limit(count).toPandas()
-    known = most(words, max_words)
-    return LanguageModel(sorted(known["lang"].unique()), known, most(grams, max_grams))
+    languages = sorted(r["lang"] for r in words.select("lang").distinct().collect())
+    return LanguageModel(languages, most_frequent(words, max_words), most_frequent(stored(grams, spark, "language"), max_grams))
 
 
 def identify_language(documents: DataFrame, model: LanguageModel, spark: SparkSession) -> DataFrame:
