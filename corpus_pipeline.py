@@ -18,8 +18,13 @@ from segmentflow.sources.tables import read_table
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keeps documents with a recognised language; one without a label gets the prediction."""
+    """Keeps documents with a recognised language; one without a label gets the prediction.
+
+    If no document teaches a language, all texts with letters stay, without a label.
+    """
     model = language.fit_languages(docs)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     found = language.identify_language(docs, model, spark)
     recognised = found.where(F.col("lang_pred") != language.UNKNOWN)
     return recognised.withColumn("lang", F.coalesce("lang", "lang_pred")).select(*docs.columns)

@@ -3,6 +3,13 @@
 import corpus_pipeline
 
 
+def test_documents_stay_when_none_has_a_language(spark):
+    rows = [(1, "some words"), (2, "été"), (3, "12 ½ !"), (4, ""), (5, None), (6, "中文")]
+    docs = spark.createDataFrame([(n, t, None) for n, t in rows], "doc_id long, text string, lang string")
+    kept = corpus_pipeline.identify_languages(spark, docs, "")
+    assert sorted(map(tuple, kept.collect())) == [(1, "some words", None), (2, "été", None), (6, "中文", None)]
+
+
 def test_stages_keep_the_columns_and_pack_what_is_left(spark, data_dir):
     root = f"{data_dir}/sf0.001"
     docs = spark.read.parquet(f"{root}/documents.parquet")
