@@ -7,7 +7,20 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from segmentflow.llm import decontamination, language, lines, packing, personal, quality, secrets, simhash, vectors, warc
+from segmentflow.llm import (
+    decontamination,
+    language,
+    lines,
+    packing,
+    personal,
+    phrases,
+    pieces,
+    quality,
+    secrets,
+    simhash,
+    vectors,
+    warc,
+)
 from segmentflow.sources.tables import read_table
 
 
@@ -67,3 +80,20 @@ def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
 def document_secrets(spark: SparkSession, root: str) -> DataFrame:
     """Secrets in every document: assignments, access keys, hexadecimal and random-looking strings."""
     return secrets.find_secrets(read_table(spark, root, "documents"))
+
+
+def language_phrases(spark: SparkSession, root: str) -> DataFrame:
+    """The 2,000 phrases of each language that stand out most from the counts of their parts."""
+    return phrases.mine_phrases(read_table(spark, root, "documents"), spark)
+
+
+def document_piece_ids(spark: SparkSession, root: str) -> DataFrame:
+    """Digests of every document's piece ids and of the text that they decode to."""
+    model_file = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    encoded = pieces.encode_texts(read_table(spark, root, "documents"), model_file)
+    return encoded.select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
