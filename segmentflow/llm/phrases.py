@@ -5,6 +5,9 @@ the texts it reads, and stripes of one phrase are then merged element by element
 gives the counts of all phrases one word longer.  A phrase can only be frequent if its parts
 are, so longer ones are counted only where all shorter ones passed; which did is told by a bit
 map of fixed size, in which a chance match costs a count too many but never loses one.
+
+Stripes hold 64-bit hashes instead of words.  The words come back at the end, for frequent
+phrases only.
 """
 
 from __future__ import annotations
@@ -19,174 +22,152 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from segmentflow.llm.common import UPPER, stored
+from segmentflow.llm.common import UPPER, lower_ascii, stored
 
 UNKNOWN = "und"
 LONGEST = 5
-ENDS = b".,;:!?\n\x0b\x0c\r"
+ENDS = ".,;:!?\n\x0b\x0c\r"
 CHUNK_WORDS = 4_000_000
+MERGED_PAIRS = 8_000_000
 MAP_BITS = 26
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
 #: A-Z in lower case, every end of a piece as a full stop, tabs as blanks.
-PLAIN = bytes.maketrans(UPPER.encode() + ENDS + b"\t", UPPER.lower().encode() + b"." * len(ENDS) + b" ")
+PLAIN = bytes.maketrans((UPPER + ENDS + "\t").encode(), (UPPER.lower() + "." * len(ENDS) + " ").encode())
 
-#: A stripe, or a part of one: counts of the words that follow ``phrase``.
-STRIPE = pa.schema([
-    ("lang", pa.string()), ("phrase", pa.string()), ("part", pa.int32()),
-    ("next", pa.list_(pa.string())), ("counts", pa.list_(pa.int64())),
+#: A bundle of stripes: ``phrases`` with the number of their next words, those words, and how often they follow.
+STRIPES = pa.schema([
+    ("size", pa.int32()), ("bucket", pa.int64()), ("phrases", pa.list_(pa.int64())), ("widths", pa.list_(pa.int32())),
+    ("next", pa.list_(pa.int64())), ("counts", pa.list_(pa.int32())),
 ])
-COUNTED = pa.schema([("lang", pa.string()), ("words", pa.list_(pa.string())), ("a", pa.int64()), ("slot", pa.int64())])
+COUNTED = pa.schema([("size", pa.int32()), ("phrase", pa.int64()), ("next", pa.int64()), ("hash", pa.int64()), ("a", pa.int64())])
 
 
-def next_hash(phrases: np.ndarray, words: np.ndarray) -> np.ndarray:
+def longer_hash(phrases: np.ndarray, words: np.ndarray) -> np.ndarray:
     """Hashes of phrases that got one more word, from the hashes of both."""
     mixed = (phrases ^ phrases >> np.uint64(29)) * MIX + words
     return mixed ^ mixed >> np.uint64(32)
 
 
-def phrase_slot(lang: str, words: list[str]) -> int:
-    """The bit that stands for a phrase."""
-    found = np.zeros(1, np.uint64)
-    for word in words:
-        found = next_hash(found, np.array([word_hash(lang, word.encode())], np.uint64))
-    return int(found[0] >> np.uint64(64 - MAP_BITS))
-
-
-def word_hash(lang: str, word: bytes) -> int:
-    return xxhash.xxh64_intdigest(lang.encode() + b" " + word)
-
-
 class WordNumbers(dict):
-    """Numbers words from 1 as they come; 0 is the end of a piece."""
+    """Numbers the words of a language as they come and notes their hashes; 0 is the end of a piece."""
 
-    def __init__(self, lang: str, words: list[tuple[str, bytes]]):
+    def __init__(self, lang: str, hashes: list[int]):
         super().__init__({b".": 0})
-        self.lang, self.words = lang, words
+        self.lang, self.hashes = lang.encode() + b" ", hashes
 
     def __missing__(self, word: bytes) -> int:
-        self.words.append((self.lang, word))
-        self[word] = number = len(self.words) - 1
+        self[word] = number = len(self.hashes)
+        self.hashes.append(xxhash.xxh64_intdigest(self.lang + word, seed=42))
         return number
 
 
-def stripes_of(words: list[tuple[str, bytes]], numbers: np.ndarray, lengths: range, frequent: np.ndarray | None) -> Iterator[pa.RecordBatch]:
-    """Stripes of all phrases of one word less than ``lengths`` in a row of word numbers.
+def word_hash(lang: Column, word: Column) -> Column:
+    """The same hash as a column."""
+    return F.xxhash64(F.concat(lang, F.lit(" "), word))
+
 
-    ``frequent`` has a bit for every frequent phrase of one word less than the first length.
+def bundle_stripes(numbers: np.ndarray, hashes: np.ndarray, sizes: range, frequent: np.ndarray, buckets: int) -> Iterator[pa.RecordBatch]:
+    """Stripes of the phrases of ``sizes`` words in a row of word numbers, as one bundle per bucket.
+
+    ``frequent`` has a bit for every frequent phrase of one word less than the smallest size.
+    A phrase's next words are dealt over eight buckets, so that a very common phrase is no hot key.
     """
-    hashes = np.fromiter((word_hash(lang, w) for lang, w in words), np.uint64, len(words))
     starts = np.flatnonzero(numbers)
-    if frequent is not None:
-        found = np.zeros(len(starts), np.uint64)
-        inside = np.ones(len(starts), bool)
-        for n in range(lengths[0] - 1):
-            at = np.minimum(starts + n, len(numbers) - 1)
-            inside &= numbers[at] > 0
-            found = next_hash(found, hashes[numbers[at]])
-        slots = found >> np.uint64(64 - MAP_BITS)
-        inside &= (frequent[slots >> np.uint64(3)] >> (slots & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
-        passed = np.zeros(len(numbers) + LONGEST, bool)
-        passed[starts[inside]] = True
+    ending = np.append(numbers, np.zeros(LONGEST, numbers.dtype))
+    phrases = hashes[numbers[starts]]
+    for n in range(1, sizes[0] - 1):
+        inside = ending[starts + n] > 0
         starts = starts[inside]
-    for length in lengths:
-        if frequent is not None:  # the phrase without its first word must be frequent, too
-            starts = starts[passed[starts + length - lengths[0] + 1]]
-        last = numbers[starts + length - 1] if len(starts) else starts
-        inside = last > 0
-        starts, last = starts[inside], last[inside].astype(np.int64)
-        phrase = np.zeros(len(starts), np.int64)  # equal numbers for equal phrases
-        for n in range(length - 1):
-            phrase = phrase * len(words) + numbers[starts + n]
-            if n:
-                phrase = np.unique(phrase, return_inverse=True)[1]
-        yield from stripe_rows(words, hashes, numbers, starts, length, phrase, last)
-
-
-def stripe_rows(words, hashes, numbers, starts, length, phrase, last) -> Iterator[pa.RecordBatch]:
-    """Counts the pairs of a phrase and its next word and lays them out as stripes, in parts by the next word."""
-    parts = 1024 if length == 1 else 8
-    keys, first, counts = np.unique(phrase * len(words) + last, return_index=True, return_counts=True)
-    if not len(keys):
-        return
-    phrase, last, starts = phrase[first], last[first], starts[first]
-    part = (hashes[last] % np.uint64(parts)).astype(np.int64)
-    group = phrase * parts + part
-    if length == 1:  # the empty phrase has a stripe for each language
-        langs = {lang: n for n, lang in enumerate({lang for lang, _ in words})}
-        group = np.fromiter((langs[words[w][0]] for w in last), np.int64, len(last)) * parts + part
-    order = np.argsort(group, kind="stable")
-    edges = np.flatnonzero(np.diff(group[order], prepend=group[order[0]] - 1))
-    text = np.array([w.decode() for _, w in words], dtype=object)
-    for begin in range(0, len(edges), 50_000):
-        some = edges[begin : begin + 50_000]
-        stop = edges[begin + 50_000] if begin + 50_000 < len(edges) else len(order)
-        heads, body = order[some], order[some[0] : stop]
-        offsets = pa.array(np.append(some, stop) - some[0], pa.int32())
-        yield pa.RecordBatch.from_arrays([
-            pa.array([words[w][0] for w in last[heads]], pa.string()),
-            pa.array([" ".join(p) for p in zip(*(text[numbers[starts[heads] + n]] for n in range(length - 1)))] if length > 1 else [""] * len(heads), pa.string()),
-            pa.array(part[heads], pa.int32()),
-            pa.ListArray.from_arrays(offsets, pa.array(text[last[body]], pa.string())),
-            pa.ListArray.from_arrays(offsets, pa.array(counts[body], pa.int64())),
-        ], schema=STRIPE)
-
-
-def count_texts(batches: Iterator[pa.RecordBatch], lengths: range, frequent) -> Iterator[pa.RecordBatch]:
+        phrases = longer_hash(phrases[inside], hashes[ending[starts + n]])
+    slots = phrases >> np.uint64(64 - MAP_BITS)
+    known = (frequent[slots >> np.uint64(3)] >> (slots & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
+    starts, phrases = starts[known], phrases[known]
+    passed = np.zeros(len(ending) + 1, bool)
+    passed[starts] = True
+    for size in sizes:
+        inside = passed[starts + size - sizes[0] + 1]  # the last words of the longer phrase are frequent, too
+        starts, phrases = starts[inside], phrases[inside]
+        following = hashes[ending[starts + size - 1]]
+        whole = longer_hash(phrases, following)
+        _, first, counts = np.unique(whole, return_index=True, return_counts=True)
+        phrase, word = phrases[first], following[first]
+        bucket = (longer_hash(phrase, word & np.uint64(7)) % np.uint64(buckets)).astype(np.int64)
+        order = np.lexsort((phrase, bucket))
+        if len(order):
+            yield from bundles(size, bucket[order], phrase[order], word[order], counts[order])
+        phrases = whole
+
+
+def bundles(size: int, bucket: np.ndarray, phrase: np.ndarray, word: np.ndarray, counts: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Rows of ``STRIPES`` from pairs sorted by bucket and phrase."""
+    new_bucket = np.diff(bucket, prepend=-1) != 0
+    heads = np.flatnonzero(new_bucket | (np.diff(phrase, prepend=phrase[:1]) != 0))
+    rows = np.flatnonzero(new_bucket)
+    lists = lambda values, edges, kind: pa.ListArray.from_arrays(pa.array(np.append(edges, len(values)), pa.int32()), pa.array(values, kind))
+    row_heads = np.searchsorted(heads, rows)
+    table = pa.RecordBatch.from_arrays([
+        pa.array(np.full(len(rows), size), pa.int32()), pa.array(bucket[rows]),
+        lists(phrase[heads].view(np.int64), row_heads, pa.int64()), lists(np.diff(np.append(heads, len(phrase))), row_heads, pa.int32()),
+        lists(word.view(np.int64), rows, pa.int64()), lists(counts, rows, pa.int32()),
+    ], schema=STRIPES)
+    for begin in range(0, len(rows), 2000):
+        yield table.slice(begin, 2000)
+
+
+def count_texts(batches: Iterator[pa.RecordBatch], sizes: range, frequent, buckets: int) -> Iterator[pa.RecordBatch]:
     """Stripes of the texts of a task, a chunk of words at a time."""
-    bits = None if frequent is None else np.frombuffer(frequent.value, np.uint8)
-    numbers, size, words, known = [], 0, [("", b"")], {}
+    bits = np.frombuffer(frequent.value, np.uint8)
+    numbers, count, hashes, known = [], 0, [0], {}
     for batch in batches:
         for lang, text in zip(batch["lang"].to_pylist(), batch["text"]):
             if lang not in known:
-                known[lang] = WordNumbers(lang, words)
+                known[lang] = WordNumbers(lang, hashes)
             tokens = text.as_buffer().to_pybytes().translate(PLAIN).replace(b".", b" . ").split()
-            numbers.append(np.fromiter(map(known[lang].__getitem__, tokens), np.int32, len(tokens)))
-            numbers.append(np.zeros(1, np.int32))
-            size += len(tokens)
-            if size >= CHUNK_WORDS:
-                yield from stripes_of(words, np.concatenate(numbers), lengths, bits)
-                numbers, size, words, known = [], 0, [("", b"")], {}
-    if size:
-        yield from stripes_of(words, np.concatenate(numbers), lengths, bits)
+            numbers += [np.fromiter(map(known[lang].__getitem__, tokens), np.int32, len(tokens)), np.zeros(1, np.int32)]
+            count += len(tokens)
+            if count >= CHUNK_WORDS:
+                yield from bundle_stripes(np.concatenate(numbers), np.array(hashes, np.uint64), sizes, bits, buckets)
+                numbers, count, hashes, known = [], 0, [0], {}
+    if count:
+        yield from bundle_stripes(np.concatenate(numbers), np.array(hashes, np.uint64), sizes, bits, buckets)
 
 
 def merge_stripes(batches: Iterator[pa.RecordBatch], least: int) -> Iterator[pa.RecordBatch]:
-    """Phrases counted ``least`` times or more, from stripes whose parts of one key follow each other."""
-    key, merged, rows = None, {}, []
+    """Adds up the bundles of each bucket, which follow each other; keeps phrases counted ``least`` times or more."""
 
-    def close() -> None:
-        lang, phrase, _ = key
-        for word, count in merged.items():
-            if count >= least:
-                words = [*phrase.split(" "), word] if phrase else [word]
-                rows.append((lang, words, count, phrase_slot(lang, words)))
+    def merge(parts: list[tuple]) -> list[tuple]:
+        phrase, word, counts = map(np.concatenate, zip(*parts))
+        whole, first, place = np.unique(longer_hash(phrase, word), return_index=True, return_inverse=True)
+        return [(phrase[first], word[first], np.bincount(place, counts, len(whole)).astype(np.int64))]
 
-    def batch_of(found: list[tuple]) -> pa.RecordBatch:
-        columns = list(zip(*found)) or [()] * len(COUNTED)
-        return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, COUNTED.types)], schema=COUNTED)
+    def finish(key: tuple, parts: list[tuple]) -> pa.RecordBatch:
+        ((phrase, word, counts),) = merge(parts)
+        kept = counts >= least
+        phrase, word = phrase[kept], word[kept]
+        columns = [np.full(len(word), key[0], np.int32), phrase.view(np.int64), word.view(np.int64), longer_hash(phrase, word).view(np.int64), counts[kept]]
+        return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], schema=COUNTED)
 
+    current, parts, held = None, [], 0
     for batch in batches:
-        counts, nexts = batch["counts"], batch["next"]
-        keys = zip(*(batch[c].to_pylist() for c in ("lang", "phrase", "part")))
-        for n, found in enumerate(keys):
-            if found != key:
-                if key:
-                    close()
-                key, merged = found, {}
-            for word, count in zip(nexts[n].as_py(), counts[n].as_py()):
-                merged[word] = merged.get(word, 0) + count
-        if len(rows) > 10_000:
-            yield batch_of(rows)
-            rows = []
-    if key:
-        close()
-    yield batch_of(rows)
+        for n, key in enumerate(zip(batch["size"].to_pylist(), batch["bucket"].to_pylist())):
+            if key != current and parts:
+                yield finish(current, parts)
+                parts, held = [], 0
+            current = key
+            phrases, widths, word, counts = (batch[c][n].values.to_numpy() for c in ("phrases", "widths", "next", "counts"))
+            parts.append((np.repeat(phrases.view(np.uint64), widths), word.view(np.uint64), counts))
+            held += len(word)
+            if held > MERGED_PAIRS:
+                parts = merge(parts)
+                held = len(parts[0][0]) // 2
+    if parts:
+        yield finish(current, parts)
 
 
 def frequent_map(counted: DataFrame, spark: SparkSession):
-    """The bit map of the phrases of a table, sent to all executors; 8 MB, however many phrases there are."""
-    slot = F.col("slot") + 1  # buckets of bits start at 1
+    """The bit map of the phrases in a table, sent to all executors; 8 MB, however many phrases there are."""
+    slot = F.shiftrightunsigned("hash", 64 - MAP_BITS) + 1  # buckets of bits start at 1
     blocks = counted.groupBy(F.bitmap_bucket_number(slot).alias("block")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(slot)).alias("bits"))
     bits = bytearray(2**MAP_BITS // 8)
     for block, found in blocks.toLocalIterator():
@@ -195,23 +176,35 @@ def frequent_map(counted: DataFrame, spark: SparkSession):
     return spark.sparkContext.broadcast(bytes(bits))
 
 
-def count_phrases(texts: DataFrame, spark: SparkSession, least: int) -> tuple[DataFrame, DataFrame]:
-    """All phrases of up to five words counted ``least`` times or more, and the number of words per language."""
-
-    def stripes(lengths: range, frequent=None) -> DataFrame:
-        return texts.mapInArrow(functools.partial(count_texts, lengths=lengths, frequent=frequent), from_arrow_schema(STRIPE))
+def count_words(texts: DataFrame, spark: SparkSession) -> DataFrame:
+    """``lang``, ``word`` and how often it occurs, ``a``."""
+    word = F.explode(F.split(lower_ascii(F.col("text")), "[.,;:!?\\x0A-\\x0D \\t]+")).alias("word")
+    return stored(texts.select("lang", word).where("word != ''").groupBy("lang", "word").agg(F.count(F.lit(1)).alias("a")), spark, "phrases")
 
-    def merged(found: DataFrame) -> DataFrame:
-        keys = ["lang", "phrase", "part"]
-        together = found.repartition(*keys).sortWithinPartitions(*keys)
-        return stored(together.mapInArrow(functools.partial(merge_stripes, least=least), from_arrow_schema(COUNTED)), spark, "phrases")
 
-    single = stored(stripes(range(1, 2)), spark, "phrases")
-    totals = single.groupBy("lang").agg(F.sum(F.aggregate("counts", F.lit(0).cast("long"), lambda a, b: a + b)).alias("n"))
-    words = merged(single)
-    pairs = merged(stripes(range(2, 3), frequent_map(words, spark)))
-    longer = merged(stripes(range(3, LONGEST + 1), frequent_map(pairs, spark)))
-    return words.unionByName(pairs).unionByName(longer).drop("slot"), totals
+def count_phrases(texts: DataFrame, spark: SparkSession, least: int) -> tuple[DataFrame, DataFrame]:
+    """All phrases of up to five words counted ``least`` times or more, and the number of words per language."""
+    every = count_words(texts, spark)
+    totals = every.groupBy("lang").agg(F.sum("a").alias("n"))
+    total = totals.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
+    buckets = max(64, total // 1_000_000)
+    words = every.where(F.col("a") >= least).select("lang", F.array("word").alias("words"), "a", word_hash(F.col("lang"), F.col("word")).alias("hash"))
+
+    def merged(sizes: range, shorter: DataFrame) -> DataFrame:
+        count = functools.partial(count_texts, sizes=sizes, frequent=frequent_map(shorter, spark), buckets=buckets)
+        stripes = texts.mapInArrow(count, from_arrow_schema(STRIPES)).repartition("size", "bucket").sortWithinPartitions("size", "bucket")
+        return stored(stripes.mapInArrow(functools.partial(merge_stripes, least=least), from_arrow_schema(COUNTED)), spark, "phrases")
+
+    pairs = merged(range(2, 3), words)
+    longer = merged(range(3, LONGEST + 1), pairs)
+    last = words.select(F.col("hash").alias("next"), F.col("words").alias("last"))
+    levels = [words]
+    for size in range(2, LONGEST + 1):
+        found = (pairs if size == 2 else longer).where(F.col("size") == size).drop("size")
+        begin = levels[-1].select("lang", "words", F.col("hash").alias("phrase"))
+        spelled = found.join(begin, "phrase").join(last, "next").withColumn("words", F.concat("words", "last"))
+        levels.append(stored(spelled.select("lang", "words", "a", "hash"), spark, "phrases"))
+    return functools.reduce(DataFrame.unionByName, levels).drop("hash"), totals
 
 
 def joined(words: Column) -> Column:
