@@ -2,8 +2,8 @@
 
 A known word scores the logarithm of its frequency in each language.  An unseen one scores
 the mean of its longest character grams that any language knows.  The model is fitted on a
-bounded number of labelled documents and has a bounded number of words and grams.  Each
-language has an equal share of them, so that a rare one is learned beside common ones.
+bounded number of labelled documents and keeps all their words and grams.  Each language has
+an equal share of the documents, so that a rare one is learned beside common ones.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from segmentflow.llm.common import stored
@@ -30,8 +30,7 @@ class LanguageModel:
     def __init__(self, languages: list[str], words: pd.DataFrame, grams: pd.DataFrame):
         self.languages = languages
         self.words, self.scores = self.table(words, 0.1)
-        rows, scores = self.table(grams, 0.5)
-        self.grams = dict(zip(rows, map(tuple, scores.tolist())))
+        self.grams, self.gram_scores = self.table(grams, 0.5)
         self.known = dict(self.words)
 
     def table(self, counts: pd.DataFrame, smoothing: float) -> tuple[dict[str, int], np.ndarray]:
@@ -49,14 +48,14 @@ class LanguageModel:
         seen = seen * (largest / np.maximum(total, 1)) + smoothing
         return {str(t): i for i, t in enumerate(terms)}, np.log(seen / (largest + smoothing * len(terms))).astype(np.float32)
 
-    def unseen(self, word: str) -> list[float]:
+    def unseen(self, word: str) -> np.ndarray:
         """The mean of the word's longest known grams."""
         padded = f"<{word}>"
         for size in range(min(LONGEST_GRAM, len(padded)), 0, -1):
             parts = [padded[i : i + size] for i in range(len(padded) - size + 1)]
             if found := [self.grams[g] for g in parts if g in self.grams]:
-                return [sum(scores) / len(found) for scores in zip(*found)]
-        return [0.0] * len(self.languages)
+                return self.gram_scores[found].mean(axis=0)
+        return np.zeros(len(self.languages))
 
     def add(self, word: str) -> int:
         """Row in ``scores`` of a word not met before."""
@@ -96,26 +95,10 @@ def even_quota(sizes: Sequence[int], total: int) -> int:
     return max(total // len(left), 1) if left else max(sizes, default=1)
 
 
-def most_frequent(counts: DataFrame, total: int) -> pd.DataFrame:
-    """Rows of ``(lang, term, n)`` whose term is among the most frequent of any language, about ``total`` terms.
-
-    Where only some terms with the same count fit, a hash chooses them.
-    """
-    levels = counts.groupBy("lang", "n").agg(F.count(F.lit(1)).alias("terms"))
-    quota = even_quota([r["size"] for r in levels.groupBy("lang").agg(F.sum("terms").alias("size")).collect()], total)
-    above = Window.partitionBy("lang").orderBy(F.desc("n")).rowsBetween(Window.unboundedPreceding, -1)
-    room = levels.withColumn("room", F.lit(quota) - F.coalesce(F.sum("terms").over(above), F.lit(0)))
-    fits = F.pmod(F.xxhash64("term"), F.col("terms")) < F.col("room")
-    chosen = counts.join(F.broadcast(room), ["lang", "n"]).where(fits).select("term").distinct()
-    return counts.join(chosen, "term", "left_semi").toPandas()
-
-
-def fit_languages(labelled: DataFrame, max_documents: int = 20_000, max_words: int = 150_000, max_grams: int = 100_000) -> LanguageModel:
+def fit_languages(labelled: DataFrame, max_documents: int = 5_000) -> LanguageModel:
     """Fit on the ``text`` and ``lang`` of about ``max_documents`` rows, chosen by a hash of the doc_id.
 
-    About ``max_words`` words and ``max_grams`` grams are kept, the most frequent of each
-    language.  All three numbers are shared out evenly among the languages.  Rows without a
-    text or lang teach nothing.
+    They are shared out evenly among the languages.  Rows without a text or lang teach nothing.
     """
     spark = labelled.sparkSession
     usable = labelled.where("text is not null and lang is not null")
@@ -136,7 +119,7 @@ def fit_languages(labelled: DataFrame, max_documents: int = 20_000, max_words: i
         .groupBy("lang", "term").agg(F.sum("n").alias("n"))
     )
     languages = sorted(r["lang"] for r in words.select("lang").distinct().collect())
-    return LanguageModel(languages, most_frequent(words, max_words), most_frequent(stored(grams, spark, "language"), max_grams))
+    return LanguageModel(languages, words.toPandas(), grams.toPandas())  # as many as the labelled documents hold
 
 
 def identify_language(documents: DataFrame, model: LanguageModel, spark: SparkSession) -> DataFrame:

@@ -31,37 +31,63 @@ def half_keys(line: Column) -> Column:
     return F.array(*keys)
 
 
+def pieces(line: Column) -> Column:
+    return F.regexp_extract_all(line, F.lit(f"(?s).{{1,{PIECE}}}"), F.lit(0))
+
+
+def piece_keys(parts: Column) -> Column:
+    return F.transform(parts, lambda part, n: F.xxhash64(n, part))
+
+
+def combined(keys: Column) -> Column:
+    return F.aggregate(keys, F.lit(0).cast("long"), lambda a, b: a.bitwiseXOR(b))
+
+
 def line_key(line: Column) -> Column:
-    """Hash of a line, made from the hashes of its pieces like those of the variants."""
-    count = F.ceil(F.length(line) / PIECE).cast("int")
-    return F.xxhash64(F.transform(F.sequence(F.lit(1), count), lambda n: F.xxhash64(F.substring(line, (n - 1) * PIECE + 1, F.lit(PIECE)))))
+    """Hash of a line, combined from the hashes of its numbered pieces."""
+    return combined(piece_keys(pieces(line)))
 
 
 def deletion_variants(line: Column) -> Column:
     """``(key, position)`` of every text that deleting one character of ``line`` gives.
 
     The key equals ``line_key`` of that text.  A deletion changes its own piece and shifts
-    the pieces after it by one character, so a variant costs one piece and not the line.
+    the pieces after it by one character.  The pieces before and after are combined once for
+    all deletions in a piece, so a variant costs one piece, however long the line is.
     """
-    size = F.length(line)
-    at = lambda first, count: F.transform(F.sequence(F.lit(1), count), lambda n: F.xxhash64(F.substring(line, (n - 1) * PIECE + first, F.lit(PIECE))))
-    count = F.ceil(size / PIECE).cast("int")
-    shifted_count = F.ceil((size - 1) / PIECE).cast("int")
-
-    def of_piece(n: Column, whole: Column, shifted: Column) -> Column:
-        start = (n - 1) * PIECE
-        before, after = F.slice(whole, F.lit(1), n - 1), F.slice(shifted, n + 1, F.lit(2**30))
-        own = F.substring(line, start + 1, F.lit(PIECE + 1))
-        return let(F.struct(before.alias("before"), after.alias("after"), own.alias("own")), lambda p: F.transform(
-            F.sequence(F.lit(1), F.least(F.lit(PIECE), size - start)),
+
+    def of_piece(n: Column, h: Column) -> Column:
+        others = combined(F.concat(F.slice(h["whole"], F.lit(1), n), F.slice(h["shifted"], n + 2, F.lit(2**30))))
+        own = F.concat(F.get(h["texts"], n), F.coalesce(F.substring(F.get(h["texts"], n + 1), 1, 1), F.lit("")))
+        return let(F.struct(others.alias("others"), own.alias("own"), F.length(F.get(h["texts"], n)).alias("size")), lambda p: F.transform(
+            F.sequence(F.lit(1), p["size"]),
             lambda i: let(F.concat(F.substring(p["own"], F.lit(1), i - 1), F.substring(p["own"], i + 1, F.lit(PIECE))), lambda rest: F.struct(
-                F.xxhash64(F.concat(p["before"], F.when(rest == "", F.array().cast("array<bigint>")).otherwise(F.array(F.xxhash64(rest))), p["after"])).alias("key"),
-                (start + i).alias("position"),
+                F.when(rest == "", p["others"]).otherwise(p["others"].bitwiseXOR(F.xxhash64(n, rest))).alias("key"),
+                (n * PIECE + i).alias("position"),
             )),
         ))
 
-    return let(F.struct(at(1, count).alias("whole"), at(2, shifted_count).alias("shifted")), lambda h: F.flatten(
-        F.transform(F.sequence(F.lit(1), count), lambda n: of_piece(n, h["whole"], h["shifted"]))))
+    shifted = piece_keys(pieces(F.substring(line, 2, 2**31 - 1)))
+    return let(pieces(line), lambda texts: let(
+        F.struct(texts.alias("texts"), piece_keys(texts).alias("whole"), shifted.alias("shifted")),
+        lambda h: F.flatten(F.transform(F.sequence(F.lit(0), F.size(h["texts"]) - 1), lambda n: of_piece(n, h)))))
+
+
+def one_edit_apart(a: Column, b: Column) -> Column:
+    """Whether one replaced, inserted or missing character tells two different texts apart.
+
+    Compares what follows the first difference, in time that grows with the length and not its square.
+    """
+    difference = lambda x, y: F.array_position(F.zip_with(x, y, lambda i, j: i.eqNullSafe(j)), False).cast("int")
+    letters = lambda part: F.regexp_extract_all(F.coalesce(part, F.lit("")), F.lit("(?s)."), F.lit(0))
+    rest = lambda text, start: F.substring(text, start, F.lit(2**31 - 1))
+
+    def first_difference(texts: Column) -> Column:
+        piece = difference(texts["a"], texts["b"])
+        return let(piece, lambda n: (n - 1) * PIECE + difference(letters(F.get(texts["a"], n - 1)), letters(F.get(texts["b"], n - 1))))
+
+    return let(let(F.struct(pieces(a).alias("a"), pieces(b).alias("b")), first_difference), lambda at: (
+        (rest(a, at + 1) == rest(b, at + 1)) | (rest(a, at) == rest(b, at + 1)) | (rest(a, at + 1) == rest(b, at))))
 
 
 def document_lines(documents: DataFrame, min_chars: int) -> DataFrame:
@@ -88,7 +114,7 @@ def near_partners(lines: DataFrame, spark: SparkSession) -> DataFrame:
     )
     found = stored(met.where("partner < place").groupBy("place").agg(F.min("partner").alias("partner")), spark, "lines")
     both = found.join(lines, "place").join(lines.select(F.col("place").alias("partner"), F.col("line").alias("earlier")), "partner")
-    return both.where(F.levenshtein("line", "earlier", 1) == 1).select("place", "partner")
+    return both.where(one_edit_apart(F.col("line"), F.col("earlier"))).select("place", "partner")
 
 
 def repeated_lines(documents: DataFrame, spark: SparkSession, min_chars: int = 10) -> DataFrame:

@@ -92,6 +92,8 @@ def fit_rules(labelled: DataFrame, names: list[str], label: str, trees: int = 20
     assembled = VectorAssembler(inputCols=names, outputCol="features").transform(labelled.withColumn("label", F.col(label).cast("double")))
     boosted = GBTClassifier(maxIter=trees, maxDepth=depth, stepSize=0.3, seed=7).fit(assembled)
     rules = sorted(tree_rules(boosted.toDebugString, names))
+    if not rules:  # the statistics do not tell the labels apart
+        return RuleEnsemble(math.log(share / (1 - share)), ())
     marks = labelled.select(F.col(label).cast("double").alias("label"), *[holds(r).cast("double").alias(f"r{n}") for n, r in enumerate(rules)])
     vectors = VectorAssembler(inputCols=[f"r{n}" for n in range(len(rules))], outputCol="features").transform(marks)
     lasso = LogisticRegression(elasticNetParam=1.0, regParam=penalty, standardization=False, maxIter=200).fit(vectors)
@@ -109,8 +111,8 @@ def score_quality(documents: DataFrame, labels: DataFrame, spark: SparkSession,
 
     Learns from ``labels`` (``doc_id``, ``quality`` of 0 or 1) without the held-out ones, on
     about ``max_labelled`` rows chosen by a hash of the doc_id.  Only the text decides a
-    score; null texts count as empty.  Without two different labels every document gets the
-    labels' share of ones.  Repeated documents each get a row.
+    score; null texts count as empty.  Without two different labels, or if no statistic tells
+    them apart, every document gets the labels' share of ones.  Repeated documents each get a row.
     """
     statistics = text_statistics(F.col("text"))
     names = list(statistics)

@@ -21,3 +21,11 @@ def test_stages_keep_the_columns_and_pack_what_is_left(spark, data_dir):
     assert counts == sorted(counts, reverse=True) and counts[-1] > counts[0] / 2
     packed = corpus_pipeline.run(spark, root)
     assert packed.select("doc_id").distinct().count() == counts[-1]
+
+
+def test_columns_named_like_predictions_stay_as_they_are(spark):
+    rows = [(1, "some words", "en", 0.5, "x", "d"), (2, "more words", None, None, "y", "e"), (3, "12", None, 1.0, "z", "f")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, score double, lang_pred string, document string")
+    kept = corpus_pipeline.identify_languages(spark, docs, "")
+    assert kept.columns == docs.columns
+    assert sorted(map(tuple, kept.collect())) == [rows[0], (2, "more words", "en", None, "y", "e")]
