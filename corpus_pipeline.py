@@ -25,9 +25,10 @@ def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
     model = language.fit_languages(docs)
     if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    found = language.identify_language(docs, model, spark)
-    recognised = found.where(F.col("lang_pred") != language.UNKNOWN)
-    return recognised.withColumn("lang", F.coalesce("lang", "lang_pred")).select(*docs.columns)
+    rows = docs.select(F.struct("*").alias("document"), "text")  # apart from the columns that the prediction adds
+    recognised = language.identify_language(rows, model, spark).where(F.col("lang_pred") != language.UNKNOWN)
+    own = {c: F.col("document")[c] for c in docs.columns}
+    return recognised.select(*[c.alias(name) for name, c in (own | {"lang": F.coalesce(own["lang"], "lang_pred")}).items()])
 
 
 def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -9,22 +9,15 @@ from pyspark.sql.streaming import StreamingQuery
 from segmentflow.operators.monitoring import failure_alerts, flat_events, match_events
 from segmentflow.streaming.common import write_batch
 
-DEFAULT_LATENESS = "6 hours"
-
-
-def unique_event_stream(events: DataFrame, lateness: str = DEFAULT_LATENESS) -> DataFrame:
-    """Events with redeliveries (same event_id) dropped; events later than ``lateness``
-    behind the newest event time seen are dropped too, which bounds the dedup state."""
-    return events.withWatermark("time", lateness).dropDuplicatesWithinWatermark(["event_id"])
-
 
 def start_alert_stream(
-    events: DataFrame, alerts_root: str, quality_root: str, checkpoint: str, lateness: str = DEFAULT_LATENESS, available_now: bool = True
+    events: DataFrame, alerts_root: str, quality_root: str, checkpoint: str, available_now: bool = True
 ) -> StreamingQuery:
     """Route job events as they arrive: failures become alert messages, successes are
     handed to the quality check.  Each micro-batch writes its own folders, so a replayed
-    batch rewrites rather than repeats; the checkpoint holds offsets and seen ids."""
-    routed = match_events(unique_event_stream(events, lateness))
+    batch rewrites rather than repeats.  However late an event or its redelivery arrives, it
+    counts once: the checkpoint holds the offsets and the ids of all routed events seen."""
+    routed = match_events(events).dropDuplicates(["event_id"])
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
