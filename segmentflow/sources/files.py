@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -82,45 +82,74 @@ def read_csv_by_header(spark: SparkSession, headers: DataFrame) -> DataFrame:
     return out
 
 
-def read_csv_records(spark: SparkSession, headers: DataFrame, columns: Sequence[str]) -> DataFrame:
+def csv_record_texts(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
+    """The text of every record of CSV files: ``source_path, record, text``, numbered from 1 without empty lines.
+
+    Files are read in ranges by as many tasks as they need.  A line break ends a record if
+    the quotes before it in the file are even in number.  Each range counts its quotes and,
+    for either case, the records that start in it; sums over the ranges before it then tell
+    which case holds and what its first record's number is.
+    """
+    lines = spark.read.option("lineSep", "\n").text(paths if isinstance(paths, str) else list(paths)).select(
+        F.col("_metadata.file_path").alias("source_path"),
+        F.col("_metadata.file_block_start").alias("range"),
+        F.monotonically_increasing_id().alias("row"),
+        "value",
+        (F.length("value") - F.length(F.replace("value", F.lit('"')))).alias("quotes"),
+        F.col("value").isin("", "\r").alias("empty"),
+    )
+    within = Window.partitionBy("source_path", "range").orderBy("row")
+    earlier = within.rowsBetween(Window.unboundedPreceding, -1)
+    starts = lambda odd: F.when((F.col("odd") == odd) & ~F.col("empty"), 1).otherwise(0)
+    marked = lines.withColumn("odd", F.coalesce(F.sum("quotes").over(earlier), F.lit(0)) % 2).withColumns(
+        {"if_even": F.sum(starts(0)).over(within), "if_odd": F.sum(starts(1)).over(within)})
+
+    before = Window.partitionBy("source_path").orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
+    sum_before = lambda c: F.coalesce(F.sum(c).over(before), F.lit(0))
+    ranges = (
+        marked.groupBy("source_path", "range").agg(F.sum("quotes").alias("quotes"), F.max("if_even").alias("even"), F.max("if_odd").alias("uneven"))
+        .withColumn("begins_odd", sum_before("quotes") % 2)
+        .withColumn("records_before", sum_before(F.when(F.col("begins_odd") == 0, F.col("even")).otherwise(F.col("uneven"))))
+        .select("source_path", "range", "begins_odd", "records_before")
+    )
+    own = F.when(F.col("begins_odd") == 0, F.col("if_even")).otherwise(F.col("if_odd"))
+    numbered = marked.join(ranges, ["source_path", "range"]).withColumn("record", (F.col("records_before") + own).cast("int"))
+    in_record = numbered.where(~F.col("empty") | (F.col("odd") != F.col("begins_odd")))
+    text = F.array_join(F.array_sort(F.collect_list(F.struct("range", "row", "value")))["value"], "\n")
+    return in_record.groupBy("source_path", "record").agg(F.regexp_replace(text, r"\r\z", "").alias("text"))
+
+
+def csv_cells(record: Column) -> Column:
+    """The cells of a CSV record as written, without their enclosing quotes; empty ones are null.
+
+    Between quotes every second part lies outside a quoted cell, and only commas there divide
+    cells.  They are marked by U+FFFF, which is no character and never part of a text.
+    """
+    parts = F.transform(F.split(record, '"'), lambda p, n: F.when(n % 2 == 0, F.replace(p, F.lit(","), F.lit("\uffff"))).otherwise(p))
+    quoted = lambda c: F.startswith(c, F.lit('"')) & F.endswith(c, F.lit('"')) & (F.length(c) > 1)
+    bare = lambda c: F.when(quoted(c), F.replace(F.substring(c, F.lit(2), F.length(c) - 2), F.lit('""'), F.lit('"'))).otherwise(c)
+    return F.transform(F.split(F.array_join(parts, '"'), "\uffff"), lambda c: F.nullif(bare(c), F.lit("")))
+
+
+def read_csv_records(spark: SparkSession, paths: str | Sequence[str], columns: Sequence[str]) -> DataFrame:
     """Every record below the headers of CSV files, read by the full quoting rules.
 
     Quoted cells may hold commas, line breaks and doubled quotes.  Returns ``source_path``,
     ``line_no`` (the record's number in its file, the header being 1; empty lines do not
     count), ``columns`` matched to the header in any case, and ``rejected``.  A record with
     more or fewer cells than its header keeps its number but no cells, and ``rejected``
-    names the reason.  ``headers`` is :func:`read_headers`' output.  A file is read by one
-    task, because a line break may be part of a cell.
+    names the reason.  Files of any size and with any headers are read at once.
     """
-    groups = (
-        headers.groupBy(F.transform("header", F.lower).alias("names"))
-        .agg(F.collect_list("source_path").alias("paths"))
-        .collect()
+    records = csv_record_texts(spark, paths).select("source_path", "record", csv_cells(F.col("text")).alias("cells"))
+    headers = records.where("record = 1").select("source_path", F.transform("cells", lambda c: F.lower(F.trim(c))).alias("header"))
+    whole = F.size("cells") == F.size("header")
+    cell = lambda name: F.when(whole, F.get("cells", F.nullif(F.array_position("header", name), F.lit(0)).cast("int") - 1))
+    return records.where("record > 1").join(headers, "source_path").select(
+        "source_path",
+        F.col("record").alias("line_no"),
+        *[cell(c.lower()).alias(c) for c in columns],
+        F.when(~whole, F.concat(F.lit("does not have "), F.size("header").cast("string"), F.lit(" cells"))).alias("rejected"),
     )
-    out = spark.createDataFrame([], ", ".join(["source_path string", "line_no int", *[f"`{c}` string" for c in columns], "rejected string"]))
-    for group in groups:
-        cells = [f"cell_{n}" for n in range(len(group["names"]))]
-        rows = (
-            spark.read.schema(", ".join(f"{c} string" for c in [*cells, "malformed"]))
-            .option("multiLine", True)
-            .option("escape", '"')
-            .option("lineSep", "\n")  # detecting it would also rewrite line breaks inside cells
-            .option("columnNameOfCorruptRecord", "malformed")
-            .csv(group["paths"])
-        )
-        empty = F.col(cells[0]).eqNullSafe("\r") & F.col("malformed").eqNullSafe("" if len(cells) > 1 else None)
-        rows = rows.where(~empty).withColumn(cells[-1], F.regexp_replace(cells[-1], r"\r\z", ""))
-        whole = F.col("malformed").isNull()
-        cell = lambda c: F.when(whole, F.col(cells[group["names"].index(c)])) if c in group["names"] else F.lit(None).cast("string")
-        read = rows.select(
-            F.col("_metadata.file_path").alias("source_path"),
-            F.lit(0).alias("_split"),
-            F.monotonically_increasing_id().alias("_row"),
-            *[cell(c).alias(c) for c in columns],
-            F.when(~whole, F.lit(f"does not have {len(cells)} cells")).alias("rejected"),
-        )
-        out = out.unionByName(number_lines(read, header_lines=0).where("line_no > 1"))
-    return out
 
 
 def number_lines(df: DataFrame, header_lines: int = 1) -> DataFrame:

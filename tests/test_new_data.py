@@ -4,6 +4,7 @@ import csv
 import datetime as dt
 import io
 import os
+import random
 from collections import Counter
 
 import numpy as np
@@ -49,12 +50,35 @@ def test_records_of_landing_files_against_landing_rows(spark, root):
     assert got == want, diff(got, want)
 
 
+@pytest.mark.parametrize("range_bytes", [7, 64, 1000])
+def test_records_do_not_depend_on_the_ranges_read(spark, tmp_path, range_bytes):
+    chosen = random.Random(range_bytes)  # made-up cells with quotes, commas and line breaks
+    cells = ["1", "", "a b", "x,y", 'say ""so""', "two\nlines", "\n\n", "\r\n,", "é"]
+    want = []
+    for name in ("a.csv", "b.csv"):
+        records = [["id", "note"]] + [chosen.choices(cells, k=2) for _ in range(60)]
+        lines = [",".join(f'"{c}"' if set(c) & set('",\r\n') or chosen.random() < 0.3 else c for c in r) for r in records]
+        (tmp_path / name).write_bytes(chosen.choice(["\n", "\r\n"]).join(lines).encode())
+        kept = [r for r in csv.reader(io.StringIO((tmp_path / name).read_bytes().decode(), newline="")) if r]
+        want += [(name, n, *[c or None for c in r]) for n, r in enumerate(kept[1:], 2)]
+    before = {key: spark.conf.get(key) for key in ("spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes")}
+    try:
+        for key in before:
+            spark.conf.set(key, range_bytes)
+        read = fs.read_csv_records(spark, str(tmp_path), ["id", "note"])
+        got = [(os.path.basename(r["source_path"]), r["line_no"], r["id"], r["note"]) for r in read.collect()]
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+    assert sorted(got, key=str) == sorted(want, key=str)
+
+
 def test_quoted_line_breaks_and_ragged_records(spark, tmp_path):
     # made-up landing files with awkward cells
     (tmp_path / "a.csv").write_bytes(b'id,Comment\r\n1,"two\r\nlines, ""quoted"""\r\n\r\n2\r\n3, x ,y\r\n4, kept \r\n')
     (tmp_path / "b.csv").write_bytes(b'\n"comment"\n"a\n\nb"\nlast')
     (tmp_path / "empty.csv").write_bytes(b"")
-    read = fs.read_csv_records(spark, fs.read_headers(spark, str(tmp_path)), ["id", "comment"])
+    read = fs.read_csv_records(spark, str(tmp_path), ["id", "comment"])
     got = sorted((os.path.basename(r["source_path"]), r["line_no"], r["id"], r["comment"], r["rejected"] is not None) for r in read.collect())
     assert got == [
         ("a.csv", 2, "1", 'two\r\nlines, "quoted"', False),
