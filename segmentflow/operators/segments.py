@@ -129,6 +129,44 @@ def fit_kmeans(
     return SegmentModel([centroids[i] for i in order], [sizes[i] for i in order], steps), mllib_model
 
 
+def separation(vectors: DataFrame, model: SegmentModel, features: str = "features") -> tuple[float, float]:
+    """Cost and mean silhouette of a fitted model, exact and without comparing pairs of rows.
+
+    The mean squared distance from a row to a segment's rows is its squared distance to their
+    mean plus their own mean squared distance to it.  So one pass sums up each segment's
+    spread, and a second one scores every row against the k segments.  A row's silhouette is
+    ``(b - a) / max(a, b)``: ``a`` for the other rows of its own segment, ``b`` for the nearest
+    other segment; 0 for a row alone.
+    """
+    own = nearest_centroid(F.col(features), model.centroids)
+    distances = F.array(*[squared_distance(F.col(features), c) for c in model.centroids])
+    rows = vectors.select(own["segment"].alias("segment"), distances.alias("d2"))
+    d2 = F.get("d2", F.col("segment"))
+    spread = {r["segment"]: (r["n"], r["cost"]) for r in rows.groupBy("segment").agg(F.count(F.lit(1)).alias("n"), F.sum(d2).alias("cost")).collect()}
+    if len(spread) < 2:
+        return sum(cost for _, cost in spread.values()), 0.0
+    size = F.element_at(F.create_map(*[F.lit(x) for s, (n, _) in spread.items() for x in (s, n)]), F.col("segment"))
+    cost = F.element_at(F.create_map(*[F.lit(x) for s, (_, c) in spread.items() for x in (s, float(c))]), F.col("segment"))
+    others = F.array_min(F.array(*[F.when(F.col("segment") != s, F.get("d2", F.lit(s)) + c / n) for s, (n, c) in spread.items()]))
+    scored = rows.select(size.alias("n"), ((size * d2 + cost) / F.greatest(size - 1, F.lit(1))).alias("a"), others.alias("b"))
+    value = F.when((F.col("n") == 1) | (F.col("a") == F.col("b")), 0.0).otherwise((F.col("b") - F.col("a")) / F.greatest("a", "b"))
+    return sum(c for _, c in spread.values()), scored.agg(F.avg(value)).first()[0]
+
+
+def compare_segment_counts(vectors: DataFrame, counts: Sequence[int], spark: SparkSession, seed: int = DEFAULT_SEED) -> DataFrame:
+    """A fit for each number of segments: ``k``, ``centroids``, ``sizes``, ``cost``, ``silhouette`` and ``chosen``.
+
+    The highest silhouette is chosen, of equal ones the one with the fewest segments.
+    """
+    rows = []
+    for k in counts:
+        model, _ = fit_kmeans(vectors, k=k, seed=seed)
+        rows.append([k, model.centroids, model.sizes, *separation(vectors, model)])
+    best = max(rows, key=lambda r: (r[4], -r[0]))[0] if rows else None
+    schema = "k int, centroids array<array<double>>, sizes array<bigint>, cost double, silhouette double, chosen boolean"
+    return spark.createDataFrame([(*r, r[0] == best) for r in rows], schema)
+
+
 # --- persistence ---------------------------------------------------------------------
 
 

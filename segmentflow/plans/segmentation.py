@@ -131,6 +131,14 @@ def fit_segments(spark: SparkSession, root: str, out: str | None = None) -> Data
     return model.to_frame(spark)
 
 
+def segment_count_choice(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Segmentations with two to ten segments side by side, to choose their number by how well they are separated."""
+    out = out or new_run_dir(spark, "segment_count_choice")
+    base, stats = _prepared(spark, root)
+    write_parquet(fe.feature_vector(base, stats), f"{out}/features")
+    return sg.compare_segment_counts(spark.read.parquet(f"{out}/features"), range(2, 11), spark)
+
+
 def persist_model(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Save a fitted model with its statistics, reload it, and score with both: returns
     per segment the rows labelled before and after reloading and whether they agree."""

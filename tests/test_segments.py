@@ -121,6 +121,29 @@ def test_two_separated_groups_are_recovered(spark):
     assert sorted(model.sizes) == [40, 60]
 
 
+def test_separation_equals_all_pairs(spark):
+    # made-up points: three clouds, repeated points and one far away from all others
+    rng = np.random.default_rng(4)
+    pts = np.vstack([rng.normal(c, 0.5, (30, 2)) for c in (0, 4, 9)] + [np.ones((3, 2)), [[90.0, 90.0]]])
+    df = spark.createDataFrame([([float(a), float(b)],) for a, b in pts], "features array<double>")
+    rows = sg.compare_segment_counts(df, range(2, 6), spark, seed=3).collect()
+    for r in rows:
+        c = np.array(r["centroids"])
+        near = ((pts[:, None] - c[None]) ** 2).sum(axis=2)
+        labels = near.argmin(axis=1)
+        pairs = ((pts[:, None] - pts[None]) ** 2).sum(axis=2)
+        scores = []
+        for i, own in enumerate(labels):
+            mates = (labels == own) & (np.arange(len(pts)) != i)
+            a = pairs[i, mates].mean() if mates.any() else 0.0
+            b = min(pairs[i, labels == j].mean() for j in set(labels) - {own})
+            scores.append((b - a) / max(a, b) if mates.any() and a != b else 0.0)
+        assert r["sizes"] == list(np.bincount(labels, minlength=r["k"]))
+        assert np.isclose(r["cost"], near.min(axis=1).sum()) and np.isclose(r["silhouette"], np.mean(scores))
+    best = max(rows, key=lambda r: (r["silhouette"], -r["k"]))
+    assert [r["k"] for r in rows if r["chosen"]] == [best["k"]]
+
+
 def test_matrix_round_trip_equals_standardized_rows(spark, root):
     got = sorted(tuple(r) for r in segmentation.feature_matrix_export(spark, root).collect())
     want = sorted(tuple(r)[1:] for r in segmentation.standardize_features(spark, root).collect())
