@@ -140,7 +140,16 @@ def read_csv_records(spark: SparkSession, paths: str | Sequence[str], columns: S
     more or fewer cells than its header keeps its number but no cells, and ``rejected``
     names the reason.  Files of any size and with any headers are read at once.
     """
-    records = csv_record_texts(spark, paths).select("source_path", "record", csv_cells(F.col("text")).alias("cells"))
+    return records_below_headers(csv_file_cells(spark, paths), columns)
+
+
+def csv_file_cells(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
+    """The cells of every record of CSV files: ``source_path, record, cells``; record 1 is the header."""
+    return csv_record_texts(spark, paths).select("source_path", "record", csv_cells(F.col("text")).alias("cells"))
+
+
+def records_below_headers(records: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """:func:`read_csv_records` from the cells of the files."""
     headers = records.where("record = 1").select("source_path", F.transform("cells", lambda c: F.lower(F.trim(c))).alias("header"))
     whole = F.size("cells") == F.size("header")
     cell = lambda name: F.when(whole, F.get("cells", F.nullif(F.array_position("header", name), F.lit(0)).cast("int") - 1))

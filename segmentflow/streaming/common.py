@@ -29,7 +29,9 @@ def watch_files(
     recursive: bool = True,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Arrivals of files under ``folder`` as a stream of (path, modified, size_bytes).
+    """Arrivals of files under ``folder`` as a stream of (path, source_path, modified, size_bytes).
+
+    ``source_path`` is the path as other readers give it in their file metadata.
 
     Only file metadata is read, never contents; a file overwritten at the same path is
     not seen again, so uploads need unique names.
@@ -39,7 +41,7 @@ def watch_files(
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.load(folder).select(
-        "path", F.col("modificationTime").alias("modified"), F.col("length").alias("size_bytes")
+        "path", F.col("_metadata.file_path").alias("source_path"), F.col("modificationTime").alias("modified"), F.col("length").alias("size_bytes")
     )
 
 

@@ -29,7 +29,7 @@ from segmentflow.operators.load import (
     fold_files,
     landing_rows,
 )
-from segmentflow.sources.files import number_lines, read_csv_by_header, read_headers
+from segmentflow.sources.files import csv_file_cells, records_below_headers, write_parquet
 from segmentflow.streaming.common import batch_folder, read_batches, watch_files, write_batch
 
 LEDGER_SCHEMA = (
@@ -137,14 +137,24 @@ def start_ingest_stream(
     return writer.start()
 
 
-def read_landing_files(spark: SparkSession, paths: list[str]) -> tuple[DataFrame, DataFrame]:
-    """Read CSV files grouped by header: their arrivals (path, modified, header) and
-    their rows in landing-row form with line numbers."""
-    headers = read_headers(spark, paths)
-    rows = landing_rows(number_lines(read_csv_by_header(spark, headers)))
-    modified = rows.select(F.col("source_path").alias("path"), F.col("file_modified").alias("modified")).distinct()
-    arrivals = headers.select(F.col("source_path").alias("path"), "header").join(modified, "path", "left")
-    return arrivals, rows
+def read_landing_files(spark: SparkSession, files: DataFrame, out: str) -> tuple[DataFrame, DataFrame]:
+    """Reads the CSV files listed in ``files`` (``path, source_path, modified``) by the full quoting rules.
+
+    Returns their arrivals (path, modified, header), also of files without any record, and
+    their rows in landing-row form.  The records are written below ``out`` first; those with
+    more or fewer cells than their header go to ``out/rejected`` with the reason.
+    """
+    cells = csv_file_cells(spark, [r["path"] for r in files.select("path").distinct().collect()])
+    write_parquet(cells, f"{out}/cells", mode="overwrite")
+    cells = spark.read.schema(cells.schema).parquet(f"{out}/cells")
+    times = files.select("source_path", "modified").groupBy("source_path").agg(F.max("modified").alias("modified"))
+    headers = cells.where("record = 1").select("source_path", F.transform("cells", lambda c: F.coalesce(F.trim(c), F.lit(""))).alias("header"))
+    arrivals = times.join(headers, "source_path", "left").select(
+        F.col("source_path").alias("path"), "modified", F.coalesce("header", F.array().cast("array<string>")).alias("header"))
+    records = records_below_headers(cells, TEXT_COLUMNS)
+    write_parquet(records.where("rejected is not null").select("source_path", "line_no", "rejected"), f"{out}/rejected", mode="overwrite")
+    rows = records.where("rejected is null").drop("rejected").join(times.withColumnRenamed("modified", "file_modified"), "source_path")
+    return arrivals, landing_rows(rows)
 
 
 def start_csv_ingest(
@@ -159,15 +169,15 @@ def start_csv_ingest(
 ) -> StreamingQuery:
     """Watch ``folder`` for CSV files and load each new file into the table under ``root``.
 
-    The stream carries file metadata only; each micro-batch reads its own files, grouped
-    by header, and continues the load from the state earlier batches committed.
+    The stream carries file metadata only; each micro-batch reads its own files and
+    continues the load from the state earlier batches committed.  Records that do not fit
+    their header are kept under ``root/read/batch_id=<n>/rejected``.
     """
-    files = watch_files(spark, folder, pattern, max_files_per_trigger=max_files_per_trigger).select("path")
+    files = watch_files(spark, folder, pattern, max_files_per_trigger=max_files_per_trigger)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        paths = [r["path"] for r in batch.distinct().collect()]
-        if paths:
-            notes, rows = read_landing_files(batch.sparkSession, paths)
+        if not batch.isEmpty():
+            notes, rows = read_landing_files(batch.sparkSession, batch, batch_folder(f"{root}/read", batch_id))
             apply_arrivals(batch.sparkSession, notes, rows, root, batch_id, key)
 
     writer = files.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)

@@ -2,6 +2,8 @@
 
 import os
 
+from pyspark.sql import functions as F
+
 from segmentflow.operators import load as ld
 from segmentflow.streaming import ingest
 
@@ -45,7 +47,8 @@ def test_csv_files_stream_into_the_keyed_table(spark, tmp_path):
     ledger = {os.path.basename(r["path"]): r["status"] for r in ingest.current_ledger(spark, root).collect()}
     assert ledger == {"a.csv": "processed", "b.csv": "processed", "c.csv": "processed", "d.csv": "error"}
 
-    arrivals, rows = ingest.read_landing_files(spark, [str(p) for p in first + second])
+    listed = spark.read.format("binaryFile").load(str(folder)).select("path", "_metadata.file_path", F.col("modificationTime").alias("modified"))
+    arrivals, rows = ingest.read_landing_files(spark, listed.withColumnRenamed("file_path", "source_path"), str(tmp_path / "read"))
     files = arrivals.withColumn("is_latest", arrivals["path"].isNotNull())
     plan = ld.plan_loads(files, rows, prefix="file:")
     batch = sorted(
@@ -53,3 +56,24 @@ def test_csv_files_stream_into_the_keyed_table(spark, tmp_path):
         for r in ld.apply_loads(spark, rows, plan).collect()
     )
     assert batch == got
+
+
+def test_quoted_ragged_and_header_only_files_are_ingested(spark, tmp_path):
+    # made-up landing files; the one with only a header is the oldest and brings its column first
+    folder = tmp_path / "with blank"
+    folder.mkdir()
+    texts = {
+        "c.csv": "user_id,email,coupon_code\n",
+        "b.csv": 'user_id,email,comment\r\n10,a@example.com,"two\nlines, ""quoted"""\r\n11,b@example.com\r\n12,c@example.com,\r\n',
+        "a.csv": "",
+    }
+    for n, (name, text) in enumerate(texts.items()):
+        os.utime(write_text(folder / name, text), (1_700_000_000 + n, 1_700_000_000 + n))
+    root = str(tmp_path / "table")
+    ingest.start_csv_ingest(spark, str(folder), root, str(tmp_path / "checkpoint")).awaitTermination()
+    got = sorted((r["line_no"], r["user_id"], r["comment"]) for r in ingest.current_target(spark, root).collect())
+    assert got == [(2, "10", 'two\nlines, "quoted"'), (4, "12", None)]
+    ledger = {os.path.basename(r["path"]): (r["load_order"], r["rows"]) for r in ingest.current_ledger(spark, root).collect()}
+    assert ledger == {"c.csv": (1, 0), "b.csv": (2, 2)}  # the file source passes over files without a single byte
+    rejected = spark.read.parquet(f"{root}/read/batch_id=0/rejected").collect()
+    assert [(r["line_no"], r["rejected"]) for r in rejected] == [(3, "does not have 3 cells")]
