@@ -551,7 +551,8 @@ def apply_loads(
     A file replaces every earlier row of each (trimmed) key it holds and adds all its
     rows, repeats included.  So a row survives exactly when its file is the last accepted
     file, in (modified, path) order, holding its key: a grouped max per key (partially
-    aggregated, so a hot key is combined before the shuffle) joined back.
+    aggregated, so a hot key is combined before the shuffle) joined back on key and file, so
+    that the rows of a hot key are spread over its files.
     """
     if isinstance(plan, LoadPlan):
         accepted = plan.accepted()
@@ -564,8 +565,9 @@ def apply_loads(
         "_key", F.trim(F.col(key))
     )
     order = _order_key(F.col("file_modified"), F.col("source_path"))
-    last = rows.groupBy("_key").agg(F.max(order).alias("_last"))
-    kept = rows.join(last, "_key").filter(order == F.col("_last"))
+    latest = F.max_by(F.struct("source_path", "file_modified"), order)
+    last = rows.groupBy("_key").agg(latest.alias("_last")).select("_key", "_last.*")
+    kept = rows.join(last, ["_key", "source_path", "file_modified"])
     other = [c for c in columns if c != key]
     return kept.select("source_path", "line_no", F.col("_key").alias(key), *other)
 

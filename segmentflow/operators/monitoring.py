@@ -2,8 +2,8 @@
 alerts and job statistics.
 
 Periods are epoch-aligned, half-open UTC windows computed from microseconds, so results
-do not depend on the session time zone.  Alarm specs are a small configuration table;
-they are broadcast only after their size is checked.
+do not depend on the session time zone.  Alarm specs are a small configuration table, which
+Spark broadcasts when their measured size allows.
 """
 
 from __future__ import annotations
@@ -66,8 +66,8 @@ def sliding_rollup(
 def spec_points(points: DataFrame, specs: DataFrame) -> DataFrame:
     """Usable points of each alarm's series with the alarm's fields and window start.
 
-    The checked-size broadcast join runs first, inside the scan's tasks, so only points
-    of alarmed series reach the shuffle that drops identical rows.
+    The join with the specs runs first, so only points of alarmed series reach the shuffle
+    that drops identical rows.
     """
     valid = points.filter(F.col("value").isNotNull() & ~F.isnan("value"))
     joined = valid.join(specs, list(SERIES), "inner").dropDuplicates([*points.columns, "alarm_name"])
