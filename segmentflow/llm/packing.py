@@ -25,7 +25,7 @@ from segmentflow.llm.common import stored
 
 WINDOW = 4096
 CACHED_WORDS = 1_000_000
-SPREAD = 32
+RANKED_TOGETHER = 100_000
 
 #: Latin letters, then marks: a word of this form is two tokens' worth of input to the merges.
 PLAIN = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]*)([.,;:!?|*#%&$]*)")
@@ -169,14 +169,15 @@ def placements(plan: list[tuple[dict[int, int], int]]) -> list[tuple[int, int, i
 def pack(pieces: DataFrame, spark: SparkSession, window: int = WINDOW) -> DataFrame:
     """Adds ``sequence_id`` and ``offset`` to ``pieces``, which have a ``length`` of 1 to ``window``.
 
-    Pieces of a length are ranked in ``SPREAD`` parts, so that a length that holds most
-    pieces is not one task; the parts' sizes give each its first rank.
+    Pieces of a length are ranked in parts of about ``RANKED_TOGETHER``, so that a length that
+    holds most pieces, as full windows do, is never one task; the parts' sizes give each its first rank.
     """
     counts = {r[0]: r[1] for r in pieces.groupBy("length").count().collect()}  # at most ``window`` rows
     plan = spark.createDataFrame(
         placements(plan_windows(counts, window)), "length long, first long, last long, used long, sequence long, at long"
     ).groupBy("length").agg(F.collect_list(F.struct("first", "last", "used", "sequence", "at")).alias("places"))
-    parted = pieces.withColumn("part", F.pmod(F.xxhash64("doc_id", "start"), F.lit(SPREAD)).cast("int"))
+    parts = spark.createDataFrame([(length, 1 + n // RANKED_TOGETHER) for length, n in counts.items()], "length long, parts long")
+    parted = pieces.join(F.broadcast(parts), "length").withColumn("part", F.pmod(F.xxhash64("doc_id", "start"), "parts"))
     before = Window.partitionBy("length").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     firsts = parted.groupBy("length", "part").agg(F.count(F.lit(1)).alias("n")).select(
         "length", "part", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("base"))
