@@ -39,8 +39,8 @@ class LanguageModel:
         Counts are scaled to the same sum in every language; otherwise the smoothing would
         make unseen terms likelier the fewer texts a language has.
         """
-        terms, row = np.unique(counts["term"].to_numpy(dtype=str), return_inverse=True)
-        column = [self.languages.index(x) for x in counts["lang"]]
+        row, terms = pd.factorize(counts["term"].to_numpy(dtype=object), sort=True)  # texts of any length stay as they are
+        column = counts["lang"].map({x: i for i, x in enumerate(self.languages)}).to_numpy(dtype=int)
         seen = np.zeros((len(terms), len(self.languages)))
         np.add.at(seen, (row, column), counts["n"].to_numpy(dtype=float))
         total = seen.sum(axis=0)
@@ -48,6 +48,16 @@ class LanguageModel:
         seen = seen * (largest / np.maximum(total, 1)) + smoothing
         return {str(t): i for i, t in enumerate(terms)}, np.log(seen / (largest + smoothing * len(terms))).astype(np.float32)
 
+    def __getstate__(self) -> tuple:
+        """Terms as one text each: hundreds of thousands of small strings cost much more to send."""
+        return self.languages, "\n".join(self.words), self.scores[: len(self.words)], "\n".join(self.grams), self.gram_scores
+
+    def __setstate__(self, state: tuple) -> None:
+        self.languages, words, self.scores, grams, self.gram_scores = state
+        self.words = dict(zip(words.split("\n"), range(len(self.scores))))
+        self.grams = dict(zip(grams.split("\n"), range(len(self.gram_scores))))
+        self.known = dict(self.words)
+
     def unseen(self, word: str) -> np.ndarray:
         """The mean of the word's longest known grams."""
         padded = f"<{word}>"
@@ -119,7 +129,7 @@ def fit_languages(labelled: DataFrame, max_documents: int = 5_000) -> LanguageMo
         .groupBy("lang", "term").agg(F.sum("n").alias("n"))
     )
     languages = sorted(r["lang"] for r in words.select("lang").distinct().collect())
-    return LanguageModel(languages, words.toPandas(), grams.toPandas())  # as many as the labelled documents hold
+    return LanguageModel(languages, words.toArrow().to_pandas(), grams.toArrow().to_pandas())  # as many as the labelled documents hold
 
 
 def identify_language(documents: DataFrame, model: LanguageModel, spark: SparkSession) -> DataFrame:
