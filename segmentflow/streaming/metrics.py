@@ -2,22 +2,21 @@
 
 Points may arrive up to ``lateness`` behind the newest point; identical points are
 dropped with state bounded by the same watermark.  Windows are emitted once, when the
-watermark closes them, to exactly-once file sinks.  Alarm transitions are a second
-query over the closed evaluations: per alarm, the last state is kept in the state
-store and each batch's windows are replayed in time order.
+watermark closes them, to exactly-once file sinks.  Alarm transitions come from the same
+query that evaluates the windows: each batch's closed windows are compared, in time order,
+with the last state of every alarm.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from functools import reduce
 
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from segmentflow.operators.monitoring import SERIES, alarm_state, statistic_value
+from segmentflow.operators.monitoring import SERIES, alarm_state, alarm_transitions, statistic_value
+from segmentflow.streaming.common import batch_folder, read_batches, write_batch
 
 DEFAULT_LATENESS = "6 hours"
 ROLLUP_SCHEMA = (
@@ -59,69 +58,56 @@ def start_rollup_stream(
     return writer.start()
 
 
-def start_alarm_evaluation_streams(
+def closed_evaluations(points: DataFrame, specs: DataFrame, lateness: str = DEFAULT_LATENESS) -> DataFrame:
+    """Value and state of each alarm's period, emitted once, when no accepted point can fall into it any more.
+
+    A stream's windows have a constant length, so each distinct period is aggregated on its own,
+    and behind its own watermark: one that several aggregates share closes the windows of only one.
+    """
+    periods = sorted(r["period_seconds"] for r in specs.select("period_seconds").distinct().collect())
+    if not periods:
+        raise ValueError("no alarms are defined")
+
+    def evaluated(period: int) -> DataFrame:
+        alarms = specs.where(F.col("period_seconds") == period)
+        joined = usable_point_stream(points, lateness).join(alarms, list(SERIES))
+        windows = joined.groupBy("alarm_name", "statistic", "comparison", "threshold", F.window("ts", f"{period} seconds").alias("w"))
+        state = alarm_state(F.col("value"), F.col("comparison"), F.col("threshold"))
+        return windows.agg(statistic_value().alias("value")).select("alarm_name", F.col("w.start").alias("window_start"), "value", state.alias("state"))
+
+    return reduce(DataFrame.unionByName, map(evaluated, periods))
+
+
+def start_alarm_stream(
     points: DataFrame, specs: DataFrame, sink: str, checkpoint: str, lateness: str = DEFAULT_LATENESS, available_now: bool = True
-) -> list[StreamingQuery]:
-    """One query per distinct alarm period (a window length must be a constant), each
-    appending its closed evaluations under ``sink/period=<seconds>``."""
-    periods = [r["period_seconds"] for r in specs.select("period_seconds").distinct().collect()]
-    queries = []
-    for period in sorted(periods):
-        period_specs = specs.filter(F.col("period_seconds") == period)
-        joined = usable_point_stream(points, lateness).join(period_specs, list(SERIES), "inner")
-        evaluated = (
-            joined.groupBy("alarm_name", "statistic", "comparison", "threshold", F.window("ts", f"{period} seconds").alias("w"))
-            .agg(statistic_value().alias("value"))
-            .select(
-                "alarm_name",
-                F.col("w.start").alias("window_start"),
-                "value",
-                alarm_state(F.col("value"), F.col("comparison"), F.col("threshold")).alias("state"),
-            )
-        )
-        writer = (
-            evaluated.writeStream.outputMode("append")
-            .format("parquet")
-            .option("path", f"{sink}/period={period}")
-            .option("checkpointLocation", f"{checkpoint}/period={period}")
-        )
-        writer = writer.trigger(availableNow=True) if available_now else writer
-        queries.append(writer.start())
-    return queries
-
-
-def _transitions(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Replay one alarm's newly closed windows in time order against its last state."""
-    (alarm_name,) = key
-    previous, last_start = state.get if state.exists else ("OK", None)
-    rows = pd.concat(list(frames)).sort_values("window_start")
-    out = []
-    for window_start, value, new_state in zip(rows["window_start"], rows["value"], rows["state"]):
-        if last_start is not None and window_start <= pd.Timestamp(last_start):
-            continue
-        if new_state != previous:
-            out.append((alarm_name, window_start, previous, new_state, value))
-        previous, last_start = new_state, window_start
-    state.update((previous, None if last_start is None else pd.Timestamp(last_start).to_pydatetime()))
-    yield pd.DataFrame(out, columns=["alarm_name", "window_start", "from_state", "to_state", "value"])
-
-
-def start_transition_stream(
-    evaluations: DataFrame, sink: str, checkpoint: str, available_now: bool = True
 ) -> StreamingQuery:
-    """Emit each alarm's state changes exactly once from its closed evaluations."""
-    transitions = evaluations.groupBy("alarm_name").applyInPandasWithState(
-        _transitions,
-        outputStructType=TRANSITION_SCHEMA,
-        stateStructType="state string, last_window_start timestamp",
-        outputMode="append",
-        timeoutConf=GroupStateTimeout.NoTimeout,
-    )
-    writer = (
-        transitions.writeStream.outputMode("append")
-        .format("parquet")
-        .option("path", sink)
-        .option("checkpointLocation", checkpoint)
-    )
+    """Evaluate the alarms over arriving points and emit each change of an alarm's state exactly once.
+
+    Each micro-batch compares its newly closed periods with the last one of every alarm, which
+    the batch before has kept under ``sink/last``, and writes the changes under ``sink/changes``.
+    Both go to folders of the batch, so a batch that runs again after a failure replaces them.
+    An alarm's periods close in time order, so no later batch holds an earlier period.
+    """
+
+    def handle(closed: DataFrame, batch_id: int) -> None:
+        closed.persist()
+        try:
+            periods = closed
+            if batch_id:
+                last = closed.sparkSession.read.schema(EVALUATION_SCHEMA).parquet(batch_folder(f"{sink}/last", batch_id - 1))
+                periods = closed.unionByName(last)
+            new = closed.select("alarm_name", "window_start")
+            write_batch(alarm_transitions(periods).join(new, ["alarm_name", "window_start"], "left_semi"), f"{sink}/changes", batch_id)
+            latest = periods.groupBy("alarm_name").agg(F.max(F.struct("window_start", "value", "state")).alias("p"))
+            write_batch(latest.select("alarm_name", "p.*"), f"{sink}/last", batch_id)
+        finally:
+            closed.unpersist()
+
+    writer = closed_evaluations(points, specs, lateness).writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
+
+
+def emitted_transitions(spark: SparkSession, sink: str) -> DataFrame:
+    """All state changes that :func:`start_alarm_stream` has written under ``sink``."""
+    return read_batches(spark, f"{sink}/changes", TRANSITION_SCHEMA + ", batch_id bigint").drop("batch_id")
