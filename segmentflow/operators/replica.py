@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from segmentflow.functions.time import utc_date
@@ -20,6 +20,8 @@ from segmentflow.functions.time import utc_date
 KEY = "account_id"
 VALUE_COLUMNS = ("account_name", "email", "balance", "tier")
 DELETE = "D"
+# Changes of one key are ordered in ranges of this many sequence numbers.
+ORDERED_RANGE = 65_536
 
 
 def unique_changes(changes: DataFrame, seq: str = "seq") -> DataFrame:
@@ -106,3 +108,43 @@ def column_nulls(table: DataFrame) -> DataFrame:
         for i, c in enumerate(table.columns)
     ]
     return counts.select(F.inline(F.array(*columns)))
+
+
+def with_neighbour(rows: DataFrame, key: str, seq: str, value: str, name: str, following: bool = False) -> DataFrame:
+    """Add as ``name`` the non-null column ``value`` of the key's previous row in order of the
+    distinct numbers ``seq``, or of its next row; null where there is none.
+
+    Rows are ordered within ranges of ``seq``, and over a whole key only one row of each range,
+    so a key that holds a large part of all rows is spread over many tasks.
+    """
+    order = (lambda c: F.col(c).desc()) if following else F.col
+    nearest = F.min if following else F.max
+    ranged = rows.withColumn("_range", F.floor(F.col(seq) / ORDERED_RANGE))
+    inside = F.lag(value).over(Window.partitionBy(key, "_range").orderBy(order(seq)))
+    edges = ranged.groupBy(key, "_range").agg(nearest(F.struct(F.col(seq), F.col(value).alias("_edge"))).alias("_e"))
+    beyond = F.lag("_e._edge").over(Window.partitionBy(key).orderBy(order("_range")))
+    joined = ranged.withColumn("_inside", inside).join(edges.select(key, "_range", beyond.alias("_beyond")), [key, "_range"])
+    return joined.withColumn(name, F.coalesce("_inside", "_beyond")).drop("_range", "_inside", "_beyond")
+
+
+def version_history(changes: DataFrame, key: str = KEY, columns: Sequence[str] = VALUE_COLUMNS, seq: str = "seq") -> DataFrame:
+    """Every version of every row: its values, the change that brought them and the change that ended them.
+
+    A version lasts while consecutive changes leave the row present with the same values (null
+    equals null).  An update that changes nothing starts no version; a row that returns after
+    a delete starts a new one.  The current versions are the rows of :func:`apply_changes`.
+    """
+    present = ~F.col("op").eqNullSafe(F.lit(DELETE))
+    state = F.struct(present.alias("present"), *[F.when(present, F.col(c)).alias(c) for c in columns])
+    states = unique_changes(changes, seq).select(key, seq, F.struct(seq, "commit_ts").alias("_at"), state.alias("_state"))
+    turns = with_neighbour(states, key, seq, "_state", "_before").where(~F.col("_state").eqNullSafe(F.col("_before")))
+    ended = with_neighbour(turns.drop("_before"), key, seq, "_at", "_end", following=True)
+    return ended.where("_state.present").select(
+        key,
+        F.col(seq).alias("from_seq"),
+        F.col(f"_end.{seq}").alias("to_seq"),
+        F.col("_at.commit_ts").alias("valid_from"),
+        F.col("_end.commit_ts").alias("valid_to"),
+        *[F.col(f"_state.{c}").alias(c) for c in columns],
+        F.col("_end").isNull().alias("is_current"),
+    )

@@ -75,6 +75,11 @@ def replica_apply_summary(spark: SparkSession, root: str) -> DataFrame:
     return rp.apply_summary(rp.snapshot_per_key(changes), rp.apply_changes(changes))
 
 
+def account_history(spark: SparkSession, root: str) -> DataFrame:
+    """All versions of every replicated account, each with the changes that started and ended it."""
+    return rp.version_history(_changes(spark, root))
+
+
 # --- reference SQL (DuckDB dialect) stating what the jobs above return ------------------
 
 FULL_LOAD_ROWS_SQL = """
@@ -118,3 +123,19 @@ SELECT COUNT(s_id) AS snapshot_accounts, COUNT(c_id) AS current_accounts,
        COUNT(*) FILTER (WHERE s_id IS NOT NULL AND c_id IS NOT NULL AND same) AS unchanged
 FROM j
 """
+
+ACCOUNT_VERSIONS_SQL = """
+WITH states AS (
+  SELECT account_id, seq, commit_ts, op IS DISTINCT FROM 'D' AS present,
+         CASE WHEN present THEN {'n': account_name, 'e': email, 'b': balance, 't': tier} END AS v
+  FROM (SELECT DISTINCT * FROM account_changes)),
+turns AS (
+  SELECT * FROM states WINDOW w AS (PARTITION BY account_id ORDER BY seq)
+  QUALIFY v IS DISTINCT FROM lag(v) OVER w),
+ended AS (
+  SELECT *, lead(seq) OVER w AS to_seq, lead(commit_ts) OVER w AS valid_to
+  FROM turns WINDOW w AS (PARTITION BY account_id ORDER BY seq))
+SELECT account_id, seq AS from_seq, to_seq, commit_ts AS valid_from, valid_to,
+       v.n AS account_name, v.e AS email, v.b AS balance, v.t AS tier, to_seq IS NULL AS is_current
+FROM ended WHERE present
+"""
