@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from segmentflow.functions.time import utc_timestamp
+from segmentflow.operators import arrivals
 from segmentflow.operators import quality as q
 from segmentflow.operators.load import csv_files
 from segmentflow.session import new_run_dir
@@ -23,6 +24,8 @@ RUN_TS = "2026-04-01T00:00:00Z"
 RUN_ID = "20260401000000"
 # The first incremental run sees the landing area as it stood at this time.
 FIRST_SCAN_CUTOFF = "2026-03-16T00:00:00"
+# Order ids are checked at these times, and a last time for all files since.
+ORDER_CHECKS = ("2026-01-01T00:00:00", "2026-03-01T00:00:00", "2026-03-16T00:00:00")
 
 
 def _temp_data(spark: SparkSession, root: str) -> DataFrame:
@@ -241,6 +244,15 @@ def incremental_quality_scan(spark: SparkSession, root: str, out: str | None = N
     return first.unionByName(second)
 
 
+def incremental_duplicate_orders(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Order ids of each landing file that repeat one of that file or of an earlier one.  Every
+    run reads only files that arrived since the last, and finds older order ids in an index."""
+    out = out or new_run_dir(spark, "incremental_duplicate_orders")
+    for until in (*map(utc_timestamp, ORDER_CHECKS), None):
+        arrivals.check_new_files(_temp_data(spark, root), "order_id", out, until)
+    return arrivals.repeats_found(spark, out, "order_id")
+
+
 # --- reference SQL (DuckDB dialect) stating what the jobs above return ------------------
 
 NULL_USER_ID_ROWS_SQL = """
@@ -257,6 +269,14 @@ REPEATED_ORDER_IDS_SQL = """
 SELECT order_id, COUNT(*) AS n FROM landing_records GROUP BY order_id HAVING COUNT(*) > 1
 """
 
+ORDER_IDS_REPEATED_BY_FILE_SQL = """
+WITH files AS (SELECT source_path, file_modified, order_id, COUNT(*) AS rows FROM landing_records GROUP BY ALL),
+seen AS (
+  SELECT *, CAST(SUM(rows) OVER w - rows AS BIGINT) AS earlier, first_value(source_path) OVER w AS first_path
+  FROM files WINDOW w AS (PARTITION BY order_id ORDER BY file_modified, source_path))
+SELECT source_path, file_modified, order_id, rows, earlier, first_path FROM seen WHERE rows + earlier > 1
+"""
+
 INVALID_CATEGORY_ROWS_SQL = """
 SELECT source_path, file_modified, line_no, product_category,
        'Invalid product category: ' || COALESCE(product_category, 'None') AS description

@@ -11,6 +11,7 @@ CASES = [
     (quality.check_null_user_id, quality.NULL_USER_ID_ROWS_SQL),
     (quality.check_email_format, quality.MALFORMED_EMAIL_ROWS_SQL),
     (quality.check_duplicate_order_id, quality.REPEATED_ORDER_IDS_SQL),
+    (quality.incremental_duplicate_orders, quality.ORDER_IDS_REPEATED_BY_FILE_SQL),
     (quality.check_product_category, quality.INVALID_CATEGORY_ROWS_SQL),
     (quality.check_price_positive, quality.INVALID_PRICE_ROWS_SQL),
     (quality.quality_violations_by_file, quality.VIOLATIONS_PER_FILE_SQL),
@@ -40,6 +41,7 @@ CASES = [
     (replication.replica_point_in_time, replication.ACCOUNTS_AT_MID_MONTH_SQL),
     (replication.replica_change_stats, replication.CHANGES_PER_DAY_SQL),
     (replication.replica_apply_summary, replication.FEED_EFFECT_SUMMARY_SQL),
+    (replication.account_history, replication.ACCOUNT_VERSIONS_SQL),
     (monitoring.function_metric_rollup, monitoring.FIVE_MINUTE_ROLLUP_SQL),
     (monitoring.metric_sliding_rollup, monitoring.SLIDING_INVOCATIONS_SQL),
     (monitoring.evaluate_alarms, monitoring.ALARM_EVALUATIONS_SQL),
