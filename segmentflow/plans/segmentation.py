@@ -183,17 +183,20 @@ def score_new_data(spark: SparkSession, root: str, out: str | None = None) -> Da
     return spark.read.parquet(f"{out}/predictions")
 
 
-def segment_drift(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Share of users whose segment changed since the day before, for each daily run of a month.
+def daily_predictions(spark: SparkSession, root: str, out: str) -> DataFrame:
+    """``day``, ``user_id`` and ``segment`` of the daily runs of a month, kept in a folder for each day.
 
-    A run sees the rows updated by the end of its day; every run's predictions are kept in
-    a folder of its day, and each day is compared with the one before."""
-    out = out or new_run_dir(spark, "segment_drift")
+    A run sees the rows updated by the end of its day."""
     updated = F.greatest("profile_updated_at", "record_updated_at")
     rows = dated_rows(spark, root).withColumn("available", utc_date(updated))
     assigned = assigned_rows(spark, root, keep=("user_id", "available"), rows=rows)
     write_parquet(sg.daily_segments(assigned, *DRIFT_DAYS), out, partition_by=["day"])
-    daily = spark.read.schema("user_id bigint, segment int, day date").parquet(out)
+    return spark.read.schema("user_id bigint, segment int, day date").parquet(out)
+
+
+def segment_drift(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Share of users whose segment changed since the day before, for each daily run of a month."""
+    daily = daily_predictions(spark, root, out or new_run_dir(spark, "segment_drift"))
     first, last = (F.lit(day).cast("date") for day in DRIFT_DAYS)
     return sg.segment_drift(daily, spark.range(1).select(F.explode(F.sequence(F.date_add(first, 1), last)).alias("day")))
 
