@@ -12,6 +12,8 @@ from pyspark.sql import types as T
 
 from segmentflow.functions.text import clean_category, price_value, usable_double
 from segmentflow.functions.time import utc_date
+from segmentflow.session import new_run_dir
+from segmentflow.sources.files import write_parquet
 
 
 def table_summary(df: DataFrame, order_by: Sequence[str], n: int = 5) -> DataFrame:
@@ -62,11 +64,11 @@ def _misra_gries(batches, column: str, counters: int):
     yield pd.concat([out, pd.DataFrame({"item": [None], "count": [0], "seen": [seen]})], ignore_index=True)
 
 
-def heavy_hitters(df: DataFrame, column: str, support: float = 0.01, counters: int = 1000) -> DataFrame:
+def heavy_hitters(df: DataFrame, column: str, support: float = 0.01, counters: int = 1000, out: str | None = None) -> DataFrame:
     """Keys holding at least ``support`` of all rows, found in one bounded-memory pass.
 
-    Each partition keeps a Misra-Gries summary of ``counters`` items; summaries are
-    added per key.  An estimate undercounts by at most ``rows / (counters + 1)``, so keys
+    Each partition keeps a Misra-Gries summary of ``counters`` items; the summaries are written
+    once under ``out`` and added per key.  An estimate undercounts by at most ``rows / (counters + 1)``, so keys
     are returned when estimate + that bound reaches the support: every key at the
     support is returned, and none below ``support - 2 / (counters + 1)``.
     Returns (key, estimated rows).
@@ -74,8 +76,10 @@ def heavy_hitters(df: DataFrame, column: str, support: float = 0.01, counters: i
     summaries = df.select(F.col(column).cast("string").alias(column)).mapInPandas(
         lambda it: _misra_gries(it, column, counters), HEAVY_SCHEMA
     )
-    merged = summaries.groupBy("item").agg(F.sum("count").alias("rows"), F.sum("seen").alias("seen"))
-    total = merged.agg(F.sum("seen")).scalar()
+    out = write_parquet(summaries, out or new_run_dir(df.sparkSession, "heavy_hitters"))
+    summaries = df.sparkSession.read.schema(HEAVY_SCHEMA).parquet(out)
+    merged = summaries.groupBy("item").agg(F.sum("count").alias("rows"))
+    total = summaries.agg(F.sum("seen")).scalar()
     bound = total / F.lit(counters + 1)
     return merged.filter(
         F.col("item").isNotNull() & (F.col("rows") + bound >= total * F.lit(support))

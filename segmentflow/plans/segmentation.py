@@ -36,7 +36,9 @@ def dated_rows(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _prepared(spark: SparkSession, root: str, rows: DataFrame | None = None) -> tuple[DataFrame, fe.FeatureStats]:
-    base = fe.with_recency(base_rows(spark, root) if rows is None else rows, AS_OF)
+    """The rows with their recency, joined and written once for all later passes, and their statistics."""
+    rows = base_rows(spark, root) if rows is None else rows
+    base = spark.read.parquet(write_parquet(fe.with_recency(rows, AS_OF), new_run_dir(spark, "feature_rows")))
     return base, fe.fit_feature_stats(base, as_of=AS_OF)
 
 

@@ -59,3 +59,15 @@ def test_quantile_ranks_within_one_percent(spark, data_dir):
             lo, hi = np.searchsorted(values, v, "left"), np.searchsorted(values, v, "right")
             target = q * n
             assert lo - 0.01 * n <= target <= hi + 0.01 * n
+
+
+def test_heavy_hitters_read_the_rows_once(spark, tmp_path):
+    reads = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        reads.add(1)
+        yield from batches
+
+    rows = spark.range(5000).selectExpr("CAST(id % 7 AS STRING) AS user_id").coalesce(1).mapInPandas(counted, "user_id string")
+    assert pf.heavy_hitters(rows, "user_id", out=f"{tmp_path}/summaries").count() == 7
+    assert reads.value == 1
