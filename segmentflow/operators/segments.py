@@ -170,13 +170,11 @@ def compare_segment_counts(vectors: DataFrame, counts: Sequence[int], spark: Spa
 # --- persistence ---------------------------------------------------------------------
 
 
-def save_model(model: SegmentModel, stats: FeatureStats, spark: SparkSession, path: str, mllib_model: KMeansModel | None = None) -> str:
-    """Save centroids and feature statistics as Parquet tables (and the MLlib model)."""
+def save_model(model: SegmentModel, stats: FeatureStats, spark: SparkSession, path: str) -> str:
+    """Save the centroids, which are the whole model, and the feature statistics as Parquet tables."""
     root = path.rstrip("/")
     model.to_frame(spark).coalesce(1).write.mode("errorifexists").parquet(f"{root}/centroids")
     stats.to_frame(spark).coalesce(1).write.mode("errorifexists").parquet(f"{root}/feature_stats")
-    if mllib_model is not None:
-        mllib_model.save(f"{root}/kmeans")
     return root
 
 

@@ -119,8 +119,8 @@ def _fit(spark: SparkSession, root: str, out: str, extract: DataFrame | None = N
     vectors = fe.feature_vector(base, stats)
     write_parquet(vectors, f"{out}/features")
     vectors = spark.read.parquet(f"{out}/features")
-    model, mllib_model = sg.fit_kmeans(vectors, k=sg.DEFAULT_K, seed=sg.DEFAULT_SEED)
-    sg.save_model(model, stats, spark, f"{out}/model", mllib_model)
+    model, _ = sg.fit_kmeans(vectors, k=sg.DEFAULT_K, seed=sg.DEFAULT_SEED)
+    sg.save_model(model, stats, spark, f"{out}/model")
     return vectors, model
 
 

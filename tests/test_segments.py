@@ -91,7 +91,7 @@ def test_kmeans_invariants_and_reload(spark, root, tmp_path):
     base = fe.with_recency(segmentation.base_rows(spark, root))
     stats = fe.fit_feature_stats(base)
     vectors = fe.feature_vector(base, stats).cache()
-    model, mllib = sg.fit_kmeans(vectors, k=5, seed=7)
+    model, _ = sg.fit_kmeans(vectors, k=5, seed=7)
     assert model.centroids == sorted(model.centroids)
     rows = vectors.toPandas()
     x = np.array(rows["features"].tolist())
@@ -103,7 +103,7 @@ def test_kmeans_invariants_and_reload(spark, root, tmp_path):
     for k in range(5):
         if model.sizes[k]:
             assert np.allclose(x[labels == k].mean(axis=0), c[k], atol=1e-6)
-    sg.save_model(model, stats, spark, str(tmp_path / "model"), mllib)
+    sg.save_model(model, stats, spark, str(tmp_path / "model"))
     reloaded, stats2 = sg.load_model(spark, str(tmp_path / "model"))
     assert np.allclose(np.array(reloaded.centroids), c)
     assert stats2.means == stats.means and stats2.levels == stats.levels
