@@ -83,25 +83,26 @@ def start_alarm_stream(
 ) -> StreamingQuery:
     """Evaluate the alarms over arriving points and emit each change of an alarm's state exactly once.
 
-    Each micro-batch compares its newly closed periods with the last one of every alarm, which
-    the batch before has kept under ``sink/last``, and writes the changes under ``sink/changes``.
-    Both go to folders of the batch, so a batch that runs again after a failure replaces them.
-    An alarm's periods close in time order, so no later batch holds an earlier period.
+    Each micro-batch writes its newly closed periods under ``sink/closed``, compares them with the
+    last one of every alarm, which the batch before has kept under ``sink/last``, and writes the
+    changes under ``sink/changes``.  All go to folders of the batch, so a batch that runs again
+    after a failure replaces them.  An alarm's periods close in time order, so no later batch
+    holds an earlier period.
+
+    Only the first write computes the windows, because computing them also saves their state: two
+    executors that did so at once, even for a cached batch, would overwrite each other's state files.
     """
 
-    def handle(closed: DataFrame, batch_id: int) -> None:
-        closed.persist()
-        try:
-            periods = closed
-            if batch_id:
-                last = closed.sparkSession.read.schema(EVALUATION_SCHEMA).parquet(batch_folder(f"{sink}/last", batch_id - 1))
-                periods = closed.unionByName(last)
-            new = closed.select("alarm_name", "window_start")
-            write_batch(alarm_transitions(periods).join(new, ["alarm_name", "window_start"], "left_semi"), f"{sink}/changes", batch_id)
-            latest = periods.groupBy("alarm_name").agg(F.max(F.struct("window_start", "value", "state")).alias("p"))
-            write_batch(latest.select("alarm_name", "p.*"), f"{sink}/last", batch_id)
-        finally:
-            closed.unpersist()
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        read = batch.sparkSession.read.schema(EVALUATION_SCHEMA)
+        write_batch(batch, f"{sink}/closed", batch_id)
+        closed = periods = read.parquet(batch_folder(f"{sink}/closed", batch_id))
+        if batch_id:
+            periods = closed.unionByName(read.parquet(batch_folder(f"{sink}/last", batch_id - 1)))
+        new = closed.select("alarm_name", "window_start")
+        write_batch(alarm_transitions(periods).join(new, ["alarm_name", "window_start"], "left_semi"), f"{sink}/changes", batch_id)
+        latest = periods.groupBy("alarm_name").agg(F.max(F.struct("window_start", "value", "state")).alias("p"))
+        write_batch(latest.select("alarm_name", "p.*"), f"{sink}/last", batch_id)
 
     writer = closed_evaluations(points, specs, lateness).writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer

@@ -56,3 +56,23 @@ def test_alarm_states_over_restarts(spark, tmp_path):
     raised = [("quick", 0, "ALARM", 9.0), ("quick", 350, "OK", 1.0), ("slow", 0, "ALARM", 16.0), ("slow", 300, "OK", 1.0)]
     assert deliver((1200, 9.0)) == raised
     assert deliver((1201, 0.0)) == raised
+
+
+def test_alarm_windows_are_computed_once_per_batch(spark, tmp_path, monkeypatch):
+    """Each computation of the windows saves their state, so a second one could spoil it."""
+    series = ("functions", "Errors", "name", "loader")
+    specs = spark.createDataFrame([("quick", *series, "Sum", 300, ">", 5.0)], SPECS)
+    at = dt.datetime(2026, 3, 20)
+    spark.createDataFrame([(at, *series, 9.0, "Count", at)], POINTS).write.parquet(f"{tmp_path}/feed")  # a made-up point
+    computed = {}
+    write = metrics.write_batch
+
+    def counted(df, root, batch_id):
+        plan = df._jdf.queryExecution().analyzed().toString()  # a batch that is not read back stands there as LogicalRDD
+        computed[batch_id] = computed.get(batch_id, 0) + ("LogicalRDD" in plan)
+        write(df, root, batch_id)
+
+    monkeypatch.setattr(metrics, "write_batch", counted)
+    feed = stream_parquet(spark, f"{tmp_path}/feed", POINTS)
+    metrics.start_alarm_stream(feed, specs, f"{tmp_path}/changes", f"{tmp_path}/checkpoint").awaitTermination()
+    assert computed and set(computed.values()) == {1}
