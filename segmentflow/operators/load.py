@@ -557,9 +557,8 @@ def apply_loads(
     if isinstance(plan, LoadPlan):
         accepted = plan.accepted()
     else:
-        accepted = spark.createDataFrame(
-            [(f.path, f.modified) for f in plan if f.status == "processed"], "path string, modified timestamp"
-        )
+        listed = [(f.path, f.modified) for f in plan if f.status == "processed"]
+        accepted = F.broadcast(spark.createDataFrame(listed, "path string, modified timestamp"))
     accepted = accepted.select(F.col("path").alias("source_path"), F.col("modified").alias("file_modified"))
     rows = records.join(accepted, ["source_path", "file_modified"], "left_semi").withColumn(
         "_key", F.trim(F.col(key))

@@ -11,6 +11,9 @@ The target is split into key buckets.  A batch rewrites only the buckets its key
 in, under its own batch folder, and a small manifest records which batch holds the
 current version of each bucket; readers join the manifest to the partitioned folders,
 so untouched buckets are neither copied nor scanned.
+
+A batch's file list is broadcast, so of all landing rows only those of its own files are
+shuffled.  They are written once, under ``incoming``, for the steps that read them.
 """
 
 from __future__ import annotations
@@ -39,6 +42,8 @@ LEDGER_SCHEMA = (
 SCHEMA_SCHEMA = "position int, name string, type string, added_by string, batch_id bigint"
 MANIFEST_SCHEMA = "bucket int, version bigint, batch_id bigint"
 DEFAULT_BUCKETS = 64
+# A bucket is written in parts of about this many rows.
+ROWS_PER_PART = 250_000
 TARGET_SCHEMA_COLUMNS = ["source_path", "line_no", KEY, *[c for c in TEXT_COLUMNS if c != KEY]]
 TARGET_SCHEMA = ", ".join(
     ["source_path string", "line_no int"] + [f"{c} string" for c in TARGET_SCHEMA_COLUMNS[2:]] + ["batch_id bigint"]
@@ -97,7 +102,7 @@ def apply_arrivals(
     listing = new.orderBy("modified", "path").collect()
     if not listing:
         return
-    profile = collect_profile(file_rows(new, records))
+    profile = collect_profile(file_rows(F.broadcast(new), records))
     decisions, target = fold_files(listing, profile, target, key, next_order)
     ledger_rows = [
         (d.path, d.modified, d.order, d.rows, d.bad_key_rows, d.status, d.reason, batch_id) for d in decisions
@@ -110,11 +115,16 @@ def apply_arrivals(
         return
     incoming = apply_loads(spark, records, decisions, key).select(*TARGET_SCHEMA_COLUMNS)
     incoming = incoming.withColumn("bucket", key_bucket(key, buckets))
+    write_batch(incoming, f"{root}/incoming", batch_id)
+    incoming = spark.read.schema(incoming.schema).parquet(batch_folder(f"{root}/incoming", batch_id))
     touched = [r["bucket"] for r in incoming.select("bucket").distinct().collect()]
     current = _bucketed_rows(spark, root, manifest.filter(F.col("bucket").isin(touched))).drop("batch_id")
     replaced = incoming.select(key).distinct()
     table = current.join(replaced, key, "left_anti").select(*TARGET_SCHEMA_COLUMNS, "bucket").unionByName(incoming)
-    table.write.mode("overwrite").partitionBy("bucket").parquet(batch_folder(f"{root}/target", batch_id))
+    loaded = ledger.where("status = 'processed'").agg(F.sum("rows")).first()[0] or 0
+    parts = 1 + (loaded + sum(d.rows for d in decisions if d.status == "processed")) // (buckets * ROWS_PER_PART)
+    part = F.pmod(F.xxhash64("source_path", "line_no"), F.lit(parts))
+    table.repartition(buckets * parts, "bucket", part).write.mode("overwrite").partitionBy("bucket").parquet(batch_folder(f"{root}/target", batch_id))
     kept = manifest.filter(~F.col("bucket").isin(touched))
     fresh = spark.createDataFrame([(b, batch_id) for b in touched], "bucket int, version bigint")
     write_batch(kept.unionByName(fresh), f"{root}/manifest", batch_id)

@@ -1,5 +1,6 @@
 """Landing CSV files loaded as they arrive equal the batch load of the same files."""
 
+import datetime as dt
 import os
 
 from pyspark.sql import functions as F
@@ -77,3 +78,20 @@ def test_quoted_ragged_and_header_only_files_are_ingested(spark, tmp_path):
     assert ledger == {"c.csv": (1, 0), "b.csv": (2, 2)}  # the file source passes over files without a single byte
     rejected = spark.read.parquet(f"{root}/read/batch_id=0/rejected").collect()
     assert [(r["line_no"], r["rejected"]) for r in rejected] == [(3, "does not have 3 cells")]
+
+
+def test_a_batch_shuffles_only_the_rows_of_its_files(spark):
+    at = dt.datetime(2026, 3, 20)
+    cells = ", ".join(f"{c} string" for c in ld.TEXT_COLUMNS)
+    made_up = [("a.csv", at, n, *[str(n)] * len(ld.TEXT_COLUMNS)) for n in range(20)]
+    rows = spark.createDataFrame(made_up, f"source_path string, file_modified timestamp, line_no int, {cells}")
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if no table were small
+    try:
+        loaded = ld.apply_loads(spark, rows, [ld.FileDecision("a.csv", at, ["user_id"], 1)])
+        plan = loaded._jdf.queryExecution().sparkPlan().toString()
+        assert loaded.count() == 20
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    by_file = [line for line in plan.splitlines() if "Join" in line and "LeftSemi" in line]
+    assert by_file and all("BroadcastHashJoin" in line for line in by_file)
