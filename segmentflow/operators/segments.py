@@ -2,16 +2,18 @@
 
 The fit uses MLlib's distributed k-means.  Segments are then renumbered by the
 lexicographic order of their centroids so that labels are stable between runs, and a
-few Lloyd steps written as DataFrame aggregates make sure every centroid is the mean of
+few Lloyd steps, each one pass with sums per task, make sure every centroid is the mean of
 the rows nearest to it.  Scoring needs only the k centroids, which are broadcast as
 literals into one projection.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark import StorageLevel
@@ -51,16 +53,42 @@ def assign(df: DataFrame, centroids: Sequence[Sequence[float]], features: str =
     return df.select(*keep, best["segment"].alias("segment"), best["distance"].alias("distance"))
 
 
-def centroid_means(assigned: DataFrame, features: str = "features", width: int | None = None) -> dict[int, tuple[int, list[float]]]:
-    """Per segment: (size, mean feature vector); one aggregate over the labelled rows."""
-    if width is None:
-        width = len(assigned.select(features).first()[features])
-    rows = (
-        assigned.groupBy("segment")
-        .agg(F.count(F.lit(1)).alias("size"), *[F.avg(F.col(features)[i]).alias(f"m{i}") for i in range(width)])
-        .collect()
-    )
-    return {r["segment"]: (r["size"], [r[f"m{i}"] for i in range(width)]) for r in rows}
+def _distances(batch: pa.RecordBatch, centroids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The batch's vectors and their squared distances to all centroids, added up in the order of the features."""
+    vectors = batch.column(0).flatten().to_numpy(zero_copy_only=False).reshape(batch.num_rows, -1)
+    d2 = np.zeros((len(vectors), len(centroids)))
+    for i in range(vectors.shape[1]):
+        d2 += (vectors[:, i, None] - centroids[:, i]) ** 2
+    return vectors, d2
+
+
+def segment_sums(vectors: DataFrame, centroids: Sequence[Sequence[float]], features: str = "features") -> dict[int, tuple[int, float, list[float]]]:
+    """Per segment that has rows: its size, the squared distances to its centroid added up, and its mean vector.
+
+    Each task adds up its own rows, a whole batch at a time; ties go to the lower segment.
+    """
+    fixed = np.array(centroids, dtype=float)
+    width = fixed.shape[1]
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sizes, costs, totals = np.zeros(len(fixed), dtype=np.int64), np.zeros(len(fixed)), np.zeros(fixed.shape)
+        for batch in batches:
+            if batch.num_rows:
+                x, d2 = _distances(batch, fixed)
+                nearest = d2.argmin(axis=1)
+                for s in np.unique(nearest):
+                    own = nearest == s
+                    sizes[s] += own.sum()
+                    costs[s] += d2[own, s].sum()
+                    totals[s] += x[own].sum(axis=0)
+        used = np.flatnonzero(sizes)
+        columns = [pa.array(used, pa.int32()), pa.array(sizes[used]), pa.array(costs[used]), pa.array(list(totals[used]), pa.list_(pa.float64()))]
+        yield pa.RecordBatch.from_arrays(columns, ["segment", "size", "cost", "total"])
+
+    parts = vectors.select(features).mapInArrow(add_up, "segment int, size bigint, cost double, total array<double>")
+    totals = [F.sum(F.col("total")[i]) for i in range(width)]
+    rows = parts.groupBy("segment").agg(F.sum("size").alias("size"), F.sum("cost").alias("cost"), F.array(*totals).alias("total")).collect()
+    return {r["segment"]: (r["size"], r["cost"], [t / r["size"] for t in r["total"]]) for r in rows}
 
 
 @dataclass
@@ -100,22 +128,17 @@ def fit_kmeans(
     to another centroid.  A fit that has not settled after ``polish_steps`` raises an
     error instead of returning a wrong model.  ``vectors[features]`` is an array of doubles.
     """
-    # The fit passes over the vectors many times: keep them in memory, spilling to disk,
-    # for the length of the fit, as MLlib would do itself for uncached input.
-    data = vectors.select(array_to_vector(F.col(features)).alias("_vec"), F.col(features)).persist(
-        StorageLevel.MEMORY_AND_DISK
-    )
+    # MLlib keeps uncached input in memory in its own form, which its many passes read fastest.
+    estimator = KMeans(k=k, seed=seed, maxIter=max_iter, tol=0.0, featuresCol="_vec", predictionCol="_pred")
+    mllib_model = estimator.fit(vectors.select(array_to_vector(F.col(features)).alias("_vec")))
+    centroids = _renumber([list(c) for c in mllib_model.clusterCenters()])
+    sizes: list[int] = []
+    data = vectors.select(features).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        estimator = KMeans(k=k, seed=seed, maxIter=max_iter, tol=0.0, featuresCol="_vec", predictionCol="_pred")
-        mllib_model = estimator.fit(data)
-        centroids = _renumber([list(c) for c in mllib_model.clusterCenters()])
-        width = len(centroids[0]) if centroids else 0
-        sizes: list[int] = []
         steps = 0
         for steps in range(1, polish_steps + 1):
-            labelled = assign(data, centroids, features, keep=(features,))
-            means = centroid_means(labelled, features, width)
-            new = [means[i][1] if i in means else centroids[i] for i in range(len(centroids))]
+            means = segment_sums(data, centroids, features)
+            new = [means[i][2] if i in means else centroids[i] for i in range(len(centroids))]
             sizes = [means[i][0] if i in means else 0 for i in range(len(centroids))]
             if all(abs(a - b) <= 1e-12 for c0, c1 in zip(centroids, new) for a, b in zip(c0, c1)):
                 centroids = new
@@ -138,19 +161,29 @@ def separation(vectors: DataFrame, model: SegmentModel, features: str = "feature
     ``(b - a) / max(a, b)``: ``a`` for the other rows of its own segment, ``b`` for the nearest
     other segment; 0 for a row alone.
     """
-    own = nearest_centroid(F.col(features), model.centroids)
-    distances = F.array(*[squared_distance(F.col(features), c) for c in model.centroids])
-    rows = vectors.select(own["segment"].alias("segment"), distances.alias("d2"))
-    d2 = F.get("d2", F.col("segment"))
-    spread = {r["segment"]: (r["n"], r["cost"]) for r in rows.groupBy("segment").agg(F.count(F.lit(1)).alias("n"), F.sum(d2).alias("cost")).collect()}
-    if len(spread) < 2:
-        return sum(cost for _, cost in spread.values()), 0.0
-    size = F.element_at(F.create_map(*[F.lit(x) for s, (n, _) in spread.items() for x in (s, n)]), F.col("segment"))
-    cost = F.element_at(F.create_map(*[F.lit(x) for s, (_, c) in spread.items() for x in (s, float(c))]), F.col("segment"))
-    others = F.array_min(F.array(*[F.when(F.col("segment") != s, F.get("d2", F.lit(s)) + c / n) for s, (n, c) in spread.items()]))
-    scored = rows.select(size.alias("n"), ((size * d2 + cost) / F.greatest(size - 1, F.lit(1))).alias("a"), others.alias("b"))
-    value = F.when((F.col("n") == 1) | (F.col("a") == F.col("b")), 0.0).otherwise((F.col("b") - F.col("a")) / F.greatest("a", "b"))
-    return sum(c for _, c in spread.values()), scored.agg(F.avg(value)).first()[0]
+    sums = segment_sums(vectors, model.centroids, features)
+    total = sum(cost for _, cost, _ in sums.values())
+    if len(sums) < 2:
+        return total, 0.0
+    used = sorted(sums)  # segments with rows; the nearest centroid is always among them
+    fixed = np.array([model.centroids[s] for s in used])
+    size, cost = (np.array([sums[s][i] for s in used], dtype=float) for i in (0, 1))
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                _, d2 = _distances(batch, fixed)
+                own, row = d2.argmin(axis=1), np.arange(len(d2))
+                a = (size[own] * d2[row, own] + cost[own]) / np.maximum(size[own] - 1, 1)
+                others = d2 + cost / size
+                others[row, own] = np.inf
+                b = others.min(axis=1)
+                scored = (size[own] > 1) & (a != b)
+                value = np.divide(b - a, np.maximum(a, b), out=np.zeros(len(d2)), where=scored)
+                yield pa.RecordBatch.from_arrays([pa.array([len(d2)]), pa.array([value.sum()])], ["rows", "score"])
+
+    parts = vectors.select(features).mapInArrow(score, "rows bigint, score double")
+    return total, parts.agg(F.sum("score") / F.sum("rows")).first()[0]
 
 
 def compare_segment_counts(vectors: DataFrame, counts: Sequence[int], spark: SparkSession, seed: int = DEFAULT_SEED) -> DataFrame:

@@ -161,3 +161,11 @@ def test_sync_status_is_one_row_per_prediction(spark, root):
     assert status.filter((F.col("status") != "matched") & F.col("contact_id").isNotNull()).count() == 0
     updates = crm.crm_segment_sync(spark, root)
     assert updates.join(matched.select("contact_id").distinct(), "contact_id", "left_anti").count() == 0
+
+
+def test_segment_sums_add_up_over_tasks(spark):
+    vectors = [[0.0, 0.0], [2.0, 0.0], [1.0, 0.0], [9.0, 1.0]]
+    df = spark.createDataFrame([(v,) for v in vectors], "features array<double>").repartition(3)
+    # The third vector is as near to the second centroid as to the first; the last centroid has no rows.
+    sums = sg.segment_sums(df, [[0.0, 0.0], [2.0, 0.0], [9.0, 0.0], [50.0, 50.0]])
+    assert sums == {0: (2, 1.0, [0.5, 0.0]), 1: (1, 0.0, [2.0, 0.0]), 2: (1, 1.0, [9.0, 1.0])}
