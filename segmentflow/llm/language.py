@@ -9,7 +9,7 @@ an equal share of the documents, so that a rare one is learned beside common one
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
@@ -21,7 +21,7 @@ from segmentflow.llm.common import stored
 UNKNOWN = "und"
 LONGEST_GRAM = 5
 LETTERS = re.compile(r"[^\W\d_]+")
-CACHED_WORDS = 500_000
+CACHED_WORDS = 20_000
 
 
 class LanguageModel:
@@ -71,7 +71,7 @@ class LanguageModel:
         """Row in ``scores`` of a word not met before."""
         at = len(self.known)
         if at >= len(self.scores):
-            self.scores = np.concatenate([self.scores, np.zeros((at + 1024, len(self.languages)), np.float32)])
+            self.scores = np.concatenate([self.scores, np.zeros((CACHED_WORDS, len(self.languages)), np.float32)])
         self.scores[at] = self.unseen(word)
         self.known[word] = at
         return at
@@ -140,11 +140,10 @@ def identify_language(documents: DataFrame, model: LanguageModel, spark: SparkSe
     """
     shared = spark.sparkContext.broadcast(model)
 
-    @F.pandas_udf("lang_pred string, score double")
-    def predict(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        own = shared.value
-        for texts in batches:
-            yield pd.DataFrame([own.predict(t) for t in texts], columns=["lang_pred", "score"])
+    # Rows come a hundred at a time; a batch of Arrow holds thousands of whole texts.
+    @F.udf("lang_pred string, score double", useArrow=False)
+    def predict(text: str | None) -> tuple[str, float]:
+        return shared.value.predict(text)
 
     # A deterministic function would run twice where a caller filters on its result.
     return documents.withColumn("_language", predict.asNondeterministic()("text")).select(*documents.columns, "_language.*")

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from segmentflow.llm.common import stored
 
 WINDOW = 4096
-CACHED_WORDS = 1_000_000
+CACHED_WORDS = 250_000
 RANKED_TOGETHER = 100_000
 
 #: Latin letters, then marks: a word of this form is two tokens' worth of input to the merges.
