@@ -22,13 +22,17 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from segmentflow.llm.common import stored
+from segmentflow.llm.words import WordIds, encode_words, kinds
 
 WINDOW = 4096
-CACHED_WORDS = 250_000
+CACHED_WORDS = 560_000
 RANKED_TOGETHER = 100_000
+TOGETHER = 500  # texts encoded at once
 
-#: Latin letters, then marks: a word of this form is two tokens' worth of input to the merges.
-PLAIN = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]*)([.,;:!?|*#%&$]*)")
+#: Latin letters or marks alone.
+PLAIN = re.compile(r"[A-Za-zÀ-ÖØ-öø-ÿ]+|[.,;:!?|*#%&$]+")
+BLANK, LETTER, MARK, OTHER = range(4)
+KINDS = kinds(OTHER, (BLANK, "  \n\n"), (LETTER, "AZazÀÖØöøÿ"), (MARK, "..,,;;::!!??||**##%%&&$$"))
 
 
 def byte_letters() -> dict[int, str]:
@@ -41,12 +45,24 @@ def byte_letters() -> dict[int, str]:
     return {b: chr(b) for b in own} | {b: chr(256 + n) for n, b in enumerate(others)}
 
 
+def word_starts(characters: np.ndarray) -> np.ndarray:
+    """Where words start: at blanks, and where letters and marks meet if nothing else stands there up to the next blank."""
+    kind = KINDS[characters]
+    starts = np.append(True, (kind[1:] == BLANK) & (kind[:-1] != BLANK))
+    between = np.cumsum(starts)
+    mixed = np.zeros(between[-1] + 1, bool)
+    mixed[between[kind == OTHER]] = True
+    starts[1:] |= (kind[1:] != kind[:-1]) & (kind[:-1] != BLANK) & ~mixed[between[1:]]
+    return starts
+
+
 class WordEncoder:
-    """Token ids of texts as 32-bit little-endian bytes; remembers the ids of the words it met.
+    """Token ids of texts; remembers the ids of the words it met.
 
-    Tokens never span white space, so a text's ids are those of the strings between blanks.
-    Words of Latin letters and marks go straight to the vocabulary's merges, which saves
-    most of the time of a full encoding; all others are encoded in full.
+    Tokens never span white space, nor a letter and a mark, so a text's ids are those of its
+    words, and a word is the same with and without a comma after it.  Runs of Latin letters or
+    marks go straight to the vocabulary's merges, which saves most of the time of a full
+    encoding; all others are encoded in full.
     """
 
     def __init__(self, tokenizer_file: str):
@@ -56,27 +72,25 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
         self.merge = self.tokenizer.model.tokenize
         self.letters = {bytes([b]).decode("latin-1"): c for b, c in byte_letters().items()}
-        self.known: dict[str, bytes] = {"": b""}
+        self.packed = [struct.pack("<I", n) for n in range(self.tokenizer.get_vocab_size())]
+        self.known = WordIds(self.word, CACHED_WORDS)
 
     def word(self, word: str) -> bytes:
-        """The ids of a string without blanks."""
-        if plain := PLAIN.fullmatch(word):
-            parts = [p.lower() for p in plain.groups() if p]
+        """The ids of a word as ``word_starts`` cuts them."""
+        word = word.lstrip(" \n")
+        if PLAIN.fullmatch(word):
+            part = word.lower()
             if not word.isascii():
-                parts = ["".join(map(self.letters.__getitem__, p.encode().decode("latin-1"))) for p in parts]
-            ids = [t.id for p in parts for t in self.merge(p)]
-        else:
-            ids = self.tokenizer.encode(word, add_special_tokens=False).ids
-        encoded = struct.pack(f"<{len(ids)}I", *ids)
-        if len(word) <= 64:
-            self.known[word] = encoded
-        return encoded
+                part = "".join(map(self.letters.__getitem__, part.encode().decode("latin-1")))
+            return b"".join([self.packed[t.id] for t in self.merge(part)])
+        return b"".join([self.packed[n] for n in self.tokenizer.encode(word, add_special_tokens=False).ids])
+
+    def encode_all(self, texts: list[str]) -> list[bytes]:
+        """Each text's ids as 32-bit little-endian bytes."""
+        return [ids.tobytes() for ids in encode_words([text + "\n" for text in texts], word_starts, self.known)]
 
     def encode(self, text: str) -> bytes:
-        if len(self.known) > CACHED_WORDS:
-            self.known = {"": b""}
-        known = self.known
-        return b"".join([known[w] if w in known else self.word(w) for w in text.replace("\n", " ").split(" ")])
+        return self.encode_all([text])[0]
 
 
 @functools.cache
@@ -93,18 +107,20 @@ def tokenized_pieces(documents: DataFrame, tokenizer_file: str, end_id: int, win
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encoder = word_encoder(tokenizer_file)
         for batch in batches:
-            rows = []
-            for doc_id, text in zip(batch["doc_id"], batch["text"]):
-                ids = encoder.encode(text or "") + end
-                for at in range(0, len(ids), 4 * window):
-                    piece = ids[at : at + 4 * window]
-                    row = (doc_id, at // 4, len(piece) // 4, zlib.crc32(piece), len(ids) // 4)
-                    rows.append((*row, np.frombuffer(piece, "<u4").astype(np.int32)) if with_ids else row)
-                if len(rows) >= 20_000 or with_ids and len(rows) >= 1000:
+            for first in range(0, len(batch), TOGETHER):
+                rows, part = [], batch[first : first + TOGETHER]
+                for doc_id, ids in zip(part["doc_id"], encoder.encode_all([text or "" for text in part["text"]])):
+                    ids += end
+                    for at in range(0, len(ids), 4 * window):
+                        piece = ids[at : at + 4 * window]
+                        row = (doc_id, at // 4, len(piece) // 4, zlib.crc32(piece), len(ids) // 4)
+                        rows.append((*row, np.frombuffer(piece, "<u4").astype(np.int32)) if with_ids else row)
+                    if len(rows) >= 20_000 or with_ids and len(rows) >= 1000:
+                        yield pd.DataFrame(rows, columns=names)
+                        rows = []
+                if rows:
                     yield pd.DataFrame(rows, columns=names)
-                    rows = []
-            if rows:
-                yield pd.DataFrame(rows, columns=names)
+        encoder.known.older.clear()  # the worker may go on with tasks that need the memory
 
     names = ["doc_id", "start", "length", "ids_crc32", "doc_tokens"] + ["ids"] * with_ids
     id_type = documents.schema["doc_id"].dataType.simpleString()
