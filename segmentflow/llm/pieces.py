@@ -2,40 +2,37 @@
 
 Merging keeps two neighbouring tokens apart exactly if merging their joined text again gives
 the same two tokens.  A text's ids are therefore the one row of tokens whose neighbours all
-pass that check.  An Aho-Corasick automaton lists the tokens that start at each character;
-the longest goes first, and a bit field remembers the positions from which no row leads to
-the end, so that none is tried twice.  Every check is kept, as is every word's result.
+pass that check.  An automaton of all tokens finds the longest one at a character; it goes
+first, then its own beginnings, and a bit field remembers the positions from which no row
+leads to the end, so that none is tried twice.  Every check is kept, as is every word's result.
 """
 
 from __future__ import annotations
 
 import functools
 import math
-import re
+import struct
 from collections.abc import Iterator
-from itertools import chain
 
 import ahocorasick
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from sentencepiece import SentencePieceProcessor
 
+from segmentflow.llm.words import WordIds, encode_words, kinds
+
 SPACE = "▁"
 CACHED_WORDS = 1_000_000
 CACHED_PAIRS = 1_000_000
 
-
-class WordIds(dict):
-    """Ids of words; an unseen word is encoded when it is first asked for."""
-
-    def __init__(self, encode):
-        self.encode = encode
-
-    def __missing__(self, word: str) -> tuple[int, ...]:
-        ids = self.encode(word)
-        if len(word) <= 64:
-            self[word] = ids
-        return ids
+#: Kinds of characters between which a text may be cut into words, finest first: blanks, marks and letters; blanks and others; all alike.
+BLANK, MARK, LETTER = range(3)
+CUTS = (
+    kinds(LETTER, (MARK, "\0@[`{¿\u2000\u206f"), (BLANK, SPACE * 2)),
+    kinds(LETTER, (BLANK, SPACE * 2)),
+    kinds(BLANK),
+)
 
 
 class PieceEncoder:
@@ -57,13 +54,20 @@ class PieceEncoder:
             if len(piece) > 1 and self.merge(piece) == [piece]:
                 self.automaton.add_word(piece, len(piece))
         self.automaton.make_automaton()
+        self.longest_piece = max(map(len, self.automaton), default=1)
+        self.shorter: dict[str, str] = {}
+        self.longest: dict[str, str] = {}
+        for piece in self.automaton:
+            self.add_beginnings(piece)
         for piece in sorted(self.ids, key=len):
             self.add_edges(piece)
-        # Merges never cross from a letter to a blank unless some piece holds both in that order.
-        crossing = any(SPACE in piece.lstrip(SPACE) for piece in self.ids)
-        self.words = re.compile("(?s).+" if crossing else f"{SPACE}*[^{SPACE}]+|{SPACE}+")
+        # No merge crosses a cut that goes through none of the pieces.
+        pieces = np.frombuffer("\0".join(self.ids).encode("utf-32-le"), "<u4")
+        inside = (pieces[1:] != 0) & (pieces[:-1] != 0)
+        self.kinds = next(cut for cut in CUTS if not (self.word_starts(pieces, cut)[1:] & inside).any())
         self.pairs: dict[tuple[str, str], bool] = {}
-        self.known = WordIds(self.encode_word)
+        self.packed = {piece: struct.pack("<I", i) for piece, i in self.ids.items()}
+        self.known = WordIds(self.encode_word, CACHED_WORDS)
 
     def merge(self, text: str, until: int = 1) -> list[str]:
         """Joins the best-scored neighbours, leftmost first, until none or only ``until`` parts are left."""
@@ -75,6 +79,16 @@ class PieceEncoder:
             at = min(joined)[1]
             parts[at : at + 2] = [parts[at] + parts[at + 1]]
 
+    def add_beginnings(self, piece: str) -> None:
+        """Notes the longest token in each beginning of ``piece``, and the next shorter one in ``piece`` itself."""
+        token = piece[0]
+        for end in range(1, len(piece)):
+            if end > 1 and piece[:end] in self.automaton:
+                token = piece[:end]
+            self.longest[piece[:end]] = token
+        self.longest[piece] = piece
+        self.shorter[piece] = token
+
     def add_edges(self, piece: str) -> None:
         """Notes what stands at either end of ``piece`` while it is merged, from one character to the whole.
 
@@ -117,45 +131,45 @@ class PieceEncoder:
 
     def split(self, text: str) -> list[str]:
         """The tokens of ``text``, by backtracking."""
-        size, fits = len(text), self.pairs.get
-        lengths: list[list[int]] = [[1] for _ in text]  # of the tokens at each character, shortest first
-        for end, length in self.automaton.iter(text):
-            lengths[end - length + 1].append(length)
+        size, most, fits = len(text), self.longest_piece, self.pairs.get
+        matched, longest, shorter = self.automaton.longest_prefix, self.longest, self.shorter.get
         failed = bytearray(size // 8 + 1)
-        tokens, untried, last, at = [], [], "", 0
-        left = lengths[0]
+        tokens, last, at = [], "", 0
         while at < size:
-            while left:
-                end = at + left.pop()
-                if failed[end >> 3] >> (end & 7) & 1:
-                    continue
-                token = text[at:end]
-                fit = fits((last, token)) if last else True
-                if fit or fit is None and self.fit(last, token):
-                    tokens.append(token)
-                    untried.append((at, last, left))
-                    last, at = token, end
-                    left = lengths[at][:] if at < size else []
-                    break
-            else:
-                failed[at >> 3] |= 1 << (at & 7)
-                tokens.pop()
-                at, last, left = untried.pop()
+            ahead = text[at : at + most]
+            token = longest.get(ahead[: matched(ahead)]) or text[at]
+            while True:
+                end = at + len(token)
+                if not failed[end >> 3] >> (end & 7) & 1:
+                    fit = fits((last, token)) if last else True
+                    if fit or fit is None and self.fit(last, token):
+                        break
+                token = shorter(token)
+                while not token:
+                    failed[at >> 3] |= 1 << (at & 7)
+                    token = tokens.pop()
+                    at -= len(token)
+                    token = shorter(token)
+                    last = tokens[-1] if tokens else ""
+            tokens.append(token)
+            last, at = token, end
         return tokens
 
-    def encode_word(self, word: str) -> tuple[int, ...]:
-        ids: list[int] = []
-        for token in self.split(word):
-            if token in self.ids:
-                ids.append(self.ids[token])
-            else:
-                ids.extend(self.bytes[b] for b in token.encode())
-        return tuple(ids)
+    def word_starts(self, characters: np.ndarray, cut: np.ndarray | None = None) -> np.ndarray:
+        """Where words start: at another kind of character, except after blanks, which belong to what follows."""
+        kind = (self.kinds if cut is None else cut)[characters]
+        return np.append(True, (kind[1:] != kind[:-1]) & (kind[:-1] != BLANK))
+
+    def encode_word(self, word: str) -> bytes:
+        """The word's ids as 32-bit little-endian bytes."""
+        spelled = lambda token: b"".join(struct.pack("<I", self.bytes[b]) for b in token.encode())
+        return b"".join([self.packed.get(token) or spelled(token) for token in self.split(word)])
+
+    def encode_all(self, texts: list[str]) -> list[list[int]]:
+        return [ids.tolist() for ids in encode_words([self.processor.normalize(t) for t in texts], self.word_starts, self.known)]
 
     def encode(self, text: str) -> list[int]:
-        if len(self.known) > CACHED_WORDS:
-            self.known.clear()
-        return list(chain.from_iterable(map(self.known.__getitem__, self.words.findall(self.processor.normalize(text)))))
+        return self.encode_all([text])[0]
 
 
 @functools.cache
@@ -177,7 +191,7 @@ def encode_texts(documents: DataFrame, model_file: str, with_end: bool = True) -
         for batch in batches:
             for first in range(0, len(batch), 500):
                 rows = batch[first : first + 500]
-                ids = [encoder.encode(text or "") + end for text in rows["text"]]
+                ids = [own + end for own in encoder.encode_all([text or "" for text in rows["text"]])]
                 yield pd.DataFrame({"doc_id": rows["doc_id"], "ids": ids, "decoded": [encoder.processor.decode(i) for i in ids]})
 
     id_type = documents.schema["doc_id"].dataType.simpleString()

@@ -27,6 +27,14 @@ def test_odd_texts_get_the_library_ids(encoder):
     assert [encoder.encode(t) for t in texts] == encoder.processor.encode(texts, num_threads=1)
 
 
+def test_a_word_is_split_once_whatever_marks_follow(model_file):
+    encoder = pieces.PieceEncoder(model_file)
+    words, split = [], encoder.split
+    encoder.split = lambda word: words.append(word) or split(word)
+    encoder.encode("word word, word. word! word;")
+    assert sorted(words) == ["!", ",", ".", ";", "▁word"]
+
+
 def test_border_check_equals_merging_in_full(encoder):
     chosen = random.Random(2)
     known = list(encoder.heads)
