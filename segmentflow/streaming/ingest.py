file_arrival_ingest_stream: read the landing rows once per batch

Symptom: Every batch of arriving files scanned the whole landing table three times: to profile its files, to find each key's last file and to load the rows.
Evidence: Six batches over sf0.01, with 18,090 landing rows, read 371,689 rows. Over sf0.1, with 180,900 landing rows, every one of these scans read the whole table.
Fix: The rows of a batch's own files are found in one scan and written under the batch's folder; the later steps read them there.
Effect: at 1 GB of input CPU 1122 -> 1239 s, shuffle 2.48 -> 2.48 GB, spill 0.00 -> 0.00 GB, read 8.46 -> 5.31 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 168 -> 168 MB; at 6 GB of input CPU 4481 -> 4225 s, shuffle 20.04 -> 19.79 GB, spill 0.00 -> 0.00 GB, read 50.76 -> 31.91 GB, longest task 10 -> 17 s, peak JVM execution memory of a task 340 -> 340 MB; with hot keys, at 1 GB of input CPU 1278 -> 1259 s, shuffle 2.36 -> 2.36 GB, spill 0.00 -> 0.00 GB, read 7.99 -> 5.00 GB, longest task 14 -> 10 s, peak JVM execution memory of a task 134 -> 134 MB.

@@ -12,8 +12,9 @@ in, under its own batch folder, and a small manifest records which batch holds t
 current version of each bucket; readers join the manifest to the partitioned folders,
 so untouched buckets are neither copied nor scanned.
 
-A batch's file list is broadcast, so of all landing rows only those of its own files are
-shuffled.  They are written once, under ``incoming``, for the steps that read them.
+A batch reads the landing rows once: its file list is broadcast, and the rows of its own
+files are written under ``arrived`` for the steps that follow.  The rows to load are kept
+under ``incoming``.
 """
 
 from __future__ import annotations
@@ -102,7 +103,10 @@ def apply_arrivals(
     listing = new.orderBy("modified", "path").collect()
     if not listing:
         return
-    profile = collect_profile(file_rows(F.broadcast(new), records))
+    rows = file_rows(F.broadcast(new), records).select("source_path", "file_modified", "line_no", *TEXT_COLUMNS)
+    write_batch(rows, f"{root}/arrived", batch_id)
+    rows = spark.read.schema(rows.schema).parquet(batch_folder(f"{root}/arrived", batch_id))
+    profile = collect_profile(rows)
     decisions, target = fold_files(listing, profile, target, key, next_order)
     ledger_rows = [
         (d.path, d.modified, d.order, d.rows, d.bad_key_rows, d.status, d.reason, batch_id) for d in decisions
@@ -113,7 +117,7 @@ def apply_arrivals(
     if not any(d.status == "processed" for d in decisions):
         write_batch(manifest, f"{root}/manifest", batch_id)
         return
-    incoming = apply_loads(spark, records, decisions, key).select(*TARGET_SCHEMA_COLUMNS)
+    incoming = apply_loads(spark, rows, decisions, key).select(*TARGET_SCHEMA_COLUMNS)
     incoming = incoming.withColumn("bucket", key_bucket(key, buckets))
     write_batch(incoming, f"{root}/incoming", batch_id)
     incoming = spark.read.schema(incoming.schema).parquet(batch_folder(f"{root}/incoming", batch_id))

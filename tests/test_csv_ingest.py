@@ -95,3 +95,20 @@ def test_a_batch_shuffles_only_the_rows_of_its_files(spark):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
     by_file = [line for line in plan.splitlines() if "Join" in line and "LeftSemi" in line]
     assert by_file and all("BroadcastHashJoin" in line for line in by_file)
+
+
+def test_a_batch_reads_the_landing_rows_once(spark, tmp_path):
+    reads = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def comment(n):
+        reads.add(1)
+        return f"c{n}"
+
+    at = F.lit("2026-03-01").cast("timestamp")
+    cells = {c: F.lit(None).cast("string") for c in ld.TEXT_COLUMNS} | {"user_id": F.col("id").cast("string"), "comment": comment("id")}
+    lines = spark.range(40).select(F.lit("a.csv").alias("source_path"), at.alias("file_modified"), F.col("id").cast("int").alias("line_no"), *[v.alias(c) for c, v in cells.items()])
+    arrivals = spark.range(1).select(F.lit("a.csv").alias("path"), at.alias("modified"), F.array(F.lit("user_id"), F.lit("comment")).alias("header"))
+    ingest.apply_arrivals(spark, arrivals, lines, str(tmp_path), 0, buckets=2)
+    assert sorted(r["comment"] for r in ingest.current_target(spark, str(tmp_path)).collect()) == sorted(f"c{n}" for n in range(40))
+    assert reads.value == 40
