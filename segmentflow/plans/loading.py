@@ -39,7 +39,7 @@ def landing_file_reads(spark: SparkSession, root: str, out: str | None = None) -
     out = out or new_run_dir(spark, "landing_file_reads")
     texts = read_table(spark, root, LANDING_TEXTS)
     folder = write_texts(texts, f"{out}/files", "version_id", "content")
-    records = read_csv_records(spark, folder, ld.TEXT_COLUMNS)
+    records = read_csv_records(spark, folder, ld.TEXT_COLUMNS, f"{out}/lines")
     named = records.withColumn("version_id", F.regexp_extract("source_path", "/version_id=([^/]+)/", 1))
     named.write.parquet(f"{out}/records")
     read = spark.read.parquet(f"{out}/records")

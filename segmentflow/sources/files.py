@@ -82,13 +82,16 @@ def read_csv_by_header(spark: SparkSession, headers: DataFrame) -> DataFrame:
     return out
 
 
-def csv_record_texts(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
+def csv_record_texts(spark: SparkSession, paths: str | Sequence[str], out: str | None = None) -> DataFrame:
     """The text of every record of CSV files: ``source_path, record, text``, numbered from 1 without empty lines.
 
     Files are read in ranges by as many tasks as they need.  A line break ends a record if
     the quotes before it in the file are even in number.  Each range counts its quotes and,
     for either case, the records that start in it; sums over the ranges before it then tell
     which case holds and what its first record's number is.
+
+    If ``out`` names a new folder, the numbered lines are written there first.  Then the files
+    are read only once, and only the lines of records with line breaks have to be put together.
     """
     lines = spark.read.option("lineSep", "\n").text(paths if isinstance(paths, str) else list(paths)).select(
         F.col("_metadata.file_path").alias("source_path"),
@@ -115,8 +118,15 @@ def csv_record_texts(spark: SparkSession, paths: str | Sequence[str]) -> DataFra
     own = F.when(F.col("begins_odd") == 0, F.col("if_even")).otherwise(F.col("if_odd"))
     numbered = marked.join(ranges, ["source_path", "range"]).withColumn("record", (F.col("records_before") + own).cast("int"))
     in_record = numbered.where(~F.col("empty") | (F.col("odd") != F.col("begins_odd")))
+    trimmed = lambda text: F.regexp_replace(text, r"\r\z", "").alias("text")
     text = F.array_join(F.array_sort(F.collect_list(F.struct("range", "row", "value")))["value"], "\n")
-    return in_record.groupBy("source_path", "record").agg(F.regexp_replace(text, r"\r\z", "").alias("text"))
+    joined = lambda parts: parts.groupBy("source_path", "record").agg(trimmed(text))
+    if out is None:
+        return joined(in_record)
+    whole = (F.col("odd") == F.col("begins_odd")) & (F.col("quotes") % 2 == 0)
+    stored = in_record.select("source_path", "record", "range", "row", "value", whole.alias("whole"))
+    stored = spark.read.schema(stored.schema).parquet(write_parquet(stored, out))
+    return stored.where("whole").select("source_path", "record", trimmed("value")).unionByName(joined(stored.where("not whole")))
 
 
 def csv_cells(record: Column) -> Column:
@@ -131,21 +141,22 @@ def csv_cells(record: Column) -> Column:
     return F.transform(F.split(F.array_join(parts, '"'), "\uffff"), lambda c: F.nullif(bare(c), F.lit("")))
 
 
-def read_csv_records(spark: SparkSession, paths: str | Sequence[str], columns: Sequence[str]) -> DataFrame:
+def read_csv_records(spark: SparkSession, paths: str | Sequence[str], columns: Sequence[str], out: str | None = None) -> DataFrame:
     """Every record below the headers of CSV files, read by the full quoting rules.
 
     Quoted cells may hold commas, line breaks and doubled quotes.  Returns ``source_path``,
     ``line_no`` (the record's number in its file, the header being 1; empty lines do not
     count), ``columns`` matched to the header in any case, and ``rejected``.  A record with
     more or fewer cells than its header keeps its number but no cells, and ``rejected``
-    names the reason.  Files of any size and with any headers are read at once.
+    names the reason.  Files of any size and with any headers are read at once.  ``out`` is a
+    new folder for the numbered lines, as in :func:`csv_record_texts`.
     """
-    return records_below_headers(csv_file_cells(spark, paths), columns)
+    return records_below_headers(csv_file_cells(spark, paths, out), columns)
 
 
-def csv_file_cells(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
+def csv_file_cells(spark: SparkSession, paths: str | Sequence[str], out: str | None = None) -> DataFrame:
     """The cells of every record of CSV files: ``source_path, record, cells``; record 1 is the header."""
-    return csv_record_texts(spark, paths).select("source_path", "record", csv_cells(F.col("text")).alias("cells"))
+    return csv_record_texts(spark, paths, out).select("source_path", "record", csv_cells(F.col("text")).alias("cells"))
 
 
 def records_below_headers(records: DataFrame, columns: Sequence[str]) -> DataFrame:

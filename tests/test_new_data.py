@@ -196,3 +196,23 @@ def test_later_contact_edits_decide_the_updates(spark, root):
     rows = result.collect()
     assert {r["contact_id"]: r["planned_segment"] for r in rows if r["planned_segment"] is not None} == planned
     assert len({r["contact_id"] for r in rows}) == len(rows)
+
+
+def test_stored_lines_give_the_same_records(spark, tmp_path):
+    # made-up file: quoted line breaks, an empty line inside and outside quotes, CRLF, an open quote at the end
+    text = 'id,note\r\n1,a\r\n\r\n2,"b\n\nc ""d"""\n3,"e"\n\n"4\r\n",f\r\n5,"open\n6,g'
+    (tmp_path / "files").mkdir()
+    (tmp_path / "files" / "a.csv").write_text(text, newline="")
+    (tmp_path / "files" / "b.csv").write_text("")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    try:
+        for size in (7, 1000):
+            spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+            grouped = fs.csv_record_texts(spark, str(tmp_path / "files"))
+            stored = fs.csv_record_texts(spark, str(tmp_path / "files"), f"{tmp_path}/lines{size}")
+            got = sorted((r["record"], r["text"]) for r in stored.collect())
+            assert got == sorted((r["record"], r["text"]) for r in grouped.collect())
+            assert got == [(1, "id,note"), (2, "1,a"), (3, '2,"b\n\nc ""d"""'), (4, '3,"e"'), (5, '"4\r\n",f'), (6, '5,"open\n6,g')]
+            assert spark.read.parquet(f"{tmp_path}/lines{size}").where("not whole").count() == 7  # only these are put together
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
